@@ -87,7 +87,7 @@ def like_contains_pattern(term: str | Column) -> Column:
 
 def contains_ignoring_case(text: str | Column, pattern: Column) -> Column:
     """Lower-cased ``text`` LIKE the lower-cased pattern; false for NULL text."""
-    return F.coalesce(F.lower(col(text)).like(F.lower(pattern)), F.lit(False))
+    return F.coalesce(F.like(F.lower(col(text)), F.lower(pattern)), F.lit(False))
 
 
 def is_blank(c: str | Column) -> Column:
