@@ -1,18 +1,14 @@
-"""Per-key numbering and running sums that survive hot keys.
+"""Per-key numbering and running sums.
 
-``row_number().over(Window.partitionBy(key).orderBy(...))`` sends every row of a
-key to one task. Popular books, followed accounts and busy reviews are hot keys,
-so listings number their rows in three steps instead:
+Listings number rows within a key (a book's reviews, an account's followers)
+with a window partitioned by the key. Spark evaluates such a window in one
+task per key group after a hash exchange and an external sort, so memory stays
+bounded (the sort spills), but a very hot key is processed by a single task.
 
-1. range-partition the rows by ``(key, order)``; the sampled range bounds split
-   a hot key across many partitions, and every partition holds a contiguous run
-   of each key;
-2. number (or sum) the rows within each (partition, key) run;
-3. add the totals of the same key in earlier partitions, taken from a small
-   per-(key, partition) count table.
-
-Each step's group is bounded by the size of one range partition. Small keys cost
-one extra exchange compared with a plain window.
+The numbering must be a pure function of the data: positions feed paging, and
+a recomputed partition after a lost executor must give the same positions.
+Every ordering used with these helpers ends in a unique column, so the order
+within a key is total and the numbering is deterministic.
 """
 
 from __future__ import annotations
@@ -22,58 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "__run_part"
-_LOCAL = "__run_local"
-_TOTAL = "__run_total"
-_BEFORE = "__run_before"
-
 
 def _sort_column(c: str | Column) -> Column:
     return F.col(c).asc() if isinstance(c, str) else c
 
 
-def keyed_running_sum(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    value: str | Column,
-    name: str,
-) -> DataFrame:
-    """Add ``name`` = running sum of ``value`` per ``keys`` in ``order`` (the
-    current row included). ``order`` must make the order total within a key."""
-    keys = list(keys)
-    order_cols = [_sort_column(c) for c in order]
-    val = F.col(value) if isinstance(value, str) else value
-    ranged = (
-        df.withColumn(_LOCAL, val)
-        .repartitionByRange(*[F.col(k).asc() for k in keys], *order_cols)
-        .withColumn(_PART, F.spark_partition_id())
-    )
-    local_w = (
-        Window.partitionBy(_PART, *keys)
-        .orderBy(*order_cols)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    numbered = ranged.withColumn(name, F.sum(_LOCAL).over(local_w))
-    totals = ranged.groupBy(*keys, _PART).agg(F.sum(_LOCAL).alias(_TOTAL))
-    before_w = (
-        Window.partitionBy(*keys)
-        .orderBy(_PART)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = totals.withColumn(_BEFORE, F.coalesce(F.sum(_TOTAL).over(before_w), F.lit(0))).select(
-        *[F.col(k).alias(f"__run_k{i}") for i, k in enumerate(keys)],
-        F.col(_PART).alias("__run_p"),
-        _BEFORE,
-    )
-    # NULL key values are a group of their own, so match keys null-safely.
-    cond = [F.col(_PART) == F.col("__run_p")] + [
-        F.col(k).eqNullSafe(F.col(f"__run_k{i}")) for i, k in enumerate(keys)
-    ]
-    joined = numbered.join(offsets, on=cond, how="inner")
-    return joined.withColumn(name, F.col(name) + F.col(_BEFORE)).drop(
-        _PART, _LOCAL, _BEFORE, "__run_p", *[f"__run_k{i}" for i in range(len(keys))]
-    )
+def _window(keys: Sequence[str], order: Sequence[str | Column]):
+    spec = Window.partitionBy(*keys) if keys else Window
+    return spec.orderBy(*[_sort_column(c) for c in order])
 
 
 def keyed_positions(
@@ -82,21 +34,20 @@ def keyed_positions(
     order: Sequence[str | Column],
     name: str = "position",
 ) -> DataFrame:
-    """Add ``name`` = 1-based position of each row within its key, in ``order``.
+    """Add ``name`` = 1-based position of each row within its key, in ``order``
+    (``order`` must be total within a key). NULL key values form one group."""
+    return df.withColumn(name, F.row_number().over(_window(keys, order)).cast("int"))
 
-    Equal to ``row_number()`` over the same window, without putting a hot key in
-    one task. NULL key values form their own group, as in a window."""
-    out = keyed_running_sum(df, keys, order, F.lit(1).cast("bigint"), name)
-    return out.withColumn(name, F.col(name).cast("int"))
 
-
-def keyed_positions_small(
+def keyed_running_sum(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    name: str = "position",
+    value: str | Column,
+    name: str,
 ) -> DataFrame:
-    """Plain window numbering, for keys whose groups are bounded by construction
-    (for example one user's shown-book list, or a top-k already cut to k)."""
-    w = Window.partitionBy(*keys).orderBy(*[_sort_column(c) for c in order])
-    return df.withColumn(name, F.row_number().over(w))
+    """Add ``name`` = running sum of ``value`` per ``keys`` in ``order``, the
+    current row included."""
+    w = _window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    val = F.col(value) if isinstance(value, str) else value
+    return df.withColumn(name, F.sum(val).over(w))
