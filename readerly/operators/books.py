@@ -21,9 +21,15 @@ from readerly.functions.exprs import (
 )
 from readerly.functions.ranking import keyed_positions
 from readerly.functions.search import top_matches
-from readerly.operators.ratings import book_rating_stats
+from readerly.operators.ratings import BOOK_RATING_STATS_SQL, book_rating_stats
 from readerly.operators.social import reaction_totals
-from readerly.sources.catalog import current_documents, normalize_search_hits, normalize_works
+from readerly.sources.catalog import (
+    CURRENT_DOCUMENTS_SQL,
+    NORMALIZE_SEARCH_HITS_SQL,
+    NORMALIZE_WORKS_SQL,
+    current_documents,
+    normalize_search_hits,
+)
 from readerly.sources.events import commands
 
 
@@ -405,3 +411,9 @@ SELECT book_id, CAST(pos AS INTEGER) AS position, CAST(ceil(pos / 9) AS INTEGER)
        rating, review_text, username, profile_img
 FROM n
 """
+
+
+# Reference SQL of the composed readers, over the same views as the operators.
+BOOK_DETAILS_SQL = book_details_sql(NORMALIZE_WORKS_SQL, BOOK_RATING_STATS_SQL)
+BOOK_REVIEWS_SQL = book_reviews_sql(BOOK_RATING_STATS_SQL)
+SEARCH_BOOKS_SQL = search_books_sql(NORMALIZE_SEARCH_HITS_SQL, SEARCH_CUSTOM_BOOKS_SQL, CURRENT_DOCUMENTS_SQL)
