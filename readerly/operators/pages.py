@@ -15,16 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerly.functions.exprs import newest_first, page_of
+from readerly.functions.frames import attach_one_row
 from readerly.functions.ranking import keyed_positions
 from readerly.operators.social import comment_like_totals, follow_counts
 
 
-def _with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (a broadcast
-    equi-join on a constant; the broadcast side has exactly one row)."""
-    return df.withColumn("__one", F.lit(1)).join(F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one").drop("__one")
-
-
 def custom_books_page(custom_books: DataFrame, size: int = 9) -> DataFrame:
     """The custom catalogue newest first, with page, total count, page count and
     next/previous flags."""
@@ -32,7 +27,7 @@ def custom_books_page(custom_books: DataFrame, size: int = 9) -> DataFrame:
     total = custom_books.agg(F.count(F.lit(1)).cast("bigint").alias("total_count")).withColumn(
         "total_pages", F.ceil(F.col("total_count") / F.lit(size)).cast("int")
     )
-    out = _with_one_row(numbered, total).withColumn("page", page_of("position", size))
+    out = attach_one_row(numbered, total).withColumn("page", page_of("position", size))
     return out.select(
         "position", "page", "id", "book_key", "title", "author", "genre", "description", "cover_img",
         "created_by", "created_at", "total_count", "total_pages",
