@@ -31,7 +31,7 @@ def build_session(
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir is not None:
