@@ -27,7 +27,10 @@ def comment_like_steps(
     ).withColumn("comment_known", F.lit(True))
     known = users.select(F.col("id").alias("user_id")).distinct().withColumn("user_known", F.lit(True))
     present = comment_likes.select("user_id", "comment_id").distinct().withColumn("init", F.lit(True))
-    counts = comment_likes.groupBy("comment_id").agg(F.count(F.lit(1)).alias("count0"))
+    # Likes are per (user, comment) state, so a repeated snapshot row counts once.
+    counts = comment_likes.select("user_id", "comment_id").distinct().groupBy("comment_id").agg(
+        F.count(F.lit(1)).alias("count0")
+    )
     a = F.col("action")
     s = (
         cmds.join(authors, "comment_id", "left")
