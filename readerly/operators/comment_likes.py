@@ -17,10 +17,13 @@ from readerly.sources.events import COMMENT_LIKE_ACTIONS, commands
 
 
 def comment_like_steps(
-    events: DataFrame, comment_likes: DataFrame, comments: DataFrame, users: DataFrame
+    events: DataFrame, comment_likes: DataFrame, comments: DataFrame, users: DataFrame, order: str = "seq"
 ) -> DataFrame:
+    """Every comment-like command in ``order`` with outcome, state before and
+    after, the comment's count after it and the notification receiver."""
+    extra = [order] if order != "seq" else []
     cmds = commands(events, COMMENT_LIKE_ACTIONS).select(
-        "seq", "ts", "action", F.col("actor_id").alias("user_id"), F.col("target_id").alias("comment_id")
+        "seq", "ts", "action", F.col("actor_id").alias("user_id"), F.col("target_id").alias("comment_id"), *extra
     )
     authors = comments.select(F.col("id").alias("comment_id"), F.col("user_id").alias("author")).dropDuplicates(
         ["comment_id"]
@@ -52,9 +55,11 @@ def comment_like_steps(
         "writes", F.when(ok & (a == "like_comment"), True).when(ok & (a == "unlike_comment"), False)
     ).withColumn("flips", ok & (a == "toggle_comment_like"))
     actors = s.where(F.col("user_id").isNotNull())
-    stepped = switch_states(actors, ["user_id", "comment_id"], "init", "writes", "flips", after="liked", before="liked_before")
+    stepped = switch_states(
+        actors, ["user_id", "comment_id"], "init", "writes", "flips", order=order, after="liked", before="liked_before"
+    )
     delta = F.col("liked").cast("int") - F.col("liked_before").cast("int")
-    per_comment = Window.partitionBy("comment_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_comment = Window.partitionBy("comment_id").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stepped = stepped.join(counts, "comment_id", "left").withColumn(
         "likes_after", F.coalesce("count0", F.lit(0)) + F.sum(delta).over(per_comment)
     )
@@ -65,10 +70,10 @@ def comment_like_steps(
     return stepped.select(
         "seq", "ts", "action", "user_id", "comment_id", "outcome", "liked", "liked_before",
         F.when(ok, F.col("likes_after")).cast("bigint").alias("likes_count"),
-        F.when(notify, F.col("author")).cast("bigint").alias("notify_receiver"),
+        F.when(notify, F.col("author")).cast("bigint").alias("notify_receiver"), *extra,
     ).unionByName(
         missing.select(
-            "seq", "ts", "action", "user_id", "comment_id", "outcome",
+            *extra, "seq", "ts", "action", "user_id", "comment_id", "outcome",
             F.lit(None).cast("boolean").alias("liked"), F.lit(None).cast("boolean").alias("liked_before"),
             F.lit(None).cast("bigint").alias("likes_count"), F.lit(None).cast("bigint").alias("notify_receiver"),
         )

@@ -22,9 +22,12 @@ from readerly.sources.events import FOLLOW_ACTIONS, commands
 from readerly.sources.sinks import max_id, serial_ids
 
 
-def follow_steps(events: DataFrame, followers: DataFrame, users: DataFrame) -> DataFrame:
+def follow_steps(events: DataFrame, followers: DataFrame, users: DataFrame, order: str = "seq") -> DataFrame:
+    """Every follow command in ``order`` with outcome, result and the edge
+    state before and after it."""
+    extra = [order] if order != "seq" else []
     cmds = commands(events, FOLLOW_ACTIONS).select(
-        "seq", "ts", "action", F.col("actor_id").alias("follower_id"), F.col("target_id").alias("following_id")
+        "seq", "ts", "action", F.col("actor_id").alias("follower_id"), F.col("target_id").alias("following_id"), *extra
     )
     ids = users.select("id").distinct()
     edges = followers.select("follower_id", "following_id").distinct().withColumn("init", F.lit(True))
@@ -49,7 +52,9 @@ def follow_steps(events: DataFrame, followers: DataFrame, users: DataFrame) -> D
         .when(a == "unfollow", False)
         .when((a == "toggle_follow") & ~F.col("both_known"), False),
     ).withColumn("flips", (a == "toggle_follow") & F.col("both_known"))
-    stepped = switch_states(valid, ["follower_id", "following_id"], "init", "writes", "flips", after="edge", before="edge_before")
+    stepped = switch_states(
+        valid, ["follower_id", "following_id"], "init", "writes", "flips", order=order, after="edge", before="edge_before"
+    )
     before = F.col("edge_before")
     outcome = (
         F.when(a == "follow", F.when(before, "already").when(~F.col("both_known"), "not_found").otherwise("ok"))
@@ -65,9 +70,9 @@ def follow_steps(events: DataFrame, followers: DataFrame, users: DataFrame) -> D
         .otherwise("followed"),
     )
     stepped = stepped.withColumn("result", result)
-    cols = ["seq", "ts", "action", "follower_id", "following_id", "outcome", "result", "edge", "edge_before"]
+    cols = ["seq", "ts", "action", "follower_id", "following_id", "outcome", "result", "edge", "edge_before", *extra]
     refused = s.where(F.col("pre").isNotNull()).select(
-        "seq", "ts", "action", "follower_id", "following_id", F.col("pre").alias("outcome"),
+        *extra, "seq", "ts", "action", "follower_id", "following_id", F.col("pre").alias("outcome"),
         F.lit(None).cast("string").alias("result"), F.lit(None).cast("boolean").alias("edge"),
         F.lit(None).cast("boolean").alias("edge_before"),
     )

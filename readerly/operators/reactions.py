@@ -37,13 +37,15 @@ def reaction_steps(
     review_unlikes: DataFrame,
     reviews: DataFrame,
     users: DataFrame,
+    order: str = "seq",
 ) -> DataFrame:
     """Every reaction command with its state before and after, outcome and
     notification receiver. Columns: seq, ts, action, user_id, review_id,
     outcome, liked_before, disliked_before, liked, disliked, notify_receiver,
-    l0, d0."""
+    l0, d0 (and ``order`` when it is not seq). Commands apply in ``order``."""
+    extra = [order] if order != "seq" else []
     cmds = commands(events, REACTION_ACTIONS).select(
-        "seq", "ts", "action", F.col("actor_id").alias("user_id"), F.col("target_id").alias("review_id")
+        "seq", "ts", "action", F.col("actor_id").alias("user_id"), F.col("target_id").alias("review_id"), *extra
     )
     owners = reviews.select(F.col("id").alias("review_id"), F.col("user_id").alias("owner")).dropDuplicates(
         ["review_id"]
@@ -58,7 +60,7 @@ def reaction_steps(
         .withColumn("exists", F.coalesce("review_known", F.lit(False)) & F.coalesce("user_known", F.lit(False)))
     )
     a = F.col("action")
-    pair = Window.partitionBy("user_id", "review_id").orderBy("seq")
+    pair = Window.partitionBy("user_id", "review_id").orderBy(order)
     upto = pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = pair.rowsBetween(Window.unboundedPreceding, -1)
     is_remove = a.isin("remove_like", "remove_unlike")
@@ -100,7 +102,7 @@ def reaction_steps(
         F.when((F.col("outcome") == "ok") & a.isin("like_review", "unlike_review"), F.col("owner")).alias(
             "notify_receiver"
         ),
-        "l0", "d0",
+        "l0", "d0", *extra,
     )
 
 
