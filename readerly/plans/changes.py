@@ -18,6 +18,7 @@ from readerly.operators import (
     follows,
     integrity,
     notifications,
+    presence,
     reactions,
     review_commands,
     suggestions,
@@ -238,18 +239,22 @@ def book_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return suggestions.book_suggestions(s.app_events, s.users)
 
 
-def apply_event_log(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
-    """Apply a whole batch of events to every table.
-
-    Each command kind is applied by its own operator against the batch-start
-    snapshot (sign-ups, edits and grants together; reviews; reactions, comment
-    likes and follows; comments), and the notification table gets the derived
-    notifications and read marks. With ``output``, every new table version is
-    published as one version. Returns one outcome row per command:
-    (seq, action, outcome)."""
+def live_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     s = Snapshot(spark, folder)
+    derived = notifications.derive_notifications(*_social_args(s))
+    return presence.live_deliveries(s.app_events, derived)
+
+
+def apply_log(s, ev: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Apply a batch of events ``ev`` to the tables of ``s`` (a ``Snapshot`` or
+    ``TableSet``). Returns the per-command outcomes (seq, action, outcome) and
+    the new version of every table.
+
+    Each command kind is applied by its own operator against the tables at the
+    start of the batch (sign-ups, edits and grants together; reviews;
+    reactions, comment likes and follows; comments), and the notifications get
+    the derived rows and read marks."""
     works = _works(s)
-    ev = s.app_events
     out = [
         accounts.register_users(ev, s.users).select("seq", F.lit("register").alias("action"), "outcome"),
         accounts.update_profiles(ev, s.users).select("seq", F.lit("update_profile").alias("action"), "outcome"),
@@ -275,40 +280,52 @@ def apply_event_log(spark: SparkSession, folder: str, output: str | None = None,
     outcomes = out[0]
     for o in out[1:]:
         outcomes = outcomes.unionByName(o)
+    created = review_commands.accepted_reviews(ev, s.users, s.reviews, s.custom_books, works)
+    merged_reviews = review_commands.merge_reviews_snapshot(ev, s.users, s.reviews, s.custom_books, works)
+    gone_reviews = s.reviews.select("id").join(merged_reviews.select("id"), "id", "left_anti")
+    comments_now = s.comments.unionByName(
+        comment_commands.append_comment_rows(ev, s.comments, s.reviews, s.users).drop("seq")
+    )
+    after_deletes = comment_commands.comment_tables_after_deletes(ev, comments_now, s.comment_likes)
+    comments_kept = after_deletes["comments"].join(gone_reviews.withColumnRenamed("id", "review_id"), "review_id", "left_anti")
+    likes_kept = comment_likes.merge_comment_likes_snapshot(ev, after_deletes["comment_likes"], comments_kept, s.users)
+    reaction_new = reactions.reaction_tables(
+        reactions.merged_states(ev, s.review_likes, s.review_unlikes, s.reviews, s.users), s.review_unlikes
+    )
+    custom_new = accounts.add_custom_books(ev, s.users, s.custom_books).where(F.col("outcome") == "ok").join(
+        commands(ev, ["add_custom_book"]).select("seq", "ts"), "seq"
+    )
+    gone = gone_reviews.withColumnRenamed("id", "review_id")
+    tables = {
+        "users": accounts.merge_users_snapshot(ev, s.users),
+        "reviews": merged_reviews,
+        "reviewed_books": review_commands.refresh_reviewed_books(s.reviewed_books, created, s.custom_books, works),
+        "custom_books": s.custom_books.unionByName(
+            custom_new.select(
+                "id", "book_key", "title", "author", "genre", "description", "cover_img", "created_by",
+                F.col("ts").cast("timestamp_ntz").alias("created_at"),
+            )
+        ),
+        "followers": follows.merge_follow_snapshot(ev, s.followers, s.users),
+        "comments": comments_kept,
+        "comment_likes": likes_kept,
+        "review_likes": reaction_new["review_likes"].join(gone, "review_id", "left_anti"),
+        "review_unlikes": reaction_new["review_unlikes"].join(gone, "review_id", "left_anti"),
+        "notifications": notifications.merge_notifications_snapshot(ev, *_social_args(s)[1:]),
+    }
+    return outcomes, tables
+
+
+def apply_event_log(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
+    """Apply the whole event log of ``folder`` to its snapshot. Returns one
+    outcome row per command (seq, action, outcome); with ``output``, publishes
+    every new table version, the standing suggestions and the outcomes as one
+    version."""
+    s = Snapshot(spark, folder)
+    outcomes, tables = apply_log(s, s.app_events)
     if output:
-        created = review_commands.accepted_reviews(ev, s.users, s.reviews, s.custom_books, works)
-        merged_reviews = review_commands.merge_reviews_snapshot(ev, s.users, s.reviews, s.custom_books, works)
-        gone_reviews = s.reviews.select("id").join(merged_reviews.select("id"), "id", "left_anti")
-        comments_now = s.comments.unionByName(
-            comment_commands.append_comment_rows(ev, s.comments, s.reviews, s.users).drop("seq")
-        )
-        after_deletes = comment_commands.comment_tables_after_deletes(ev, comments_now, s.comment_likes)
-        comments_kept = after_deletes["comments"].join(gone_reviews.withColumnRenamed("id", "review_id"), "review_id", "left_anti")
-        likes_kept = comment_likes.merge_comment_likes_snapshot(ev, after_deletes["comment_likes"], comments_kept, s.users)
-        reaction_new = reactions.reaction_tables(
-            reactions.merged_states(ev, s.review_likes, s.review_unlikes, s.reviews, s.users), s.review_unlikes
-        )
-        custom_new = accounts.add_custom_books(ev, s.users, s.custom_books).where(F.col("outcome") == "ok").join(
-            commands(ev, ["add_custom_book"]).select("seq", "ts"), "seq"
-        )
-        tables = {
-            "users": accounts.merge_users_snapshot(ev, s.users),
-            "reviews": merged_reviews,
-            "reviewed_books": review_commands.refresh_reviewed_books(s.reviewed_books, created, s.custom_books, works),
-            "custom_books": s.custom_books.unionByName(
-                custom_new.select(
-                    "id", "book_key", "title", "author", "genre", "description", "cover_img", "created_by",
-                    F.col("ts").cast("timestamp_ntz").alias("created_at"),
-                )
-            ),
-            "followers": follows.merge_follow_snapshot(ev, s.followers, s.users),
-            "comments": comments_kept,
-            "comment_likes": likes_kept,
-            "review_likes": reaction_new["review_likes"].join(gone_reviews.withColumnRenamed("id", "review_id"), "review_id", "left_anti"),
-            "review_unlikes": reaction_new["review_unlikes"].join(gone_reviews.withColumnRenamed("id", "review_id"), "review_id", "left_anti"),
-            "notifications": notifications.merge_notifications_snapshot(*_social_args(s)),
-            "recommended_books": suggestions.standing_suggestions(ev, s.users),
-            "command_outcomes": outcomes,
-        }
+        tables = dict(tables)
+        tables["recommended_books"] = suggestions.standing_suggestions(s.app_events, s.users)
+        tables["command_outcomes"] = outcomes
         publish_tables(output, version, tables)
     return outcomes

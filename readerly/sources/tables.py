@@ -49,3 +49,24 @@ class Snapshot:
         if name.startswith("_"):
             raise AttributeError(name)
         return self.table(name)
+
+
+class TableSet:
+    """Attribute access over a dict of frames, interchangeable with
+    ``Snapshot`` where operators only read tables."""
+
+    def __init__(self, frames: dict[str, DataFrame], fallback: Snapshot | None = None):
+        self._frames = dict(frames)
+        self._fallback = fallback
+
+    def table(self, name: str) -> DataFrame:
+        if name in self._frames:
+            return self._frames[name]
+        if self._fallback is not None:
+            return self._fallback.table(name)
+        raise KeyError(name)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        return self.table(name)

@@ -91,7 +91,8 @@ class SocialBatch:
         s = self.snap
         state = self._state(batch_id)
         wanted = list(REACTION_ACTIONS + COMMENT_LIKE_ACTIONS + FOLLOW_ACTIONS + PRESENCE_ACTIONS)
-        ev = batch.where(F.col("action").isin(wanted)).withColumn("arrival", F.struct(*ORDER))
+        # The batch is read by every command kind: keep it once for all of them.
+        ev = batch.where(F.col("action").isin(wanted)).withColumn("arrival", F.struct(*ORDER)).persist()
 
         followers = _overlay(s.followers, state["edges"], ["follower_id", "following_id"], "edge")
         likes = _overlay(s.review_likes, state["reactions"], ["user_id", "review_id"], "liked")
@@ -143,6 +144,7 @@ class SocialBatch:
             "notifications": notes,
             "deliveries": delivered,
         })
+        ev.unpersist()
 
 
 def run_social_stream(
