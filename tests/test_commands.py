@@ -178,3 +178,33 @@ def test_suggestions(spark, folder):
     got = {r.seq: (r.outcome, r.suggestion_id) for r in suggestions.apply_suggestions(s.app_events, s.users).collect()}
     _diff(expected, got)
     assert {r.id for r in suggestions.book_suggestions(s.app_events, s.users).collect()} == set(standing)
+
+
+def test_live_deliveries(spark, folder):
+    from readerly.plans.changes import live_deliveries
+
+    t = folds.Tables(folder)
+    s = Snapshot(spark, folder)
+    args = (s.app_events, s.users, s.followers, s.reviews, s.review_likes, s.review_unlikes, s.comments,
+            s.comment_likes, s.notifications)
+    notes = {}
+    for r in notifications.derive_notifications(*args).where("type in ('follow', 'unfollow')").collect():
+        notes.setdefault(r.seq, []).append((r.ordinal, r.receiver_id))
+    current, tie, expected = {}, {}, {}
+    for seq, action, actor, socket in t.q(
+        "SELECT DISTINCT seq, action, actor_id, socket_id FROM {app_events} WHERE action IN "
+        "('socket_register', 'socket_disconnect', 'follow', 'unfollow', 'toggle_follow') ORDER BY seq"
+    ):
+        if action == "socket_register":
+            if actor is not None and socket is not None:
+                current[actor], tie[socket] = socket, actor
+        elif action == "socket_disconnect":
+            owner = tie.get(socket)
+            if owner is not None and current.get(owner) == socket:
+                current[owner] = None
+        for ordinal, receiver in notes.get(seq, []):
+            c = current.get(receiver)
+            expected[(seq, ordinal)] = (receiver, c is not None, c)
+    got = {(r.seq, r.ordinal): (r.receiver_id, r.delivered, r.socket_id)
+           for r in live_deliveries(spark, folder).collect()}
+    assert got == expected
