@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from readerly.functions.exprs import genre_slug, seeded_rank_key
 from readerly.operators.history import EXCLUDE, excluded_keys
 from readerly.operators.ratings import catalog_rating_stats, user_rating_metrics
+from readerly.sources.sinks import cut_lineage
 
 POOL_SIZE = 10
 PICKS = 5
@@ -243,35 +244,53 @@ def recommend_books(
     n: int = PICKS,
 ) -> DataFrame:
     """Per user, ``n`` books from the genre pools, then the genre listings, then
-    the random fallbacks. Each tier's ranked list is computed once; the union
-    keeps each book at its earliest tier and the first ``n`` in tier order,
-    which equals filling the tiers one after the other."""
+    the random fallbacks.
+
+    Each later tier is computed only for users still short after the earlier
+    ones. A tier's ranked list is long enough to survive the removal of every
+    earlier pick; keeping each book at its earliest tier and the first ``n`` in
+    tier order equals filling the tiers one after the other. Tier results are
+    materialized in the session's checkpoint folder when it has one, so the
+    later tiers do not recompute them."""
     stats = catalog_rating_stats(reviewed_books, custom_books, reviews)
+    favourites = _favourites(users)
     cands = candidate_pools(users, reviewed_books, custom_books, reviews, excluded, seed)
     t1 = genre_picks(cands, seed, n).select(
         "user_id", "book_key", "source", "description", F.lit(1).alias("tier"), F.lit(0).alias("sub"),
         F.col("slot").cast("bigint").alias("rank"),
     )
-    t2 = _subject_ranked(_favourites(users), subject_works, excluded, n, seed).where(F.col("rank") <= 2 * n).select(
+    t1 = cut_lineage(t1)
+    c1 = t1.groupBy("user_id").agg(F.count(F.lit(1)).alias("c1"))
+    short1 = favourites.select("user_id").distinct().join(c1.where(F.col("c1") >= n), "user_id", "left_anti")
+    t2 = _subject_ranked(favourites.join(short1, "user_id", "left_semi"), subject_works, excluded, n, seed)
+    t2 = t2.where(F.col("rank") <= 2 * n).select(
         "user_id", "book_key", F.lit("api").alias("source"), F.lit(NO_DESCRIPTION).alias("description"),
         F.lit(2).alias("tier"), F.lit(0).alias("sub"), F.col("rank").cast("bigint"),
     )
+    filled = cut_lineage(_fill(t1.unionByName(t2), n, ["tier", "sub", "rank"]).drop("slot"))
+    have = filled.groupBy("user_id").agg(F.count(F.lit(1)).alias("have"))
+    short = users.select(F.col("id").alias("user_id")).join(have.where(F.col("have") >= n), "user_id", "left_anti")
     local_desc = stats.groupBy("book_key").agg(F.min_by("description", F.col("origin")).alias("local_desc"))
-    t3 = _fallback_ranked(users, reviewed_books, custom_books, subject_works, excluded, n, seed, BUCKETS, 2 * n)
+    t3 = _fallback_ranked(
+        users.join(short.withColumnRenamed("user_id", "id"), "id", "left_semi"),
+        reviewed_books, custom_books, subject_works, excluded, n, seed, BUCKETS, 2 * n,
+    )
     t3 = t3.join(local_desc, "book_key", "left").select(
         "user_id", "book_key", "source",
         F.when(F.col("source") == "api", F.lit(NO_DESCRIPTION)).otherwise(F.col("local_desc")).alias("description"),
         F.lit(3).alias("tier"), "sub", "rank",
     )
-    rows = _fill(t1.unionByName(t2).unionByName(t3), n, ["tier", "sub", "rank"])
+    rows = _fill(filled.unionByName(t3), n, ["tier", "sub", "rank"])
     people = users.select(F.col("id").alias("user_id"), F.coalesce(F.size("favorite_genres") > 0, F.lit(False)).alias("has_fav"))
-    counts = rows.groupBy("user_id").agg(
-        F.count(F.when(F.col("tier") == 1, 1)).alias("c1"),
-        F.count(F.when(F.col("tier") <= 2, 1)).alias("c12"),
-    )
-    flags = people.join(counts, "user_id", "left").select(
-        "user_id",
-        ((F.col("has_fav") & (F.coalesce("c1", F.lit(0)) < 4)) | (F.coalesce("c12", F.lit(0)) < n)).alias("used_fallback"),
+    flags = (
+        people.join(c1, "user_id", "left")
+        .join(have, "user_id", "left")
+        .select(
+            "user_id",
+            ((F.col("has_fav") & (F.coalesce("c1", F.lit(0)) < 4)) | (F.coalesce("have", F.lit(0)) < n)).alias(
+                "used_fallback"
+            ),
+        )
     )
     is_new = F.col("source") == "api"
     featured = works.select("book_key", F.col("description").alias("work_desc"))

@@ -70,16 +70,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the session's shared checkpoint folder, so later
-    stages (and retries after a lost executor) read it instead of recomputing a
-    long plan. Without a checkpoint folder the frame is returned unchanged."""
+    """Checkpoint ``df`` into the session's shared checkpoint folder and
+    continue from it, so later stages (and retries after a lost executor) read
+    the saved rows instead of recomputing a long plan. The frame is kept in
+    memory while it is saved, so it is computed once. Without a checkpoint
+    folder the frame is returned unchanged."""
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
     if not folder:
         return df
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    kept = df.persist()
+    saved = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return saved
 
 
 def publish_tables(root: str, version: int | str, tables: Mapping[str, DataFrame], mode: str = "errorifexists") -> str:
