@@ -3,10 +3,18 @@
 Listings number rows within a key (a book's reviews, an account's followers)
 with a window partitioned by the key. Spark evaluates such a window in one
 task per key group after a hash exchange and an external sort, so memory stays
-bounded (the sort spills), but a very hot key is processed by a single task.
+bounded (the sort spills), but a very hot key would be processed by a single
+task. ``keyed_positions`` therefore first counts rows per key (a partial
+aggregate, cheap even for hot keys) and treats keys above a row budget
+(``readerly.hotKeyRows``, default 2,000,000) apart: their rows are
+range-partitioned on (key, order), which splits a hot key over many tasks,
+numbered within each partition, and shifted by the row counts of the same key
+in earlier partitions. The partition assignment is frozen with a checkpoint in
+the shared checkpoint folder before the counts are taken, so both uses see the
+same assignment even when a task is recomputed. The hot-key list is bounded by
+total rows / budget.
 
-The numbering must be a pure function of the data: positions feed paging, and
-a recomputed partition after a lost executor must give the same positions.
+The numbering must be a pure function of the data: positions feed paging.
 Every ordering used with these helpers ends in a unique column, so the order
 within a key is total and the numbering is deterministic.
 """
@@ -18,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from readerly.sources.sinks import checkpoint_dir, cut_lineage
+
 
 def _sort_column(c: str | Column) -> Column:
     return F.col(c).asc() if isinstance(c, str) else c
@@ -28,15 +38,64 @@ def _window(keys: Sequence[str], order: Sequence[str | Column]):
     return spec.orderBy(*[_sort_column(c) for c in order])
 
 
+HOT_KEY_ROWS_CONF = "readerly.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 2_000_000
+
+
+def hot_key_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def keyed_positions(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
     name: str = "position",
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1-based position of each row within its key, in ``order``
-    (``order`` must be total within a key). NULL key values form one group."""
-    return df.withColumn(name, F.row_number().over(_window(keys, order)).cast("int"))
+    (``order`` must be total within a key). NULL key values form one group.
+
+    Keys with more than ``hot_rows`` rows (default: the session's
+    ``readerly.hotKeyRows``) are numbered across many tasks."""
+    plain = df.withColumn(name, F.row_number().over(_window(keys, order)).cast("int"))
+    if not keys:
+        return plain
+    budget = hot_rows if hot_rows is not None else hot_key_rows(df)
+    if not checkpoint_dir(df.sparkSession):
+        return plain
+    counts = df.where(reduce_and([F.col(k).isNotNull() for k in keys])).groupBy(*keys).count()
+    hot = counts.where(F.col("count") > budget).select(*keys)
+    # At most (total rows / budget) keys: a small, bounded list.
+    hot_list = hot.collect()
+    if not hot_list:
+        return plain
+    hot_keys = df.sparkSession.createDataFrame(hot_list, hot.schema)
+    cold = df.join(F.broadcast(hot_keys), list(keys), "left_anti")
+    warm = df.join(F.broadcast(hot_keys), list(keys), "left_semi")
+    order_cols = [_sort_column(c) for c in order]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = warm.repartitionByRange(parts, *[F.col(k).asc() for k in keys], *order_cols).withColumn(
+        "__part", F.spark_partition_id()
+    )
+    local = ranged.withColumn(
+        "__local", F.row_number().over(Window.partitionBy("__part", *keys).orderBy(*order_cols))
+    )
+    local = cut_lineage(local)
+    totals = local.groupBy(*keys, "__part").agg(F.max("__local").alias("__n"))
+    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    numbered = local.join(offsets, [*keys, "__part"]).withColumn(
+        name, (F.col("__local") + F.col("__before")).cast("int")
+    ).drop("__part", "__local", "__before")
+    return cold.withColumn(name, F.row_number().over(_window(keys, order)).cast("int")).unionByName(numbered)
+
+
+def reduce_and(conds: list[Column]) -> Column:
+    out = F.lit(True)
+    for c in conds:
+        out = out & c
+    return out
 
 
 def keyed_running_sum(
