@@ -46,6 +46,62 @@ def hot_key_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def _hot_keys(df: DataFrame, keys: Sequence[str], budget: int) -> DataFrame | None:
+    """Keys with more than ``budget`` rows, or None when there are none (or no
+    checkpoint folder to freeze a split assignment in)."""
+    if not keys or not checkpoint_dir(df.sparkSession):
+        return None
+    counts = df.where(reduce_and([F.col(k).isNotNull() for k in keys])).groupBy(*keys).count()
+    hot = counts.where(F.col("count") > budget).select(*keys)
+    # At most (total rows / budget) keys: a small, bounded list.
+    rows = hot.collect()
+    if not rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, hot.schema)
+
+
+def _split_running_sum(
+    warm: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: Column, name: str
+) -> DataFrame:
+    """Running sum over hot keys spread across tasks: range-partition, sum per
+    partition, add the totals of the key's earlier partitions."""
+    order_cols = [_sort_column(c) for c in order]
+    parts = int(warm.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = warm.withColumn("__v", value).repartitionByRange(
+        parts, *[F.col(k).asc() for k in keys], *order_cols
+    ).withColumn("__part", F.spark_partition_id())
+    local_w = Window.partitionBy("__part", *keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = cut_lineage(ranged.withColumn("__local", F.sum("__v").over(local_w)))
+    totals = local.groupBy(*keys, "__part").agg(F.sum("__v").alias("__n"))
+    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    return local.join(offsets, [*keys, "__part"]).withColumn(
+        name, F.col("__local") + F.col("__before")
+    ).drop("__part", "__local", "__before", "__v")
+
+
+def keyed_running_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    value: str | Column,
+    name: str,
+    hot_rows: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = running sum of ``value`` per ``keys`` in ``order``, the
+    current row included (``order`` total within a key). Keys with more than
+    ``hot_rows`` rows (default ``readerly.hotKeyRows``) are summed across many
+    tasks."""
+    val = F.col(value) if isinstance(value, str) else value
+    w = _window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hot = _hot_keys(df, keys, hot_rows if hot_rows is not None else hot_key_rows(df))
+    if hot is None:
+        return df.withColumn(name, F.sum(val).over(w))
+    cold = df.join(F.broadcast(hot), list(keys), "left_anti").withColumn(name, F.sum(val).over(w))
+    warm = df.join(F.broadcast(hot), list(keys), "left_semi")
+    return cold.unionByName(_split_running_sum(warm, keys, order, val, name))
+
+
 def keyed_positions(
     df: DataFrame,
     keys: Sequence[str],
@@ -58,36 +114,14 @@ def keyed_positions(
 
     Keys with more than ``hot_rows`` rows (default: the session's
     ``readerly.hotKeyRows``) are numbered across many tasks."""
-    plain = df.withColumn(name, F.row_number().over(_window(keys, order)).cast("int"))
-    if not keys:
-        return plain
-    budget = hot_rows if hot_rows is not None else hot_key_rows(df)
-    if not checkpoint_dir(df.sparkSession):
-        return plain
-    counts = df.where(reduce_and([F.col(k).isNotNull() for k in keys])).groupBy(*keys).count()
-    hot = counts.where(F.col("count") > budget).select(*keys)
-    # At most (total rows / budget) keys: a small, bounded list.
-    hot_list = hot.collect()
-    if not hot_list:
-        return plain
-    hot_keys = df.sparkSession.createDataFrame(hot_list, hot.schema)
-    cold = df.join(F.broadcast(hot_keys), list(keys), "left_anti")
-    warm = df.join(F.broadcast(hot_keys), list(keys), "left_semi")
-    order_cols = [_sort_column(c) for c in order]
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = warm.repartitionByRange(parts, *[F.col(k).asc() for k in keys], *order_cols).withColumn(
-        "__part", F.spark_partition_id()
-    )
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__part", *keys).orderBy(*order_cols))
+    hot = _hot_keys(df, keys, hot_rows if hot_rows is not None else hot_key_rows(df))
+    if hot is None:
+        return df.withColumn(name, F.row_number().over(_window(keys, order)).cast("int"))
+    cold = df.join(F.broadcast(hot), list(keys), "left_anti")
+    warm = df.join(F.broadcast(hot), list(keys), "left_semi")
+    numbered = _split_running_sum(warm, keys, order, F.lit(1).cast("bigint"), name).withColumn(
+        name, F.col(name).cast("int")
     )
-    local = cut_lineage(local)
-    totals = local.groupBy(*keys, "__part").agg(F.max("__local").alias("__n"))
-    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
-    numbered = local.join(offsets, [*keys, "__part"]).withColumn(
-        name, (F.col("__local") + F.col("__before")).cast("int")
-    ).drop("__part", "__local", "__before")
     return cold.withColumn(name, F.row_number().over(_window(keys, order)).cast("int")).unionByName(numbered)
 
 
@@ -97,16 +131,3 @@ def reduce_and(conds: list[Column]) -> Column:
         out = out & c
     return out
 
-
-def keyed_running_sum(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    value: str | Column,
-    name: str,
-) -> DataFrame:
-    """Add ``name`` = running sum of ``value`` per ``keys`` in ``order``, the
-    current row included."""
-    w = _window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    val = F.col(value) if isinstance(value, str) else value
-    return df.withColumn(name, F.sum(val).over(w))

@@ -9,9 +9,10 @@ state changes over the comment's commands in seq order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readerly.functions.ranking import keyed_running_sum
 from readerly.functions.toggles import switch_states
 from readerly.sources.events import COMMENT_LIKE_ACTIONS, commands
 
@@ -59,9 +60,11 @@ def comment_like_steps(
         actors, ["user_id", "comment_id"], "init", "writes", "flips", order=order, after="liked", before="liked_before"
     )
     delta = F.col("liked").cast("int") - F.col("liked_before").cast("int")
-    per_comment = Window.partitionBy("comment_id").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A popular comment collects many commands: its running count is summed
+    # across tasks when it is hot.
+    stepped = keyed_running_sum(stepped.withColumn("__delta", delta), ["comment_id"], [order], "__delta", "__running")
     stepped = stepped.join(counts, "comment_id", "left").withColumn(
-        "likes_after", F.coalesce("count0", F.lit(0)) + F.sum(delta).over(per_comment)
+        "likes_after", F.coalesce("count0", F.lit(0)) + F.col("__running")
     )
     missing = s.where(F.col("user_id").isNull())
     notify = ok & (

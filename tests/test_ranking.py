@@ -22,3 +22,36 @@ def test_hot_key_positions_equal_window(spark):
     slow = df.withColumn("position", F.row_number().over(w).cast("int"))
     assert fast.count() == df.count()
     assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+
+
+def test_hot_key_running_sum_equals_window(spark):
+    from readerly.functions.ranking import keyed_running_sum
+
+    rows = [(7, i, (i * 37) % 5 - 2) for i in range(2500)]  # key 7 is hot
+    rows += [(k, i, 1) for k in range(20) for i in range(3)]
+    df = spark.createDataFrame(rows, "key bigint, seq bigint, v bigint")
+    fast = keyed_running_sum(df, ["key"], ["seq"], "v", "run", hot_rows=100)
+    w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    slow = df.withColumn("run", F.sum("v").over(w))
+    assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+
+
+def test_operators_agree_when_every_key_counts_as_hot(spark, sf):
+    """With a tiny budget every busy key takes the split path; listings and
+    like counts must not change."""
+    import folds
+    from compare import assert_same
+    from readerly.operators import comment_likes, pages
+    from readerly.sources.tables import Snapshot
+
+    spark.conf.set("readerly.hotKeyRows", "5")
+    try:
+        s = Snapshot(spark, sf)
+        assert_same(pages.followers_page(s.followers, s.users), sf, pages.FOLLOWERS_PAGE_SQL)
+        assert_same(pages.notification_inbox(s.notifications, s.users), sf, pages.NOTIFICATION_INBOX_SQL)
+        expected, _ = folds.comment_likes(folds.Tables(sf))
+        got = {r.seq: (r.outcome, r.liked, r.likes_count, r.notify_receiver)
+               for r in comment_likes.apply_comment_likes(s.app_events, s.comment_likes, s.comments, s.users).collect()}
+        assert got == expected
+    finally:
+        spark.conf.unset("readerly.hotKeyRows")
