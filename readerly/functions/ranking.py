@@ -131,3 +131,36 @@ def reduce_and(conds: list[Column]) -> Column:
         out = out & c
     return out
 
+
+
+def keyed_lag(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    column: str,
+    name: str,
+    hot_rows: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = ``column`` of the previous row of the same key in
+    ``order`` (ascending column names, total within a key), NULL for the first.
+    Hot keys are split like ``keyed_running_sum``: the first row of each
+    partition takes the last value of the key's previous partition."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    hot = _hot_keys(df, keys, hot_rows if hot_rows is not None else hot_key_rows(df))
+    if hot is None:
+        return df.withColumn(name, F.lag(column).over(w))
+    cold = df.join(F.broadcast(hot), list(keys), "left_anti").withColumn(name, F.lag(column).over(w))
+    warm = df.join(F.broadcast(hot), list(keys), "left_semi")
+    parts = int(warm.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = warm.repartitionByRange(parts, *keys, *order).withColumn("__part", F.spark_partition_id())
+    local_w = Window.partitionBy("__part", *keys).orderBy(*order)
+    local = cut_lineage(
+        ranged.withColumn(name, F.lag(column).over(local_w)).withColumn("__first", F.row_number().over(local_w) == 1)
+    )
+    last = local.groupBy(*keys, "__part").agg(F.max_by(F.col(column), F.struct(*order)).alias("__last"))
+    prev = last.withColumn("__carry", F.lag("__last").over(Window.partitionBy(*keys).orderBy("__part"))).drop("__last")
+    joined = local.join(prev, [*keys, "__part"])
+    split = joined.withColumn(name, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col(name))).drop(
+        "__part", "__first", "__carry"
+    )
+    return cold.unionByName(split)

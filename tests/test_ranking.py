@@ -55,3 +55,29 @@ def test_operators_agree_when_every_key_counts_as_hot(spark, sf):
         assert got == expected
     finally:
         spark.conf.unset("readerly.hotKeyRows")
+
+
+def test_hot_key_lag_equals_window(spark):
+    from readerly.functions.ranking import keyed_lag
+
+    rows = [(3, i, f"v{i}") for i in range(2000)] + [(k, i, f"w{i}") for k in range(10, 20) for i in range(4)]
+    df = spark.createDataFrame(rows, "key bigint, seq bigint, v string")
+    fast = keyed_lag(df, ["key"], ["seq"], "v", "prev", hot_rows=50)
+    slow = df.withColumn("prev", F.lag("v").over(Window.partitionBy("key").orderBy("seq")))
+    assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+
+
+def test_shown_history_through_split(spark, sf):
+    from readerly.operators import history
+
+    events = spark.read.parquet(f"{sf}/app_events.parquet")
+    plain = history.shown_history(events)
+    spark.conf.set("readerly.hotKeyRows", "3")
+    try:
+        split = history.shown_history(events)
+        cols = ["seq", "session_reset", "excluded_before", "shown_after"]
+        a = split.select(*cols, F.map_entries("key_counts").alias("k"))
+        b = plain.select(*cols, F.map_entries("key_counts").alias("k"))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    finally:
+        spark.conf.unset("readerly.hotKeyRows")
