@@ -95,3 +95,54 @@ def book_suggestions(events: DataFrame, users: DataFrame) -> DataFrame:
     return numbered.join(names, "recommended_by", "left").select(
         "position", "id", "title", "author", "recommended_by", "created_at", "username", "profile_img"
     )
+
+
+_SUGGESTION_STEPS_SQL = """
+e AS (
+  SELECT DISTINCT seq, ts, action, actor_id, target_id, title, author FROM app_events
+  WHERE action IN ('suggest_book', 'delete_suggestion')
+),
+s AS (
+  SELECT e.*, CASE WHEN actor_id IS NULL THEN 'missing_actor'
+                   WHEN title IS NULL OR title = '' OR author IS NULL OR author = '' THEN 'invalid'
+                   WHEN actor_id NOT IN (SELECT id FROM users) THEN 'not_found' ELSE 'ok' END AS outcome
+  FROM e WHERE action = 'suggest_book'
+),
+ids AS (SELECT seq, row_number() OVER (ORDER BY seq) AS sid FROM s WHERE outcome = 'ok'),
+born AS (SELECT s.seq AS born_seq, s.ts, s.actor_id, ids.sid, s.title, s.author FROM s JOIN ids USING (seq)),
+d AS (
+  SELECT e.seq, e.action, e.target_id,
+         CASE WHEN e.actor_id IS NULL THEN 'missing_actor' WHEN u.id IS NULL THEN 'not_found'
+              WHEN NOT coalesce(u.is_admin, false) THEN 'forbidden' ELSE 'ok' END AS auth
+  FROM e LEFT JOIN users u ON u.id = e.actor_id WHERE e.action = 'delete_suggestion'
+),
+dv AS (
+  SELECT d.*, b.title, b.author, (d.auth = 'ok' AND b.born_seq IS NOT NULL AND b.born_seq < d.seq) AS valid
+  FROM d LEFT JOIN born b ON b.sid = d.target_id
+),
+firsts AS (SELECT target_id, min(seq) AS first_seq FROM dv WHERE valid GROUP BY target_id),
+dels AS (
+  SELECT dv.*, CASE WHEN dv.auth <> 'ok' THEN dv.auth WHEN dv.valid AND dv.seq = f.first_seq THEN 'ok'
+                    ELSE 'not_found' END AS outcome
+  FROM dv LEFT JOIN firsts f USING (target_id)
+)"""
+
+APPLY_SUGGESTIONS_SQL = f"""
+WITH {_SUGGESTION_STEPS_SQL}
+SELECT s.seq, s.action, s.outcome, CASE WHEN s.outcome = 'ok' THEN ids.sid END AS suggestion_id,
+       CASE WHEN s.outcome = 'ok' THEN s.title END AS title, CASE WHEN s.outcome = 'ok' THEN s.author END AS author
+FROM s LEFT JOIN ids USING (seq)
+UNION ALL
+SELECT seq, action, outcome, CASE WHEN outcome = 'ok' THEN target_id END,
+       CASE WHEN outcome = 'ok' THEN title END, CASE WHEN outcome = 'ok' THEN author END
+FROM dels
+"""
+
+BOOK_SUGGESTIONS_SQL = f"""
+WITH {_SUGGESTION_STEPS_SQL},
+standing AS (SELECT * FROM born WHERE sid NOT IN (SELECT target_id FROM dels WHERE outcome = 'ok'))
+SELECT CAST(row_number() OVER (ORDER BY st.ts DESC NULLS FIRST, st.sid DESC) AS INTEGER) AS position,
+       st.sid AS id, st.title, st.author, st.actor_id AS recommended_by, st.ts AS created_at,
+       u.username, u.profile_img
+FROM standing st LEFT JOIN users u ON u.id = st.actor_id
+"""

@@ -39,6 +39,9 @@ class Snapshot:
         self.spark = spark
         self.folder = folder
         self._frames: dict[str, DataFrame] = {}
+        # Wall-clock and instant columns are converted in UTC by every job.
+        if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:

@@ -208,3 +208,15 @@ def test_live_deliveries(spark, folder):
     got = {(r.seq, r.ordinal): (r.receiver_id, r.delivered, r.socket_id)
            for r in live_deliveries(spark, folder).collect()}
     assert got == expected
+
+
+def test_command_jobs_match_sql(spark, folder):
+    from readerly.plans import changes
+
+    for job, sql in (
+        (changes.apply_suggestions, suggestions.APPLY_SUGGESTIONS_SQL),
+        (changes.book_suggestions, suggestions.BOOK_SUGGESTIONS_SQL),
+        (changes.create_reviews, review_commands.CREATE_REVIEWS_SQL),
+        (changes.delete_reviews, review_commands.DELETE_REVIEWS_SQL),
+    ):
+        assert_same(job(spark, folder), folder, sql)
