@@ -244,3 +244,70 @@ def suggestions(t: Tables):
             standing.pop(target)
             out[seq] = ("ok", target)
     return out, standing
+
+
+def users_after_log(t: Tables):
+    """Sign-ups, profile edits and admin grants applied together in seq order."""
+    rows = t.q("SELECT id, username, email, bio, profile_img, is_admin FROM {users}")
+    users = {r[0]: {"username": r[1], "email": r[2], "bio": r[3], "img": r[4], "admin": r[5]} for r in rows}
+    next_id = max(users) + 1
+    for e in t.events(["register", "update_profile", "grant_admin"]):
+        seq, a, u, un, em, img, gj, text = e[0], e[1], e[2], e[4], e[5], e[6], e[7], e[13]
+        emails = {v["email"] for v in users.values()}
+        names = {v["username"] for v in users.values()}
+        if a == "register":
+            if (em is not None and em in emails) or (img and not IMAGE.search(img)) or un is None or em is None:
+                continue
+            if un in names:
+                continue
+            users[next_id] = {"username": un, "email": em, "bio": None, "img": img or None, "admin": False}
+            next_id += 1
+        elif a == "update_profile":
+            if u is None:
+                continue
+            ok = gj is None or gj in ("", "null", "{}")
+            if not ok:
+                try:
+                    ok = isinstance(json.loads(gj), list)
+                except ValueError:
+                    ok = False
+            if not ok or (img and not IMAGE.search(img)) or u not in users or un is None or em is None:
+                continue
+            if any(v["username"] == un or v["email"] == em for k, v in users.items() if k != u):
+                continue
+            users[u].update(username=un, email=em, bio=text)
+            if img:
+                users[u]["img"] = img
+        else:
+            for k in [k for k, v in users.items() if v["email"] == em][:1]:
+                users[k]["admin"] = True
+    return users
+
+
+def reviews_after_log(t: Tables, api_keys: set):
+    """Creates, edits and deletions of reviews applied together in seq order."""
+    custom = {r[0] for r in t.q("SELECT book_key FROM {custom_books}")}
+    users = set(t.users())
+    reviews = {r[0]: {"user": r[1], "book": r[2], "src": r[3], "rating": r[4], "text": r[5]}
+               for r in t.q("SELECT id, user_id, book_id, book_source, rating, review_text FROM {reviews}")}
+    next_id = max(reviews) + 1
+    for e in t.events(["create_review", "update_review", "delete_review"]):
+        seq, a, u, target, bk, rating, text = e[0], e[1], e[2], e[3], e[8], e[12], e[13]
+        if a == "create_review":
+            if u is None or rating is None or rating == 0 or not text:
+                continue
+            if any(v["user"] == u and v["book"] == bk for v in reviews.values()):
+                continue
+            src = "custom" if bk in custom else ("api" if bk in api_keys else None)
+            if src is None or rating > 5 or u not in users:
+                continue
+            reviews[next_id] = {"user": u, "book": bk, "src": src, "rating": rating, "text": text}
+            next_id += 1
+        elif u is None or target not in reviews or reviews[target]["user"] != u:
+            continue
+        elif a == "update_review":
+            if rating is None or rating <= 5:
+                reviews[target].update(rating=rating, text=text)
+        else:
+            del reviews[target]
+    return reviews

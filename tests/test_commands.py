@@ -220,3 +220,20 @@ def test_command_jobs_match_sql(spark, folder):
         (changes.delete_reviews, review_commands.DELETE_REVIEWS_SQL),
     ):
         assert_same(job(spark, folder), folder, sql)
+
+
+def test_users_merge_equals_fold(spark, folder):
+    s = Snapshot(spark, folder)
+    expected = folds.users_after_log(folds.Tables(folder))
+    got = {r.id: {"username": r.username, "email": r.email, "bio": r.bio, "img": r.profile_img, "admin": r.is_admin}
+           for r in accounts.merge_users_snapshot(s.app_events, s.users).collect()}
+    assert got == expected
+
+
+def test_reviews_merge_equals_fold(spark, folder):
+    s = Snapshot(spark, folder)
+    works = catalog.normalize_works(catalog.current_documents(s.catalog_docs))
+    expected = folds.reviews_after_log(folds.Tables(folder), {r.book_key for r in works.select("book_key").collect()})
+    got = {r.id: {"user": r.user_id, "book": r.book_id, "src": r.book_source, "rating": r.rating, "text": r.review_text}
+           for r in review_commands.merge_reviews_snapshot(s.app_events, s.users, s.reviews, s.custom_books, works).collect()}
+    assert got == expected
