@@ -255,10 +255,11 @@ def apply_log(s, ev: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     reactions, comment likes and follows; comments), and the notifications get
     the derived rows and read marks."""
     works = _works(s)
+    people = accounts.users_after_log(ev, s.users)
     out = [
-        accounts.register_users(ev, s.users).select("seq", F.lit("register").alias("action"), "outcome"),
-        accounts.update_profiles(ev, s.users).select("seq", F.lit("update_profile").alias("action"), "outcome"),
-        accounts.grant_admin(ev, s.users).select("seq", F.lit("grant_admin").alias("action"), "outcome"),
+        people["registrations"].select("seq", F.lit("register").alias("action"), "outcome"),
+        people["edits"].select("seq", F.lit("update_profile").alias("action"), "outcome"),
+        people["grants"].select("seq", F.lit("grant_admin").alias("action"), "outcome"),
         accounts.add_custom_books(ev, s.users, s.custom_books).select("seq", F.lit("add_custom_book").alias("action"), "outcome"),
         review_commands.create_reviews(ev, s.users, s.reviews, s.custom_books, works).select(
             "seq", F.lit("create_review").alias("action"), "outcome"
@@ -297,7 +298,7 @@ def apply_log(s, ev: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     )
     gone = gone_reviews.withColumnRenamed("id", "review_id")
     tables = {
-        "users": accounts.merge_users_snapshot(ev, s.users),
+        "users": people["users"],
         "reviews": merged_reviews,
         "reviewed_books": review_commands.refresh_reviewed_books(s.reviewed_books, created, s.custom_books, works),
         "custom_books": s.custom_books.unionByName(
