@@ -164,3 +164,45 @@ def keyed_lag(
         "__part", "__first", "__carry"
     )
     return cold.unionByName(split)
+
+
+def keyed_last(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    column: str,
+    name: str,
+    exclusive: bool = True,
+    hot_rows: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = the latest non-NULL ``column`` of the same key in
+    ``order`` (ascending column names, total within a key), before the row
+    (``exclusive``) or up to it. Hot keys are split: within each range
+    partition the running value is local, and rows with none yet take the
+    latest value of the key's earlier partitions."""
+    end = -1 if exclusive else Window.currentRow
+    frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    hot = _hot_keys(df, keys, hot_rows if hot_rows is not None else hot_key_rows(df))
+    if hot is None:
+        return df.withColumn(name, F.last(column, True).over(frame))
+    cold = df.join(F.broadcast(hot), list(keys), "left_anti").withColumn(name, F.last(column, True).over(frame))
+    warm = df.join(F.broadcast(hot), list(keys), "left_semi")
+    parts = int(warm.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = warm.repartitionByRange(parts, *keys, *order).withColumn("__part", F.spark_partition_id())
+    local_frame = Window.partitionBy("__part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    local = cut_lineage(ranged.withColumn(name, F.last(column, True).over(local_frame)))
+    latest = local.where(F.col(column).isNotNull()).groupBy(*keys, "__part").agg(
+        F.max_by(F.col(column), F.struct(*order)).alias("__latest")
+    )
+    parts_seen = local.select(*keys, "__part").distinct()
+    # Partitions without any value still need the carry from earlier ones.
+    carried = parts_seen.join(latest.select(*keys, "__part", "__latest"), [*keys, "__part"], "left").withColumn(
+        "__carry",
+        F.last("__latest", True).over(
+            Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+        ),
+    ).select(*keys, "__part", "__carry")
+    split = local.join(carried, [*keys, "__part"]).withColumn(
+        name, F.coalesce(F.col(name), F.col("__carry"))
+    ).drop("__part", "__carry")
+    return cold.unionByName(split)

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from readerly.functions.ranking import keyed_last
 from readerly.sources.events import PRESENCE_ACTIONS, commands
 
 
@@ -74,11 +75,12 @@ def deliveries(
         *keys, F.col("receiver_id").alias("user_id"), F.lit("query").alias("kind"),
         F.lit(None).cast("string").alias("socket_id"), F.col("ordinal").cast("int").alias("ordinal"),
     )
-    rows = ev.unionByName(q)
-    user = Window.partitionBy("user_id").orderBy(*[F.col(c).asc_nulls_first() for c in keys], F.col("ordinal").asc_nulls_first())
-    before = user.rowsBetween(Window.unboundedPreceding, -1)
-    last_register = F.last(F.when(F.col("kind") == "register", F.col("socket_id")), True).over(before)
-    rows = rows.withColumn("last_register", last_register)
+    rows = ev.unionByName(q).withColumn("__ord", F.coalesce("ordinal", F.lit(0)))
+    # A much-followed account receives many notifications: the per-user
+    # running values are computed across tasks when the user is hot.
+    by = [*keys, "__ord"]
+    rows = rows.withColumn("__reg", F.when(F.col("kind") == "register", F.col("socket_id")))
+    rows = keyed_last(rows, ["user_id"], by, "__reg", "last_register")
     setting = (
         F.when(F.col("kind") == "register", F.struct(F.col("socket_id").alias("s")))
         .when(
@@ -87,7 +89,7 @@ def deliveries(
         )
     )
     rows = rows.withColumn("setting", setting)
-    rows = rows.withColumn("current", F.last("setting", True).over(before)["s"])
+    rows = keyed_last(rows, ["user_id"], by, "setting", "__current").withColumn("current", F.col("__current")["s"])
     return rows.where(F.col("kind") == "query").select(
         "seq", "ordinal", F.col("user_id").alias("receiver_id"),
         F.col("current").isNotNull().alias("delivered"), F.col("current").alias("socket_id"),

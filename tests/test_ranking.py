@@ -81,3 +81,29 @@ def test_shown_history_through_split(spark, sf):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     finally:
         spark.conf.unset("readerly.hotKeyRows")
+
+
+def test_hot_key_last_equals_window(spark):
+    from readerly.functions.ranking import keyed_last
+
+    rows = [(4, i, None if i % 5 else f"s{i}") for i in range(1500)]
+    rows += [(k, i, None if i % 2 else f"t{i}") for k in range(100, 110) for i in range(5)]
+    df = spark.createDataFrame(rows, "key bigint, seq bigint, v string")
+    for exclusive in (True, False):
+        fast = keyed_last(df, ["key"], ["seq"], "v", "last", exclusive=exclusive, hot_rows=40)
+        end = -1 if exclusive else 0
+        w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, end)
+        slow = df.withColumn("last", F.last("v", True).over(w))
+        assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+
+
+def test_live_deliveries_through_split(spark, sf):
+    from readerly.plans.changes import live_deliveries
+
+    plain = live_deliveries(spark, sf)
+    spark.conf.set("readerly.hotKeyRows", "4")
+    try:
+        split = live_deliveries(spark, sf)
+        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+    finally:
+        spark.conf.unset("readerly.hotKeyRows")
