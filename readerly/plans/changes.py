@@ -24,7 +24,8 @@ from readerly.operators import (
     suggestions,
 )
 from readerly.sources import catalog
-from readerly.sources.events import clean_event_log, commands
+from readerly.sources import events as event_log
+from readerly.sources.events import commands
 from readerly.sources.schemas import SNAPSHOT_TABLES
 from readerly.sources.sinks import publish_tables
 from readerly.sources.tables import Snapshot
@@ -47,6 +48,8 @@ def validate_snapshot(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def ingest_catalog_docs(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
+    """One current document per (kind, key); with ``output``, also publishes the
+    usable documents and the quarantined (failed or corrupt) keys."""
     current = catalog.current_documents(Snapshot(spark, folder).catalog_docs)
     _publish(output, version, {
         "catalog_current": current.where(F.col("status") == "ok"),
@@ -55,8 +58,10 @@ def ingest_catalog_docs(spark: SparkSession, folder: str, output: str | None = N
     return current
 
 
-def clean_events(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
-    log = clean_event_log(Snapshot(spark, folder).app_events)
+def clean_event_log(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
+    """One row per distinct seq with its shape problem; with ``output``, also
+    publishes the clean log and the quarantined events."""
+    log = event_log.clean_event_log(Snapshot(spark, folder).app_events)
     _publish(output, version, {
         "app_events_clean": log.where(F.col("problem").isNull()),
         "app_events_quarantine": log.where(F.col("problem").isNotNull()),
