@@ -21,10 +21,6 @@ WORKS_PREFIX = "/works/"
 AUTHORS_PREFIX = "/authors/"
 
 
-def _is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-
 def _is_number(v: Column) -> Column:
     s = F.schema_of_variant(v)
     return F.coalesce(
@@ -52,8 +48,11 @@ def current_documents(catalog_docs: DataFrame) -> DataFrame:
     'ok'; without one, the latest fetch with status 'failed' (not 200) or
     'corrupt'. A single ``max_by`` aggregate picks it, so each key's fetches
     are reduced map-side before the shuffle."""
+    # A body that parses as JSON and starts with '{' is a JSON object; this
+    # avoids computing the whole document's variant schema.
     parsed = F.try_parse_json("body")
-    usable = (F.col("http_status") == 200) & _is_object(parsed)
+    is_object = parsed.isNotNull() & F.ltrim(F.col("body")).startswith("{")
+    usable = (F.col("http_status") == 200) & F.coalesce(is_object, F.lit(False))
     f = catalog_docs.select(
         "kind", "doc_key", "fetch_id", "fetched_at", "http_status", "body", usable.alias("usable")
     )
