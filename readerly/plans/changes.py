@@ -27,7 +27,7 @@ from readerly.sources import catalog
 from readerly.sources import events as event_log
 from readerly.sources.events import commands
 from readerly.sources.schemas import SNAPSHOT_TABLES
-from readerly.sources.sinks import publish_tables
+from readerly.sources.sinks import cut_lineage, publish_tables
 from readerly.sources.tables import Snapshot
 
 
@@ -255,55 +255,65 @@ def apply_log(s, ev: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     ``TableSet``). Returns the per-command outcomes (seq, action, outcome) and
     the new version of every table.
 
-    Each command kind is applied by its own operator against the tables at the
-    start of the batch (sign-ups, edits and grants together; reviews;
-    reactions, comment likes and follows; comments), and the notifications get
-    the derived rows and read marks."""
-    works = _works(s)
+    Sign-ups, profile edits and grants are applied together first. Commands
+    can only name accounts and reviews created before them (ids are assigned
+    at creation), so the later kinds check existence against the snapshot plus
+    everything the batch creates: accounts after sign-ups, reviews after
+    accepted creates. Each kind then applies its own rules in seq order; the
+    notifications get the derived rows and read marks."""
+    # Frames every later kind reads are saved once (when the session has a
+    # checkpoint folder) instead of being re-planned inside each operator.
+    works = cut_lineage(_works(s))
     people = accounts.users_after_log(ev, s.users)
+    users_now = cut_lineage(people["users"])
+    created = cut_lineage(review_commands.accepted_reviews(ev, users_now, s.reviews, s.custom_books, works))
+    reviews_known = s.reviews.unionByName(created.drop("seq"))
     out = [
         people["registrations"].select("seq", F.lit("register").alias("action"), "outcome"),
         people["edits"].select("seq", F.lit("update_profile").alias("action"), "outcome"),
         people["grants"].select("seq", F.lit("grant_admin").alias("action"), "outcome"),
         accounts.add_custom_books(ev, s.users, s.custom_books).select("seq", F.lit("add_custom_book").alias("action"), "outcome"),
-        review_commands.create_reviews(ev, s.users, s.reviews, s.custom_books, works).select(
+        review_commands.create_reviews(ev, users_now, s.reviews, s.custom_books, works).select(
             "seq", F.lit("create_review").alias("action"), "outcome"
         ),
-        review_commands.update_reviews(ev, s.reviews).select("seq", F.lit("update_review").alias("action"), "outcome"),
-        review_commands.delete_reviews(ev, s.reviews, s.reviewed_books).select(
+        review_commands.update_reviews(ev, reviews_known).select("seq", F.lit("update_review").alias("action"), "outcome"),
+        review_commands.delete_reviews(ev, reviews_known, s.reviewed_books).select(
             "seq", F.lit("delete_review").alias("action"), "outcome"
         ),
-        reactions.apply_review_reactions(ev, s.review_likes, s.review_unlikes, s.reviews, s.users).select("seq", "action", "outcome"),
-        comment_likes.apply_comment_likes(ev, s.comment_likes, s.comments, s.users).select("seq", "action", "outcome"),
-        follows.apply_follows(ev, s.followers, s.users).select("seq", "action", "outcome"),
-        comment_commands.post_comments(ev, s.comments, s.reviews, s.users).select(
+        reactions.apply_review_reactions(ev, s.review_likes, s.review_unlikes, reviews_known, users_now).select(
+            "seq", "action", "outcome"
+        ),
+        comment_likes.apply_comment_likes(ev, s.comment_likes, s.comments, users_now).select("seq", "action", "outcome"),
+        follows.apply_follows(ev, s.followers, users_now).select("seq", "action", "outcome"),
+        comment_commands.post_comments(ev, s.comments, reviews_known, users_now).select(
             "seq", F.lit("post_comment").alias("action"), "outcome"
         ),
         comment_commands.delete_comments(ev, s.comments).select("seq", F.lit("delete_comment").alias("action"), "outcome"),
         notifications.mark_notifications_read(ev, s.notifications).select("seq", F.lit("mark_read").alias("action"), "outcome"),
-        suggestions.apply_suggestions(ev, s.users).select("seq", "action", "outcome"),
+        suggestions.apply_suggestions(ev, users_now).select("seq", "action", "outcome"),
     ]
     outcomes = out[0]
     for o in out[1:]:
         outcomes = outcomes.unionByName(o)
-    created = review_commands.accepted_reviews(ev, s.users, s.reviews, s.custom_books, works)
-    merged_reviews = review_commands.merge_reviews_snapshot(ev, s.users, s.reviews, s.custom_books, works)
+    merged_reviews = review_commands.merge_reviews_snapshot(ev, users_now, s.reviews, s.custom_books, works)
     gone_reviews = s.reviews.select("id").join(merged_reviews.select("id"), "id", "left_anti")
     comments_now = s.comments.unionByName(
-        comment_commands.append_comment_rows(ev, s.comments, s.reviews, s.users).drop("seq")
+        comment_commands.append_comment_rows(ev, s.comments, reviews_known, users_now).drop("seq")
     )
     after_deletes = comment_commands.comment_tables_after_deletes(ev, comments_now, s.comment_likes)
     comments_kept = after_deletes["comments"].join(gone_reviews.withColumnRenamed("id", "review_id"), "review_id", "left_anti")
-    likes_kept = comment_likes.merge_comment_likes_snapshot(ev, after_deletes["comment_likes"], comments_kept, s.users)
+    likes_kept = comment_likes.merge_comment_likes_snapshot(ev, after_deletes["comment_likes"], comments_kept, users_now)
     reaction_new = reactions.reaction_tables(
-        reactions.merged_states(ev, s.review_likes, s.review_unlikes, s.reviews, s.users), s.review_unlikes
+        reactions.merged_states(ev, s.review_likes, s.review_unlikes, reviews_known, users_now), s.review_unlikes
     )
     custom_new = accounts.add_custom_books(ev, s.users, s.custom_books).where(F.col("outcome") == "ok").join(
         commands(ev, ["add_custom_book"]).select("seq", "ts"), "seq"
     )
     gone = gone_reviews.withColumnRenamed("id", "review_id")
+    social = (ev, users_now, s.followers, reviews_known, s.review_likes, s.review_unlikes, s.comments,
+              s.comment_likes, s.notifications)
     tables = {
-        "users": people["users"],
+        "users": users_now,
         "reviews": merged_reviews,
         "reviewed_books": review_commands.refresh_reviewed_books(s.reviewed_books, created, s.custom_books, works),
         "custom_books": s.custom_books.unionByName(
@@ -312,12 +322,12 @@ def apply_log(s, ev: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
                 F.col("ts").cast("timestamp_ntz").alias("created_at"),
             )
         ),
-        "followers": follows.merge_follow_snapshot(ev, s.followers, s.users),
+        "followers": follows.merge_follow_snapshot(ev, s.followers, users_now),
         "comments": comments_kept,
         "comment_likes": likes_kept,
         "review_likes": reaction_new["review_likes"].join(gone, "review_id", "left_anti"),
         "review_unlikes": reaction_new["review_unlikes"].join(gone, "review_id", "left_anti"),
-        "notifications": notifications.merge_notifications_snapshot(ev, *_social_args(s)[1:]),
+        "notifications": notifications.merge_notifications_snapshot(*social),
     }
     return outcomes, tables
 
