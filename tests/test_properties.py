@@ -96,3 +96,56 @@ def test_reactions_equal_fold(spark, pairs):
         ).collect()
     }
     assert got == expected
+
+
+FOLLOW_ACTIONS = st.sampled_from(["follow", "unfollow", "toggle_follow"])
+EDGES = st.lists(
+    st.tuples(st.booleans(), st.booleans(), st.lists(FOLLOW_ACTIONS, min_size=1, max_size=10)),
+    min_size=1, max_size=30,
+)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(EDGES)
+def test_follows_equal_fold(spark, edges):
+    from readerly.operators.follows import follow_steps
+
+    events, followers, users, expected = [], [], [(1, "a")], {}
+    seq = 0
+    for i, (edge, known, actions) in enumerate(edges):
+        target = 100 + i
+        if known:
+            users.append((target, f"u{target}"))
+        if edge:
+            followers.append((i, 1, target))
+        present = edge
+        for a in actions:
+            seq += 1
+            if a == "follow":
+                if present:
+                    r = ("already", None)
+                elif not known:
+                    r = ("not_found", None)
+                else:
+                    present, r = True, ("ok", "followed")
+            elif a == "unfollow":
+                r = ("ok", "unfollowed") if present else ("not_following", None)
+                present = False
+            elif present:
+                present, r = False, ("ok", "unfollowed")
+            elif not known:
+                r = ("not_found", None)
+            else:
+                present, r = True, ("ok", "followed")
+            events.append((seq, a, 1, target))
+            expected[seq] = (*r, present)
+    ev = spark.createDataFrame(events, "seq bigint, action string, actor_id bigint, target_id bigint").selectExpr(
+        "*", "timestamp_seconds(seq) AS ts"
+    )
+    steps = follow_steps(
+        ev,
+        spark.createDataFrame(followers, "id bigint, follower_id bigint, following_id bigint"),
+        spark.createDataFrame(users, "id bigint, username string"),
+    )
+    got = {r.seq: (r.outcome, r.result, r.edge) for r in steps.collect()}
+    assert got == expected

@@ -1,5 +1,6 @@
 """Per-key numbering: the hot-key path gives the same positions as a plain
-window, with made-up rows that put most of the data on one key."""
+window. The small tables here are made up for the test and put most rows on
+one key."""
 
 from __future__ import annotations
 
