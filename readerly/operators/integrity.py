@@ -103,20 +103,28 @@ def _duplicates(df: DataFrame, table: str, cols: tuple[str, ...], rule: str) ->
     return _report(keyed.join(dups, list(cols), "left_semi"), table, rule, ":".join(cols))
 
 
+def _row_rule_breaches(df: DataFrame, table: str) -> DataFrame:
+    """NOT NULL, length and CHECK breaches of one table in a single scan: each
+    row yields the array of rules it breaks, exploded into report rows."""
+    rules: list[tuple[str, str, F.Column]] = [("not_null", c, F.col(c).isNull()) for c in NOT_NULL.get(table, ())]
+    rules += [("length", c, F.length(c) > limit) for t, c, limit in LENGTHS if t == table]
+    rules += [("check", c, F.col(c).isNotNull() & ~F.col(c).isin(list(allowed))) for t, c, allowed in ALLOWED if t == table]
+    rules += [("check", c, (F.col(c) < lo) | (F.col(c) > hi)) for t, c, lo, hi in RANGES if t == table]
+    hits = F.array(*[
+        F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
+        for rule, col, cond in rules
+    ])
+    breaches = df.select(row_key(table).alias("row_key"), F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("b"))
+    return breaches.select(
+        F.lit(table).alias("table_name"), F.col("b.rule").alias("rule"), F.col("b.column_name").alias("column_name"),
+        "row_key",
+    )
+
+
 def validate_snapshot(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, rule, column, row key) breach with the number of
     identical reports; a clean snapshot gives no rows."""
-    parts: list[DataFrame] = []
-    for table, cols in NOT_NULL.items():
-        for c in cols:
-            parts.append(_report(tables[table].where(F.col(c).isNull()), table, "not_null", c))
-    for table, c, limit in LENGTHS:
-        parts.append(_report(tables[table].where(F.length(c) > limit), table, "length", c))
-    for table, c, allowed in ALLOWED:
-        bad = F.col(c).isNotNull() & ~F.col(c).isin(list(allowed))
-        parts.append(_report(tables[table].where(bad), table, "check", c))
-    for table, c, lo, hi in RANGES:
-        parts.append(_report(tables[table].where((F.col(c) < lo) | (F.col(c) > hi)), table, "check", c))
+    parts: list[DataFrame] = [_row_rule_breaches(tables[t], t) for t in NOT_NULL]
     for table, cols in PRIMARY_KEYS.items():
         parts.append(_duplicates(tables[table], table, cols, "unique"))
     for table, cols in UNIQUE:

@@ -237,3 +237,26 @@ def test_reviews_merge_equals_fold(spark, folder):
     got = {r.id: {"user": r.user_id, "book": r.book_id, "src": r.book_source, "rating": r.rating, "text": r.review_text}
            for r in review_commands.merge_reviews_snapshot(s.app_events, s.users, s.reviews, s.custom_books, works).collect()}
     assert got == expected
+
+
+def test_integrity_jobs_match_sql(spark, folder):
+    from readerly.operators import integrity
+    from readerly.plans import changes
+
+    assert_same(changes.validate_snapshot(spark, folder), folder, integrity.VALIDATE_SNAPSHOT_SQL)
+    assert_same(changes.cascade_delete_orphans(spark, folder), folder, integrity.CASCADE_DELETE_ORPHANS_SQL)
+
+
+def test_no_foreign_key_breach_after_cascade(spark, folder):
+    from readerly.operators import integrity
+    from readerly.sources.schemas import SNAPSHOT_TABLES
+    from pyspark.sql import functions as F
+
+    s = Snapshot(spark, folder)
+    tables = {n: s.table(n) for n in SNAPSHOT_TABLES}
+    _, cleaned = integrity.cascade_delete_orphans(tables)
+    after = dict(tables)
+    after.update(cleaned)
+    # Reviews by absent users are deleted, so only rules other than foreign
+    # keys can remain.
+    assert integrity.validate_snapshot(after).where(F.col("rule") == "foreign_key").count() == 0
