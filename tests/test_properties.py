@@ -149,3 +149,53 @@ def test_follows_equal_fold(spark, edges):
     )
     got = {r.seq: (r.outcome, r.result, r.edge) for r in steps.collect()}
     assert got == expected
+
+
+LIKE_ACTIONS = st.sampled_from(["like_comment", "unlike_comment", "toggle_comment_like"])
+LIKE_RUNS = st.lists(
+    st.tuples(st.integers(0, 3), st.integers(0, 2), st.booleans(), st.lists(LIKE_ACTIONS, min_size=1, max_size=6)),
+    min_size=1, max_size=30,
+)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(LIKE_RUNS)
+def test_comment_likes_equal_fold(spark, runs):
+    """Several users on a few comments, commands interleaved by seq: the state
+    per pair and the running like count per comment."""
+    from readerly.operators.comment_likes import comment_like_steps
+
+    comments = [(c, 50 + c, 9) for c in range(3)]  # comment id, review, author
+    users = [(u, f"u{u}") for u in range(4)] + [(9, "author")]
+    liked, initial = set(), []
+    plan = []
+    for user, comment, start, actions in runs:
+        if start and (user, comment) not in liked:
+            liked.add((user, comment))
+            initial.append((user, comment))
+        plan.extend((user, comment, a) for a in actions)
+    events, expected = [], {}
+    for seq, (user, comment, a) in enumerate(plan, start=1):
+        p = (user, comment)
+        if a == "like_comment":
+            liked.add(p)
+        elif a == "unlike_comment":
+            liked.discard(p)
+        elif p in liked:
+            liked.discard(p)
+        else:
+            liked.add(p)
+        count = sum(1 for (_, c) in liked if c == comment)
+        events.append((seq, a, user, comment))
+        expected[seq] = ("ok", p in liked, count)
+    ev = spark.createDataFrame(events, "seq bigint, action string, actor_id bigint, target_id bigint").selectExpr(
+        "*", "timestamp_seconds(seq) AS ts"
+    )
+    steps = comment_like_steps(
+        ev,
+        spark.createDataFrame(initial, "user_id bigint, comment_id bigint"),
+        spark.createDataFrame(comments, "id bigint, review_id bigint, user_id bigint"),
+        spark.createDataFrame(users, "id bigint, username string"),
+    )
+    got = {r.seq: (r.outcome, r.liked, r.likes_count) for r in steps.collect()}
+    assert got == expected
