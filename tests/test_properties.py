@@ -199,3 +199,26 @@ def test_comment_likes_equal_fold(spark, runs):
     )
     got = {r.seq: (r.outcome, r.liked, r.likes_count) for r in steps.collect()}
     assert got == expected
+
+
+SIGNUPS = st.lists(st.tuples(st.sampled_from("abcde"), st.sampled_from("vwxyz")), min_size=1, max_size=60)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(SIGNUPS)
+def test_greedy_accept_equals_sequential(spark, signups):
+    """Made-up sign-ups over tiny alphabets, so emails and usernames collide
+    often: acceptance must equal taking them one at a time in seq order."""
+    from readerly.operators.accounts import greedy_accept
+
+    taken_e, taken_u, expected = set(), set(), {}
+    for seq, (email, name) in enumerate(signups, start=1):
+        ok = email not in taken_e and name not in taken_u
+        if ok:
+            taken_e.add(email)
+            taken_u.add(name)
+        expected[seq] = ok
+    rows = [(seq, e, u) for seq, (e, u) in enumerate(signups, start=1)]
+    df = spark.createDataFrame(rows, "seq bigint, email string, username string")
+    got = {r.seq: r.accepted for r in greedy_accept(df, ["email", "username"]).collect()}
+    assert got == expected
