@@ -21,8 +21,7 @@ def newest_reviews_pool(
     Book fields come from the cache for 'api' reviews and from the custom
     catalogue for 'custom' reviews; other sources get NULLs. The pool is cut
     before the book lookups, so those joins see ``n`` rows."""
-    known = reviews.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    top = known.orderBy(*newest_first("created_at", "id")).limit(n)
+    top = _newest_by_known_users(reviews, users, n)
     # The pool has at most n rows: numbering it in one task and broadcasting it
     # to the lookups is bounded by construction.
     ranked = F.broadcast(top.withColumn("pool_rank", F.row_number().over(Window.orderBy(*newest_first("created_at", "id")))))
@@ -53,6 +52,21 @@ def newest_reviews_pool(
     )
 
 
+def _newest_by_known_users(reviews: DataFrame, users: DataFrame, n: int) -> DataFrame:
+    """The ``n`` newest reviews whose author has a users row.
+
+    Most of the newest reviews have known authors, so the newest ``4n`` are
+    taken first (a partial top-k per partition, no shuffle of the table) and
+    checked against users; only if fewer than ``n`` survive is the whole table
+    semi-joined. Both ways give the same rows."""
+    known_ids = users.select(F.col("id").alias("user_id"))
+    order = newest_first("created_at", "id")
+    shortlist = reviews.orderBy(*order).limit(4 * n).join(known_ids, "user_id", "left_semi")
+    if shortlist.count() >= n:
+        return shortlist.orderBy(*order).limit(n)
+    return reviews.join(known_ids, "user_id", "left_semi").orderBy(*order).limit(n)
+
+
 def community_feed(
     reviews: DataFrame, users: DataFrame, reviewed_books: DataFrame, custom_books: DataFrame, n: int = 12
 ) -> DataFrame:
