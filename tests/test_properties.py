@@ -222,3 +222,42 @@ def test_greedy_accept_equals_sequential(spark, signups):
     df = spark.createDataFrame(rows, "seq bigint, email string, username string")
     got = {r.seq: r.accepted for r in greedy_accept(df, ["email", "username"]).collect()}
     assert got == expected
+
+
+GAPS = st.sampled_from([0, 1, 60_000, 3_599_999, 3_600_000, 3_600_001, 7_200_000])
+VIEWS = st.lists(
+    st.tuples(st.integers(0, 2), GAPS, st.lists(st.sampled_from("abcdefghijklmnop"), min_size=1, max_size=5)),
+    min_size=1, max_size=60,
+)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(VIEWS)
+def test_shown_history_equals_fold(spark, views):
+    """Made-up dashboard views whose gaps sit on the one-hour boundary: exactly
+    an hour keeps the list, an hour and a millisecond clears it."""
+    import datetime as dt
+
+    from readerly.operators.history import history_from_views
+
+    clock = {u: 1_700_000_000_000 for u in range(3)}
+    state, rows, expected = {}, [], {}
+    for seq, (user, gap, keys) in enumerate(views, start=1):
+        clock[user] += gap
+        ts = clock[user]
+        shown, counts, last = state.get(user, ([], {}, None))
+        excluded = shown[-10:]
+        reset = last is not None and ts - last > 3_600_000
+        if reset:
+            shown, counts = [], {}
+        shown = (shown + keys)[-20:]
+        counts = dict(counts)
+        for k in keys:
+            counts[k] = counts.get(k, 0) + 1
+        state[user] = (shown, counts, ts)
+        expected[seq] = (reset, excluded, shown, counts)
+        rows.append((seq, user, dt.datetime.fromtimestamp(ts / 1000, dt.timezone.utc), keys))
+    df = spark.createDataFrame(rows, "seq bigint, user_id bigint, ts timestamp, book_keys array<string>")
+    got = {r.seq: (r.session_reset, list(r.excluded_before), list(r.shown_after), dict(r.key_counts))
+           for r in history_from_views(df).collect()}
+    assert got == expected
