@@ -261,3 +261,41 @@ def test_shown_history_equals_fold(spark, views):
     got = {r.seq: (r.session_reset, list(r.excluded_before), list(r.shown_after), dict(r.key_counts))
            for r in history_from_views(df).collect()}
     assert got == expected
+
+
+PRESENCE = st.lists(
+    st.one_of(
+        st.tuples(st.just("register"), st.integers(1, 3), st.sampled_from(["s1", "s2", "s3"])),
+        st.tuples(st.just("disconnect"), st.just(None), st.sampled_from(["s1", "s2", "s3"])),
+        st.tuples(st.just("query"), st.integers(1, 3), st.just(None)),
+    ),
+    min_size=1, max_size=60,
+)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(PRESENCE)
+def test_deliveries_equal_fold(spark, steps):
+    """Made-up socket events: the latest register wins, a socket taken over by
+    another user is no longer tied to the first, and a disconnect clears only
+    the tied user's current socket."""
+    from readerly.operators.presence import deliveries
+
+    current, tie, changes, notes, expected = {}, {}, [], [], {}
+    for seq, (kind, user, socket) in enumerate(steps, start=1):
+        if kind == "register":
+            current[user], tie[socket] = socket, user
+            changes.append((seq, user, "register", socket))
+        elif kind == "disconnect":
+            owner = tie.get(socket)
+            if owner is not None:
+                changes.append((seq, owner, "disconnect", socket))
+                if current.get(owner) == socket:
+                    current[owner] = None
+        else:
+            notes.append((seq, 1, user))
+            expected[seq] = (current.get(user) is not None, current.get(user))
+    ch = spark.createDataFrame(changes, "seq bigint, user_id bigint, kind string, socket_id string")
+    nt = spark.createDataFrame(notes, "seq bigint, ordinal int, receiver_id bigint")
+    got = {r.seq: (r.delivered, r.socket_id) for r in deliveries(ch, nt).collect()}
+    assert got == expected
