@@ -21,8 +21,9 @@ def available_jobs() -> dict:
     for module in (reads, changes, recommendations, read_models, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
-                params = list(inspect.signature(fn).parameters)
-                if params[:2] == ["spark", "folder"]:
+                sig = inspect.signature(fn)
+                returns = str(sig.return_annotation)
+                if list(sig.parameters)[:2] == ["spark", "folder"] and returns.endswith("DataFrame"):
                     jobs[name] = fn
     return jobs
 
