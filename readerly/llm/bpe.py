@@ -33,7 +33,7 @@ from readerly.llm.texts import with_text_column
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_STATES = 250_000
-MAX_PIECES = 200_000
+MAX_PIECES = 150_000
 LONGEST_KEPT_PIECE = 64
 
 
@@ -186,18 +186,26 @@ def encoder(path: str, pattern: str) -> Encoder:
 
 
 class Encoder(dict):
-    """Token ids by piece of text; pieces met before are looked up, up to ``max_pieces``."""
+    """Token ids by piece of text, kept for the pieces met lately.
+
+    When ``max_pieces`` are held they become the older generation, from which a
+    piece returns when it is met again; so common pieces stay and rare ones go.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_pieces: int = MAX_PIECES):
         super().__init__()
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
         self.max_pieces = max_pieces
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self.transducer.encode(piece.encode())
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.transducer.encode(piece.encode())
         if len(piece) <= LONGEST_KEPT_PIECE:
             if len(self) >= self.max_pieces:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -245,12 +253,33 @@ def decode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     name = _shipped(docs, ranks_path)
 
     def prepare() -> Callable[[list[int] | None], str]:
-        token_of = {rank: token for token, rank in read_ranks(SparkFiles.get(name)).items()}
+        token_of = encoder(SparkFiles.get(name), SPLIT_PATTERN).transducer.bytes_of
         return lambda ids: decode(ids, token_of)
 
     return with_text_column(docs, "decoded", "string", prepare, "token_ids")
 
 
+def encode_and_decode(docs: DataFrame, ranks_path: str, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """All columns of ``docs``, ``token_ids`` and ``decoded``, the text that those ids give.
+
+    The same as encoding and then decoding, in one pass with one worker a task.
+    """
+    name = _shipped(docs, ranks_path)
+
+    def prepare() -> Callable[[str | None], dict]:
+        own = encoder(SparkFiles.get(name), pattern)
+
+        def both(value: str | None) -> dict:
+            ids = own.encode(value)
+            return {"token_ids": ids, "decoded": decode(ids.tolist(), own.transducer.bytes_of)}
+
+        return both
+
+    docs = docs.drop("token_ids", "decoded")
+    done = with_text_column(docs, "_tokens", "struct<token_ids:array<int>,decoded:string>", prepare, text)
+    return done.select(*docs.columns, "_tokens.*")
+
+
 def token_digests(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """Length and digests of encoded and decoded documents, to compare runs without the texts."""
     return docs.select(

@@ -112,8 +112,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_report(documents: DataFrame) -> DataFrame:
-    encoded = bpe.encode_documents(documents.select("doc_id", "text"), vocabulary_path()).drop("text")
-    return bpe.token_digests(bpe.decode_documents(encoded, vocabulary_path()))
+    return bpe.token_digests(bpe.encode_and_decode(documents.select("doc_id", "text"), vocabulary_path()))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,15 +33,20 @@ CODES = {c: i for i, c in enumerate(ALPHABET)}
 # Bounds of the training sample: documents read for words, and characters of each.
 SAMPLE_DOCUMENTS = 2000
 LEAST_LOG_RATIO = 15.0
+FALLBACK = 10.0
 
 
 def log_transitions(strings: Iterable[str]) -> np.ndarray:
-    """Log probability of each character after each other, with one added to every count."""
-    counts = np.ones((len(ALPHABET), len(ALPHABET)))
+    """Log probability of each character after each other.
+
+    Pairs seen seldom fall back on how common the second character is at all.
+    """
+    counts = np.zeros((len(ALPHABET), len(ALPHABET)))
     for string in strings:
         codes = [CODES[c] for c in string if c in CODES]
         np.add.at(counts, (codes[:-1], codes[1:]), 1)
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+    alone = (counts.sum(axis=0) + 1) / (counts.sum() + len(ALPHABET))
+    return np.log((counts + FALLBACK * alone) / (counts.sum(axis=1, keepdims=True) + FALLBACK))
 
 
 def log_ratios(samples: Iterable[tuple[str, bool]]) -> dict[str, float]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+ROWS_AT_ONCE = 500
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -27,8 +28,10 @@ def with_text_column(
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply, arrow_type = prepare(), to_arrow_type(kind)
         for batch in batches:
-            values = pa.array([apply(x.as_py()) for x in batch.column(text)], arrow_type)
-            yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, name])
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                values = pa.array([apply(x.as_py()) for x in part.column(text)], arrow_type)
+                yield pa.RecordBatch.from_arrays([*part.columns, values], [*part.schema.names, name])
 
     return docs.mapInArrow(added, StructType([*docs.schema.fields]).add(name, kind))
 

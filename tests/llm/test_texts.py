@@ -120,6 +120,7 @@ def test_decoding_round_trip(spark, ranks_path):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, token_ids int")
     done = bpe.decode_documents(bpe.encode_documents(docs, ranks_path), ranks_path)
     assert [r.decoded for r in done.orderBy("doc_id").collect()] == [t or "" for t in texts]
+    assert sorted(bpe.encode_and_decode(docs, ranks_path).collect()) == sorted(done.collect())
     digests = bpe.token_digests(done).orderBy("doc_id").collect()
     assert digests[0].ids_sha256 == hashlib.sha256(b"").hexdigest() and digests[0].n_tokens == 0
     assert list(bpe.decode_stream([b"\xf0\x9f", b"\x99\x82a", b"\xff"])) == ["", "🙂a", "�", ""]
