@@ -4,15 +4,11 @@ and the dashboard row.
 Randomness is a seeded 64-bit hash, so a job re-run (or a recomputed task)
 picks the same books.
 
-Candidate pools never pair every user with every book sharing a genre (that
-is near-quadratic, since genres are few). Users are hashed into ``buckets``;
-for each (bucket, genre, pool) only the ``WANT + EXCLUDE`` books with the
-smallest hash are kept. A user's pick of ``WANT`` books is the ``WANT``
-smallest-hash books of their eligible set (books sharing a favourite, minus at
-most ``EXCLUDE`` excluded keys), and each of those is within the kept list of
-one of the user's genres: at most ``EXCLUDE`` excluded and ``WANT - 1`` better
-eligible books can precede it there. So the kept lists contain every pick and
-the work is bounded by buckets x kept lists plus users x genres x kept size.
+No user is paired with every book of a genre. The books of each genre are
+numbered once in hashed order; a user starts at a random place of that circle
+and takes the next books, as many as are wanted plus as many as may have to be
+left out. So every book can be drawn, and each user costs a fixed number of rows
+per favourite genre.
 """
 
 from __future__ import annotations
@@ -27,14 +23,42 @@ from readerly.sources.sinks import cut_lineage
 
 POOL_SIZE = 10
 PICKS = 5
-BUCKETS = 64
+# Pieces of a numbering, each sorted by a task of its own.
+NUMBERED_PIECES = 1024
 # General-interest genres of the last fallback tier, in the site's order.
 GENERAL_GENRES = ("fiction", "science", "history", "romance", "fantasy")
 NO_DESCRIPTION = "No description available"
+# Every job draws the same candidate pools; picks from them have seeds of their own.
+POOL_SEED = 11
+
+
+def _numbered(books: DataFrame, group: list[str], seed: int) -> DataFrame:
+    """``books`` with ``position`` from 0 in hashed order within ``group``, and the group's ``total``.
+
+    Books are numbered within pieces of the hash range and moved up by the sizes
+    of the pieces before, so no task sorts a whole genre or table."""
+    h = seeded_rank_key(seed, *group, F.col("book_key"))
+    books = books.withColumn("h", h).withColumn("piece", F.pmod("h", F.lit(NUMBERED_PIECES)))
+    pieces = books.groupBy(*group, "piece").agg(F.count(F.lit(1)).alias("size"))
+    whole = Window.partitionBy(*group)
+    before = whole.orderBy("piece").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = pieces.select(
+        *group, "piece", (F.sum("size").over(before) - F.col("size")).alias("offset"), F.sum("size").over(whole).alias("total")
+    )
+    inside = Window.partitionBy(*group, "piece").orderBy("h", "book_key")
+    return books.join(pieces, [*group, "piece"]).select(
+        *group, "book_key", (F.row_number().over(inside) - 1 + F.col("offset")).alias("position"), "total"
+    )
 
 
-def _bucket(user: F.Column, seed: int, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), user), F.lit(buckets))
+def _drawn(people: DataFrame, numbered: DataFrame, group: list[str], take: int, seed: int) -> DataFrame:
+    """(user_id, ``group``, book_key): ``take`` successive books of each group from a random start, or all if fewer."""
+    start = F.pmod(seeded_rank_key(seed, F.lit("start"), F.col("user_id"), *group), F.col("total"))
+    steps = F.sequence(F.lit(0).cast("bigint"), F.least(F.lit(take).cast("bigint"), F.col("total")) - 1)
+    places = people.join(numbered.select(*group, "total").distinct(), group).withColumn("start", start)
+    places = places.select("user_id", *group, "total", "start", F.explode(steps).alias("step"))
+    places = places.withColumn("position", (F.col("start") + F.col("step")) % F.col("total"))
+    return places.select("user_id", *group, "position").join(numbered.drop("total"), [*group, "position"]).drop("position")
 
 
 def _favourites(users: DataFrame) -> DataFrame:
@@ -60,8 +84,7 @@ def candidate_pools(
     custom_books: DataFrame,
     reviews: DataFrame,
     excluded: DataFrame,
-    seed: int = 11,
-    buckets: int = BUCKETS,
+    seed: int = POOL_SEED,
 ) -> DataFrame:
     """Per user with favourites: up to 10 cached and 10 uncached custom books
     sharing a favourite genre exactly, minus excluded keys, chosen at random,
@@ -71,16 +94,11 @@ def candidate_pools(
     uncached = custom_books.join(reviewed_books.select("book_key"), "book_key", "left_anti")
     custom = uncached.select("book_key", F.explode("genre").alias("genre")).withColumn("pool", F.lit("custom"))
     book_genres = cached.unionByName(custom).where(F.col("genre").isNotNull()).distinct()
-    keep = POOL_SIZE + EXCLUDE
-    # Rank books per (bucket, genre, pool); the bucket table has ``buckets`` rows.
-    bucket_ids = users.sparkSession.range(buckets).select(F.col("id").cast("bigint").alias("bucket"))
-    spread = book_genres.withColumn("__one", F.lit(1)).join(F.broadcast(bucket_ids.withColumn("__one", F.lit(1))), "__one").drop("__one")
-    spread = spread.withColumn("h", seeded_rank_key(seed, F.col("bucket"), F.col("book_key")))
-    w = Window.partitionBy("bucket", "genre", "pool").orderBy("h", "book_key")
-    kept = spread.withColumn("r", F.row_number().over(w)).where(F.col("r") <= keep).drop("r")
-    fav = _favourites(users).withColumn("bucket", _bucket(F.col("user_id"), seed, buckets))
-    cands = fav.join(kept, ["bucket", "genre"]).select("user_id", "pool", "book_key", "h").distinct()
+    numbered = _numbered(book_genres, ["genre", "pool"], seed)
+    wanted = _favourites(users).withColumn("pool", F.explode(F.array(F.lit("cached"), F.lit("custom"))))
+    cands = _drawn(wanted, numbered, ["genre", "pool"], POOL_SIZE + EXCLUDE, seed).select("user_id", "pool", "book_key").distinct()
     cands = _with_exclusions(cands, excluded).where(~F.array_contains("excluded", F.col("book_key")))
+    cands = cands.withColumn("h", seeded_rank_key(seed, F.col("user_id"), F.col("book_key")))
     wp = Window.partitionBy("user_id", "pool").orderBy("h", "book_key")
     picked = cands.withColumn("slot", F.row_number().over(wp)).where(F.col("slot") <= POOL_SIZE)
     origin = F.when(F.col("pool") == "cached", "cached").otherwise("custom")
@@ -100,7 +118,7 @@ def genre_candidates(
     custom_books: DataFrame,
     reviews: DataFrame,
     excluded: DataFrame,
-    seed: int = 11,
+    seed: int = POOL_SEED,
 ) -> DataFrame:
     """The candidate pools with the columns the dashboard shows."""
     return candidate_pools(users, reviewed_books, custom_books, reviews, excluded, seed).select(
@@ -119,30 +137,24 @@ def genre_picks(candidates: DataFrame, seed: int = 13, n: int = PICKS) -> DataFr
     )
 
 
-def _listing(subject_works: DataFrame, needed: int) -> DataFrame:
-    return subject_works.where(F.col("listing_rank") <= 3 * needed).select(
-        "slug", "book_key", "title", "author", "cover_img"
-    )
-
-
-def _subject_ranked(
-    fav: DataFrame, subject_works: DataFrame, excluded: DataFrame, needed: int, seed: int
-) -> DataFrame:
-    """Every eligible listed book per user, ranked in visiting order: genres in
-    random order, books at random within each genre, each book under the first
-    genre that lists it. Columns: user_id, book_key, genre, title, author,
-    cover_img, rank."""
+def _subject_ranked(fav: DataFrame, subject_works: DataFrame, excluded: DataFrame, seed: int) -> DataFrame:
+    """The listed books a user can get, ranked in visiting order: genres in random
+    order, books at random within each genre, each book under the first genre that
+    lists it. ``fav`` has user_id, genre and ``short``, the number of books the user
+    lacks; the first ``3 x short`` works of a listing count. Columns: user_id,
+    book_key, genre, title, author, cover_img, short, rank (up to ``short``)."""
     fav = fav.withColumn("slug", genre_slug("genre")).withColumn(
         "visit", seeded_rank_key(seed, F.col("user_id"), F.col("genre"))
     )
-    listed = fav.join(_listing(subject_works, needed), "slug")
+    works = subject_works.select("slug", "book_key", "title", "author", "cover_img", "listing_rank")
+    listed = fav.join(works, "slug").where(F.col("listing_rank") <= 3 * F.col("short"))
     listed = _with_exclusions(listed, excluded).where(~F.array_contains("excluded", F.col("book_key")))
     listed = listed.withColumn("h", seeded_rank_key(seed, F.col("user_id"), F.col("book_key")))
     first = Window.partitionBy("user_id", "book_key").orderBy("visit", "genre")
     listed = listed.withColumn("r", F.row_number().over(first)).where(F.col("r") == 1)
     w = Window.partitionBy("user_id").orderBy("visit", "genre", "h", "book_key")
-    return listed.withColumn("rank", F.row_number().over(w)).select(
-        "user_id", "book_key", "genre", "title", "author", "cover_img", "rank"
+    return listed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("short")).select(
+        "user_id", "book_key", "genre", "title", "author", "cover_img", "short", "rank"
     )
 
 
@@ -157,62 +169,62 @@ def subject_picks(
     external listings of their favourite genres (each favourite's first
     ``3 x needed`` works), visiting genres in random order and books at random
     within each, skipping excluded keys."""
-    ranked = _subject_ranked(_favourites(users), subject_works, excluded, needed, seed)
-    return ranked.where(F.col("rank") <= needed).select(
+    favourites = _favourites(users).withColumn("short", F.lit(needed))
+    return _subject_ranked(favourites, subject_works, excluded, seed).select(
         "user_id", F.col("rank").cast("int").alias("slot"), "book_key", "genre", "title", "author", "cover_img"
     )
 
 
-def _top_per_bucket(books: DataFrame, seed: int, buckets: int, keep: int, tag: str) -> DataFrame:
-    """The ``keep`` books with the smallest hash for each user bucket; the
-    bucket table has ``buckets`` rows, so the result has buckets x keep rows."""
-    bucket_ids = books.sparkSession.range(buckets).select(F.col("id").cast("bigint").alias("bucket"))
-    spread = books.withColumn("__one", F.lit(1)).join(F.broadcast(bucket_ids.withColumn("__one", F.lit(1))), "__one").drop("__one")
-    spread = spread.withColumn("h", seeded_rank_key(seed, F.lit(tag), F.col("bucket"), F.col("book_key")))
-    w = Window.partitionBy("bucket").orderBy("h", "book_key")
-    return spread.withColumn("r", F.row_number().over(w)).where(F.col("r") <= keep).drop("r")
+def _still_short(people: DataFrame, picks: DataFrame) -> DataFrame:
+    """``people`` (user_id, short) less the books they have by now; those who lack none are left out."""
+    have = picks.groupBy("user_id").agg(F.count(F.lit(1)).alias("have"))
+    left = people.join(have, "user_id", "left").withColumn("short", F.col("short") - F.coalesce("have", F.lit(0)))
+    return left.drop("have").where(F.col("short") > 0)
 
 
-def _fallback_ranked(
-    users: DataFrame,
+def _also_excluding(excluded: DataFrame, picks: DataFrame) -> DataFrame:
+    """The excluded keys of each user with the books already picked."""
+    keys = excluded.select("user_id", F.explode("excluded").alias("book_key")).unionByName(picks.select("user_id", "book_key"))
+    return keys.groupBy("user_id").agg(F.collect_set("book_key").alias("excluded"))
+
+
+def _fallbacks(
+    people: DataFrame,
     reviewed_books: DataFrame,
     custom_books: DataFrame,
     subject_works: DataFrame,
     excluded: DataFrame,
-    needed: int,
     seed: int,
-    buckets: int,
-    reserve: int,
 ) -> DataFrame:
-    """Ranked fallback candidates per user: cached books, then custom books,
-    then the general-interest genre listings. Each list is long enough that
-    ``needed`` books survive the exclusions and ``reserve`` earlier picks.
-    Columns: user_id, book_key, source, sub (1, 2, 3), rank."""
-    people = users.select(F.col("id").alias("user_id")).withColumn("bucket", _bucket(F.col("user_id"), seed, buckets))
-    people = _with_exclusions(people, excluded)
-    keep = 2 * needed + EXCLUDE + reserve
+    """For ``people`` (user_id, short), ``short`` books each: cached books, then custom
+    books, then the general-interest genre listings. A later tier serves only those
+    whom the earlier ones left short. Columns: user_id, book_key, source, sub, rank."""
     parts = []
-    for name, sub, books in (
-        ("reviewed", 1, reviewed_books.select("book_key").distinct()),
-        ("custom", 2, custom_books.select("book_key").distinct()),
-    ):
-        top = _top_per_bucket(books, seed, buckets, keep, name)
-        c = people.join(top, "bucket").where(~F.array_contains("excluded", F.col("book_key")))
-        parts.append(c.select("user_id", "book_key", F.lit(name).alias("source"), F.lit(sub).alias("sub"), F.col("h").alias("rank")))
-    general = users.select(F.col("id").alias("user_id"), F.explode(F.array(*[F.lit(g) for g in GENERAL_GENRES])).alias("genre"))
-    api = _subject_ranked(general, subject_works, excluded, needed, seed)
-    parts.append(api.select("user_id", "book_key", F.lit("api").alias("source"), F.lit(3).alias("sub"), F.col("rank").cast("bigint")))
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return rows
-
-
-def _fill(rows: DataFrame, n: int, order: list[str]) -> DataFrame:
-    """Keep each (user, book) once at its best place in ``order``, then the
-    first ``n`` per user, numbered ``slot``."""
-    once = Window.partitionBy("user_id", "book_key").orderBy(*order)
-    rows = rows.withColumn("__first", F.row_number().over(once)).where(F.col("__first") == 1).drop("__first")
-    w = Window.partitionBy("user_id").orderBy(*order, "book_key")
-    return rows.withColumn("slot", F.row_number().over(w).cast("int")).where(F.col("slot") <= n)
+    for sub, (name, books) in enumerate((("reviewed", reviewed_books), ("custom", custom_books)), start=1):
+        numbered = _numbered(books.select("book_key").distinct().withColumn("tier", F.lit(name)), ["tier"], seed)
+        # Room for the excluded keys, the picks before this job and those of the tier before.
+        take = EXCLUDE + 3 * PICKS if sub == 2 else EXCLUDE + 2 * PICKS
+        free = _drawn(people.withColumn("tier", F.lit(name)), numbered, ["tier"], take, seed)
+        free = _with_exclusions(free, excluded).where(~F.array_contains("excluded", F.col("book_key")))
+        for earlier in parts:
+            free = free.join(earlier, ["user_id", "book_key"], "left_anti")
+        order = Window.partitionBy("user_id").orderBy(seeded_rank_key(seed, F.col("user_id"), F.col("book_key")), "book_key")
+        ranked = free.join(people.select("user_id", "short"), "user_id").withColumn("rank", F.row_number().over(order))
+        part = cut_lineage(ranked.where(F.col("rank") <= F.col("short")).select(
+            "user_id", "book_key", F.lit(name).alias("source"), F.lit(sub).alias("sub"), F.col("rank").cast("bigint")
+        ))
+        parts.append(part)
+        people = _still_short(people, part)
+    local = parts[0].unionByName(parts[1])
+    general = people.withColumn("genre", F.explode(F.lit(list(GENERAL_GENRES))))
+    listed = _subject_ranked(general, subject_works, _also_excluding(excluded, local), seed)
+    return local.unionByName(
+        listed.select("user_id", "book_key", F.lit("api").alias("source"), F.lit(3).alias("sub"), F.col("rank").cast("bigint"))
+    )
+
+
+def _slot(*order: str) -> F.Column:
+    return F.row_number().over(Window.partitionBy("user_id").orderBy(*order, "book_key")).cast("int")
 
 
 def random_picks(
@@ -223,13 +235,15 @@ def random_picks(
     excluded: DataFrame,
     needed: int = PICKS,
     seed: int = 19,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Per user, ``needed`` fallback books: cached books first, then custom
-    books, then the general-interest genre listings; a later tier supplies
+    """Per user, ``needed`` fallback books (``PICKS`` at most): cached books first, then
+    custom books, then the general-interest genre listings; a later tier supplies
     books only when the earlier ones had fewer than ``needed`` eligible."""
-    rows = _fallback_ranked(users, reviewed_books, custom_books, subject_works, excluded, needed, seed, buckets, 0)
-    return _fill(rows, needed, ["sub", "rank"]).select("user_id", "slot", "book_key", "source")
+    if needed > PICKS:
+        raise ValueError(f"needed must be at most {PICKS}")
+    people = users.select(F.col("id").alias("user_id"), F.lit(needed).alias("short"))
+    rows = _fallbacks(people, reviewed_books, custom_books, subject_works, excluded, seed)
+    return rows.select("user_id", _slot("sub", "rank").alias("slot"), "book_key", "source")
 
 
 def recommend_books(
@@ -246,62 +260,47 @@ def recommend_books(
     """Per user, ``n`` books from the genre pools, then the genre listings, then
     the random fallbacks.
 
-    Each later tier is computed only for users still short after the earlier
-    ones. A tier's ranked list is long enough to survive the removal of every
-    earlier pick; keeping each book at its earliest tier and the first ``n`` in
-    tier order equals filling the tiers one after the other. Tier results are
-    materialized in the session's checkpoint folder when it has one, so the
-    later tiers do not recompute them."""
+    Each later tier is drawn only for users still short, for just the number they
+    lack, and leaves out their earlier picks. What a tier gives is saved before the
+    next one reads it."""
     stats = catalog_rating_stats(reviewed_books, custom_books, reviews)
-    favourites = _favourites(users)
-    cands = candidate_pools(users, reviewed_books, custom_books, reviews, excluded, seed)
-    t1 = genre_picks(cands, seed, n).select(
+    people = users.select(
+        F.col("id").alias("user_id"), F.lit(n).alias("short"), F.coalesce(F.size("favorite_genres") > 0, F.lit(False)).alias("has_fav")
+    )
+    pools = candidate_pools(users, reviewed_books, custom_books, reviews, excluded)
+    t1 = cut_lineage(genre_picks(pools, seed, n).select(
         "user_id", "book_key", "source", "description", F.lit(1).alias("tier"), F.lit(0).alias("sub"),
         F.col("slot").cast("bigint").alias("rank"),
-    )
-    t1 = cut_lineage(t1)
-    c1 = t1.groupBy("user_id").agg(F.count(F.lit(1)).alias("c1"))
-    short1 = favourites.select("user_id").distinct().join(c1.where(F.col("c1") >= n), "user_id", "left_anti")
-    t2 = _subject_ranked(favourites.join(short1, "user_id", "left_semi"), subject_works, excluded, n, seed)
-    t2 = t2.where(F.col("rank") <= 2 * n).select(
+    ))
+    short = _still_short(people.select("user_id", "short"), t1)
+    t2 = _subject_ranked(_favourites(users).join(short, "user_id"), subject_works, _also_excluding(excluded, t1), seed)
+    t2 = t2.select(
         "user_id", "book_key", F.lit("api").alias("source"), F.lit(NO_DESCRIPTION).alias("description"),
         F.lit(2).alias("tier"), F.lit(0).alias("sub"), F.col("rank").cast("bigint"),
     )
-    filled = cut_lineage(_fill(t1.unionByName(t2), n, ["tier", "sub", "rank"]).drop("slot"))
-    have = filled.groupBy("user_id").agg(F.count(F.lit(1)).alias("have"))
-    short = users.select(F.col("id").alias("user_id")).join(have.where(F.col("have") >= n), "user_id", "left_anti")
+    filled = cut_lineage(t1.unionByName(t2))
+    short = cut_lineage(_still_short(people.select("user_id", "short"), filled))
+    t3 = _fallbacks(short, reviewed_books, custom_books, subject_works, _also_excluding(excluded, filled), seed)
     local_desc = stats.groupBy("book_key").agg(F.min_by("description", F.col("origin")).alias("local_desc"))
-    t3 = _fallback_ranked(
-        users.join(short.withColumnRenamed("user_id", "id"), "id", "left_semi"),
-        reviewed_books, custom_books, subject_works, excluded, n, seed, BUCKETS, 2 * n,
-    )
     t3 = t3.join(local_desc, "book_key", "left").select(
         "user_id", "book_key", "source",
         F.when(F.col("source") == "api", F.lit(NO_DESCRIPTION)).otherwise(F.col("local_desc")).alias("description"),
         F.lit(3).alias("tier"), "sub", "rank",
     )
-    rows = _fill(filled.unionByName(t3), n, ["tier", "sub", "rank"])
-    people = users.select(F.col("id").alias("user_id"), F.coalesce(F.size("favorite_genres") > 0, F.lit(False)).alias("has_fav"))
-    flags = (
-        people.join(c1, "user_id", "left")
-        .join(have, "user_id", "left")
-        .select(
-            "user_id",
-            ((F.col("has_fav") & (F.coalesce("c1", F.lit(0)) < 4)) | (F.coalesce("have", F.lit(0)) < n)).alias(
-                "used_fallback"
-            ),
-        )
-    )
-    is_new = F.col("source") == "api"
+    rows = filled.unionByName(t3).withColumn("slot", _slot("tier", "sub", "rank"))
+    from_pools = t1.groupBy("user_id").agg(F.count(F.lit(1)).alias("c1"))
+    few = F.col("has_fav") & (F.coalesce("c1", F.lit(0)) < 4)
+    flags = people.join(from_pools, "user_id", "left").join(
+        short.select("user_id", F.lit(True).alias("entered")), "user_id", "left"
+    ).select("user_id", (few | F.coalesce("entered", F.lit(False))).alias("used_fallback"))
     featured = works.select("book_key", F.col("description").alias("work_desc"))
-    out = rows.join(flags, "user_id", "left").join(featured, "book_key", "left")
     description = F.when(
-        (F.col("tier") >= 2) & is_new & (F.col("slot") == 1) & F.col("work_desc").isNotNull() & (F.col("work_desc") != ""),
-        F.col("work_desc"),
+        (F.col("slot") == 1) & (F.col("source") == "api"),
+        F.coalesce(F.nullif("work_desc", F.lit("")), F.lit(NO_DESCRIPTION)),
     ).otherwise(F.col("description"))
-    return out.select(
+    return rows.join(flags, "user_id", "left").join(featured, "book_key", "left").select(
         "user_id", F.col("slot").alias("position"), "book_key", "source", F.col("tier").cast("int").alias("tier"),
-        ((F.col("tier") >= 2) & is_new).alias("is_new"), description.alias("description"),
+        ((F.col("tier") >= 2) & (F.col("source") == "api")).alias("is_new"), description.alias("description"),
         F.coalesce("used_fallback", F.lit(False)).alias("used_fallback"),
     )
 

@@ -26,14 +26,14 @@ def shown_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.shown_history(Snapshot(spark, folder).app_events)
 
 
-def genre_candidates(spark: SparkSession, folder: str, seed: int = 11) -> DataFrame:
+def genre_candidates(spark: SparkSession, folder: str, seed: int = recommend.POOL_SEED) -> DataFrame:
     s, _, excluded = _inputs(spark, folder)
     return recommend.genre_candidates(s.users, s.reviewed_books, s.custom_books, s.reviews, excluded, seed)
 
 
 def genre_picks(spark: SparkSession, folder: str, seed: int = 13) -> DataFrame:
     s, _, excluded = _inputs(spark, folder)
-    pools = recommend.candidate_pools(s.users, s.reviewed_books, s.custom_books, s.reviews, excluded, seed)
+    pools = recommend.candidate_pools(s.users, s.reviewed_books, s.custom_books, s.reviews, excluded)
     return recommend.genre_picks(pools, seed).select("user_id", "slot", "book_key", "pool")
 
 

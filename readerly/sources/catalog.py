@@ -51,7 +51,7 @@ def current_documents(catalog_docs: DataFrame) -> DataFrame:
     # A body that parses as JSON and starts with '{' is a JSON object; this
     # avoids computing the whole document's variant schema.
     parsed = F.try_parse_json("body")
-    is_object = parsed.isNotNull() & F.ltrim(F.col("body")).startswith("{")
+    is_object = parsed.isNotNull() & F.col("body").rlike(r"^[ \t\r\n]*\{")
     usable = (F.col("http_status") == 200) & F.coalesce(is_object, F.lit(False))
     f = catalog_docs.select(
         "kind", "doc_key", "fetch_id", "fetched_at", "http_status", "body", usable.alias("usable")

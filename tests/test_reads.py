@@ -55,3 +55,22 @@ def test_matches_reference_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     job, sql = CASES[name]
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_documents_may_start_with_white_space(spark):
+    from readerly.sources.catalog import current_documents
+
+    rows = [("work", "A", 1, 200, '\n\t {"key": "A"}'), ("work", "B", 2, 200, "\n[1]"), ("work", "C", 3, 200, "{")]
+    docs = spark.createDataFrame(rows, "kind string, doc_key string, fetch_id long, http_status int, body string")
+    docs = docs.selectExpr("*", "timestamp'2026-01-01' AS fetched_at")
+    assert {r.doc_key: r.status for r in current_documents(docs).collect()} == {"A": "ok", "B": "corrupt", "C": "corrupt"}
+
+
+def test_null_elements_of_a_genre_list_stay_null(spark):
+    from pyspark.sql import functions as F
+
+    from readerly.operators.accounts import parse_genres
+
+    ok, value = parse_genres(F.col("raw"))
+    row = spark.createDataFrame([('["x", null, 3]',)], "raw string").select(ok.alias("ok"), value.alias("value")).first()
+    assert row.ok and row.value == ["x", None, "3"]

@@ -61,6 +61,52 @@ def test_genre_candidates_laws(spark, sample):
     assert custom.join(s.reviewed_books.select("book_key"), "book_key", "left_semi").count() == 0
 
 
+def test_candidates_are_as_many_as_there_are_and_reach_all_books(spark, sample):
+    s, _, excluded = rec._inputs(spark, sample)
+    c = rec.genre_candidates(spark, sample).cache()
+    fav = s.users.select(F.col("id").alias("user_id"), F.explode("favorite_genres").alias("g"))
+    cached = s.reviewed_books.select("book_key", F.explode("genre").alias("g"), F.lit("cached").alias("pool"))
+    custom = s.custom_books.join(s.reviewed_books, "book_key", "left_anti")
+    custom = custom.select("book_key", F.explode("genre").alias("g"), F.lit("custom").alias("pool"))
+    shown = excluded.select("user_id", F.explode("excluded").alias("book_key"))
+    eligible = fav.join(cached.unionByName(custom), "g").select("user_id", "pool", "book_key").distinct()
+    eligible = eligible.join(shown, ["user_id", "book_key"], "left_anti").cache()
+    due = eligible.groupBy("user_id", "pool").agg(F.least(F.count("*"), F.lit(10)).alias("n"))
+    assert c.join(eligible, ["user_id", "pool", "book_key"], "left_anti").count() == 0
+    assert c.groupBy("user_id", "pool").agg(F.count("*").alias("n")).exceptAll(due).count() == 0
+    assert c.groupBy("user_id", "pool").count().count() == due.count()
+    assert c.select("book_key").distinct().count() >= 0.95 * eligible.select("book_key").distinct().count()
+    picks = rec.genre_picks(spark, sample)
+    assert picks.join(c, ["user_id", "pool", "book_key"], "left_anti").count() == 0
+    assert picks.select("user_id").distinct().count() == c.select("user_id").distinct().count()
+
+
+def test_random_picks_differ_between_users(spark, sample):
+    s, _, excluded = rec._inputs(spark, sample)
+    p = rec.random_picks(spark, sample).cache()
+    assert p.groupBy("user_id").count().where("count = 5").count() == s.users.count()
+    shown = excluded.select("user_id", F.explode("excluded").alias("book_key"))
+    assert p.join(shown, ["user_id", "book_key"], "left_semi").count() == 0
+    assert p.select("book_key").distinct().count() >= 0.95 * s.reviewed_books.count()
+    sets = p.groupBy("user_id").agg(F.array_sort(F.collect_set("book_key")).alias("b")).select("b").distinct()
+    assert sets.count() >= 0.9 * s.users.count()
+
+
+def test_later_tiers_fill_what_is_lacking(spark):
+    from readerly.operators import recommend
+
+    users = spark.createDataFrame([(1, ["odd"]), (2, None)], "id long, favorite_genres array<string>")
+    books = spark.createDataFrame([(f"B{i}",) for i in range(3)], "book_key string")
+    works = spark.createDataFrame([("fiction", f"W{i}", "t", "a", None, i + 1) for i in range(20)],
+                                  "slug string, book_key string, title string, author string, cover_img string, listing_rank int")
+    excluded = spark.createDataFrame([(1, ["B0"])], "user_id long, excluded array<string>")
+    rows = recommend.random_picks(users, books, books.where("book_key = 'B1'"), works, excluded).collect()
+    got = {u: [(r.source, r.book_key) for r in sorted(rows, key=lambda r: r.slot) if r.user_id == u] for u in (1, 2)}
+    assert [s for s, _ in got[1]] == ["reviewed"] * 2 + ["api"] * 3 and [s for s, _ in got[2]] == ["reviewed"] * 3 + ["api"] * 2
+    assert all(len({b for _, b in g}) == 5 for g in got.values())
+    assert all(int(b[1:]) < 9 for s, b in got[1] if s == "api") and all(int(b[1:]) < 6 for s, b in got[2] if s == "api")
+
+
 def test_recommend_books_laws(spark, sample):
     r = rec.recommend_books(spark, sample).cache()
     users = Snapshot(spark, sample).users.count()
