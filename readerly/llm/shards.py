@@ -44,7 +44,7 @@ def _hypergeometric(good: int, bad: int, drawn: int, rng: np.random.Generator) -
 
 
 def shuffle_into_shards(
-    rows: DataFrame, shards: int, keys: tuple[str, ...] = ("doc_id", "text"), seed: int = 0, rows_per_task: int = 2_000_000
+    rows: DataFrame, shards: int, keys: tuple[str, ...] = ("doc_id", "text"), seed: int = 0, rows_per_task: int = 200_000
 ) -> DataFrame:
     """All columns of ``rows`` with ``shard`` and ``slot``.
 
