@@ -113,6 +113,51 @@ FROM n
 """
 
 
+def edge_pages(edges: DataFrame, users: DataFrame, size: int = 12) -> DataFrame:
+    """Both listings of every account in one: its followers and the accounts it follows.
+
+    Edges to or from unknown accounts are not listed but count in ``total``. Made
+    for communities where one account holds a large part of all edges:
+    ``keyed_positions`` spreads such an account over many tasks."""
+    end = "struct<direction:string,user_id:bigint,other_id:bigint>"
+    sides = F.array(
+        F.struct(F.lit("followers"), "following_id", "follower_id").cast(end),
+        F.struct(F.lit("following"), "follower_id", "following_id").cast(end),
+    )
+    sided = edges.select(F.col("id").alias("edge_id"), "created_at", F.inline(sides))
+    totals = sided.groupBy("user_id", "direction").agg(F.count(F.lit(1)).alias("total"))
+    names = users.select(F.col("id").alias("other_id"), "username", "profile_img")
+    numbered = keyed_positions(
+        sided.join(names, "other_id"), ["user_id", "direction"], newest_first("created_at", "edge_id")
+    )
+    followed = edges.select(
+        F.col("follower_id").alias("user_id"), F.col("following_id").alias("other_id"), F.lit(True).alias("follows")
+    ).distinct()
+    return numbered.join(followed, ["user_id", "other_id"], "left").join(totals, ["user_id", "direction"]).select(
+        "user_id", "direction", "position", page_of("position", size).alias("page"), "edge_id", "other_id",
+        "username", "profile_img", F.coalesce("follows", F.lit(False)).alias("follows"), "total",
+    )
+
+
+EDGE_PAGES_SQL = """
+WITH sided AS (
+  SELECT following_id AS user_id, 'followers' AS direction, follower_id AS other_id, id, created_at FROM viral_followers
+  UNION ALL
+  SELECT follower_id, 'following', following_id, id, created_at FROM viral_followers
+),
+totals AS (SELECT user_id, direction, count(*) AS total FROM sided GROUP BY ALL),
+n AS (
+  SELECT s.*, u.username, u.profile_img,
+         row_number() OVER (PARTITION BY s.user_id, s.direction ORDER BY s.created_at DESC NULLS FIRST, s.id DESC) AS pos
+  FROM sided s JOIN users u ON u.id = s.other_id
+)
+SELECT user_id, direction, CAST(pos AS INTEGER) AS position, CAST(ceil(pos / 12) AS INTEGER) AS page, n.id AS edge_id,
+       other_id, username, profile_img,
+       (user_id, other_id) IN (SELECT (follower_id, following_id) FROM viral_followers) AS follows, total
+FROM n JOIN totals USING (user_id, direction)
+"""
+
+
 def _listed_comments(comments: DataFrame, users: DataFrame, comment_likes: DataFrame, size: int) -> DataFrame:
     totals = comments.groupBy("review_id").agg(F.count(F.lit(1)).cast("bigint").alias("total_count"))
     likes = comment_like_totals(comment_likes).withColumnRenamed("comment_id", "id")

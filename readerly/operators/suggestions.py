@@ -16,10 +16,11 @@ from readerly.functions.exprs import newest_first
 from readerly.functions.ranking import keyed_positions
 from readerly.operators.users import authorize
 from readerly.sources.events import commands
-from readerly.sources.sinks import serial_ids
+from readerly.sources.sinks import max_id, serial_ids
 
 
-def _suggested(events: DataFrame, users: DataFrame) -> DataFrame:
+def _suggested(events: DataFrame, users: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """Suggest commands with their outcome and id; ids go on from the one-row frame ``start``, or from 0."""
     sugg = commands(events, ["suggest_book"]).select("seq", "ts", "action", "actor_id", "title", "author")
     known = users.select(F.col("id").alias("actor_id")).distinct().withColumn("known", F.lit(True))
     s = sugg.join(known, "actor_id", "left")
@@ -34,8 +35,9 @@ def _suggested(events: DataFrame, users: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     s = s.withColumn("outcome", outcome)
-    zero = s.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("start"))
-    ids = serial_ids(s.where(F.col("outcome") == "ok"), zero, ["seq"]).select("seq", F.col("id").alias("suggestion_id"))
+    if start is None:
+        start = s.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("start"))
+    ids = serial_ids(s.where(F.col("outcome") == "ok"), start, ["seq"]).select("seq", F.col("id").alias("suggestion_id"))
     return s.join(ids, "seq", "left")
 
 
@@ -97,6 +99,38 @@ def book_suggestions(events: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def merge_suggestions_snapshot(events: DataFrame, users: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored suggestions after the log: accepted ones added, with ids after
+    the largest stored one, and those an admin deleted later removed."""
+    added = _suggested(events, users, max_id(stored)).where(F.col("outcome") == "ok").select(
+        F.col("suggestion_id").alias("id"), "title", "author", F.col("actor_id").alias("recommended_by"),
+        F.col("ts").cast("timestamp_ntz").alias("created_at"), F.col("seq").alias("born_seq"),
+    )
+    rows = stored.select(*[c for c in added.columns if c != "born_seq"], F.lit(None).cast("bigint").alias("born_seq"))
+    deletes = commands(events, ["delete_suggestion"]).select("seq", "actor_id", F.col("target_id").alias("id"))
+    last = authorize(deletes, users).where(F.col("outcome") == "ok").groupBy("id").agg(F.max("seq").alias("deleted_seq"))
+    # A stored suggestion has no seq: any deletion comes after it.
+    stands = F.col("deleted_seq").isNull() | F.coalesce(F.col("born_seq") > F.col("deleted_seq"), F.lit(False))
+    return rows.unionByName(added).join(last, "id", "left").where(stands).drop("born_seq", "deleted_seq")
+
+
+MERGE_SUGGESTIONS_SNAPSHOT_SQL = """
+WITH e AS (SELECT DISTINCT seq, ts, action, actor_id, target_id, title, author FROM app_events),
+rows AS (
+  SELECT *, -1 AS born FROM recommended_books
+  UNION ALL
+  SELECT (SELECT coalesce(max(id), 0) FROM recommended_books) + row_number() OVER (ORDER BY seq),
+         title, author, actor_id, CAST(ts AS TIMESTAMP), seq
+  FROM e WHERE action = 'suggest_book' AND title <> '' AND author <> '' AND actor_id IN (SELECT id FROM users)
+)
+SELECT id, title, author, recommended_by, created_at FROM rows
+WHERE NOT EXISTS (
+  SELECT 1 FROM e WHERE action = 'delete_suggestion' AND target_id = rows.id AND seq > rows.born
+                    AND actor_id IN (SELECT id FROM users WHERE is_admin)
+)
+"""
+
+
 _SUGGESTION_STEPS_SQL = """
 e AS (
   SELECT DISTINCT seq, ts, action, actor_id, target_id, title, author FROM app_events

@@ -60,13 +60,14 @@ def ingest_catalog_docs(spark: SparkSession, folder: str, output: str | None = N
 
 def clean_event_log(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
     """One row per distinct seq with its shape problem; with ``output``, also
-    publishes the clean log and the quarantined events."""
-    log = event_log.clean_event_log(Snapshot(spark, folder).app_events)
+    publishes the clean log, in the log's own columns, and the quarantined events."""
+    events = Snapshot(spark, folder).app_events
+    once = event_log.checked_events(events)
     _publish(output, version, {
-        "app_events_clean": log.where(F.col("problem").isNull()),
-        "app_events_quarantine": log.where(F.col("problem").isNotNull()),
+        "app_events_clean": once.where(F.col("problem").isNull()).select(*events.columns),
+        "app_events_quarantine": once.where(F.col("problem").isNotNull()),
     })
-    return log
+    return event_log.clean_event_log(events)
 
 
 def cascade_delete_orphans(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
@@ -83,8 +84,10 @@ def append_comment_rows(spark: SparkSession, folder: str, output: str | None = N
     return rows
 
 
-def post_comments(spark: SparkSession, folder: str) -> DataFrame:
+def post_comments(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
     s = Snapshot(spark, folder)
+    if output:
+        append_comment_rows(spark, folder, output, version)
     return comment_commands.post_comments(s.app_events, s.comments, s.reviews, s.users)
 
 
@@ -106,15 +109,21 @@ def create_reviews(spark: SparkSession, folder: str, output: str | None = None,
     return review_commands.create_reviews(s.app_events, s.users, s.reviews, s.custom_books, works)
 
 
-def refresh_reviewed_books(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_reviewed_books(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
     s = Snapshot(spark, folder)
     works = _works(s)
     created = review_commands.accepted_reviews(s.app_events, s.users, s.reviews, s.custom_books, works)
-    return review_commands.refresh_reviewed_books(s.reviewed_books, created, s.custom_books, works)
+    cache = review_commands.refresh_reviewed_books(s.reviewed_books, created, s.custom_books, works)
+    _publish(output, version, {"reviewed_books": cache})
+    return cache
 
 
-def update_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def update_reviews(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
     s = Snapshot(spark, folder)
+    if output:
+        edits = s.app_events.where(F.col("action") == "update_review")
+        none_created = s.reviews.limit(0).withColumn("seq", F.lit(None).cast("bigint"))
+        _publish(output, version, {"reviews": review_commands.reviews_after_changes(edits, s.reviews, none_created)})
     return review_commands.update_reviews(s.app_events, s.reviews)
 
 
@@ -152,9 +161,12 @@ def apply_review_reactions(spark: SparkSession, folder: str, output: str | None
     return reactions.apply_review_reactions(*args)
 
 
-def merge_reaction_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def merge_reaction_snapshot(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
     s = Snapshot(spark, folder)
-    return reactions.merge_reaction_snapshot(s.app_events, s.review_likes, s.review_unlikes, s.reviews, s.users)
+    args = (s.app_events, s.review_likes, s.review_unlikes, s.reviews, s.users)
+    if output:
+        _publish(output, version, reactions.reaction_tables(reactions.merged_states(*args), s.review_unlikes))
+    return reactions.merge_reaction_snapshot(*args)
 
 
 def apply_comment_likes(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
@@ -164,9 +176,11 @@ def apply_comment_likes(spark: SparkSession, folder: str, output: str | None = N
     return comment_likes.apply_comment_likes(*args)
 
 
-def merge_comment_likes_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def merge_comment_likes_snapshot(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
     s = Snapshot(spark, folder)
-    return comment_likes.merge_comment_likes_snapshot(s.app_events, s.comment_likes, s.comments, s.users)
+    merged = comment_likes.merge_comment_likes_snapshot(s.app_events, s.comment_likes, s.comments, s.users)
+    _publish(output, version, {"comment_likes": merged})
+    return merged
 
 
 def apply_follows(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
@@ -175,9 +189,11 @@ def apply_follows(spark: SparkSession, folder: str, output: str | None = None, v
     return follows.apply_follows(s.app_events, s.followers, s.users)
 
 
-def merge_follow_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def merge_follow_snapshot(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
     s = Snapshot(spark, folder)
-    return follows.merge_follow_snapshot(s.app_events, s.followers, s.users)
+    merged = follows.merge_follow_snapshot(s.app_events, s.followers, s.users)
+    _publish(output, version, {"followers": merged})
+    return merged
 
 
 def _social_args(s: Snapshot) -> tuple[DataFrame, ...]:
@@ -195,13 +211,20 @@ def derive_notifications(spark: SparkSession, folder: str, output: str | None =
     return derived
 
 
-def mark_notifications_read(spark: SparkSession, folder: str) -> DataFrame:
+def mark_notifications_read(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
     s = Snapshot(spark, folder)
-    return notifications.mark_notifications_read(s.app_events, s.notifications)
+    marks = notifications.mark_notifications_read(s.app_events, s.notifications)
+    if output:
+        read = marks.where("marked").select(F.col("notification_id").alias("id"), F.lit(True).alias("now_read")).distinct()
+        stored = s.notifications.join(read, "id", "left").withColumn("is_read", F.coalesce("now_read", "is_read"))
+        _publish(output, version, {"notifications": stored.select(*s.notifications.columns)})
+    return marks
 
 
-def merge_notifications_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return notifications.merge_notifications_snapshot(*_social_args(Snapshot(spark, folder)))
+def merge_notifications_snapshot(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
+    merged = notifications.merge_notifications_snapshot(*_social_args(Snapshot(spark, folder)))
+    _publish(output, version, {"notifications": merged})
+    return merged
 
 
 def register_users(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
@@ -244,6 +267,16 @@ def book_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return suggestions.book_suggestions(s.app_events, s.users)
 
 
+def merge_suggestions_snapshot(
+    spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1
+) -> DataFrame:
+    """The stored suggestions after the log; with ``output``, the table that the next log starts from."""
+    s = Snapshot(spark, folder)
+    merged = suggestions.merge_suggestions_snapshot(s.app_events, s.users, s.recommended_books)
+    _publish(output, version, {"recommended_books": merged})
+    return merged
+
+
 def live_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     s = Snapshot(spark, folder)
     derived = notifications.derive_notifications(*_social_args(s))
@@ -266,16 +299,15 @@ def apply_log(s, ev: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     works = cut_lineage(_works(s))
     people = accounts.users_after_log(ev, s.users)
     users_now = cut_lineage(people["users"])
-    created = cut_lineage(review_commands.accepted_reviews(ev, users_now, s.reviews, s.custom_books, works))
+    creates = cut_lineage(review_commands.creates_among_deletes(ev, users_now, s.reviews, s.custom_books, works))
+    created = cut_lineage(review_commands.stored_rows(creates, s.reviews))
     reviews_known = s.reviews.unionByName(created.drop("seq"))
     out = [
         people["registrations"].select("seq", F.lit("register").alias("action"), "outcome"),
         people["edits"].select("seq", F.lit("update_profile").alias("action"), "outcome"),
         people["grants"].select("seq", F.lit("grant_admin").alias("action"), "outcome"),
         accounts.add_custom_books(ev, s.users, s.custom_books).select("seq", F.lit("add_custom_book").alias("action"), "outcome"),
-        review_commands.create_reviews(ev, users_now, s.reviews, s.custom_books, works).select(
-            "seq", F.lit("create_review").alias("action"), "outcome"
-        ),
+        creates.select("seq", F.lit("create_review").alias("action"), "outcome"),
         review_commands.update_reviews(ev, reviews_known).select("seq", F.lit("update_review").alias("action"), "outcome"),
         review_commands.delete_reviews(ev, reviews_known, s.reviewed_books).select(
             "seq", F.lit("delete_review").alias("action"), "outcome"
@@ -295,7 +327,7 @@ def apply_log(s, ev: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     outcomes = out[0]
     for o in out[1:]:
         outcomes = outcomes.unionByName(o)
-    merged_reviews = review_commands.merge_reviews_snapshot(ev, users_now, s.reviews, s.custom_books, works)
+    merged_reviews = review_commands.reviews_after_changes(ev, s.reviews, created)
     gone_reviews = s.reviews.select("id").join(merged_reviews.select("id"), "id", "left_anti")
     comments_now = s.comments.unionByName(
         comment_commands.append_comment_rows(ev, s.comments, reviews_known, users_now).drop("seq")

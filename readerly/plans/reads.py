@@ -157,6 +157,11 @@ def following_page(spark: SparkSession, folder: str) -> DataFrame:
     return pages.following_page(s.followers, s.users)
 
 
+def edge_pages(spark: SparkSession, folder: str) -> DataFrame:
+    s = Snapshot(spark, folder)
+    return pages.edge_pages(s.viral_followers, s.users)
+
+
 def comments_page(spark: SparkSession, folder: str) -> DataFrame:
     s = Snapshot(spark, folder)
     return pages.comments_page(s.comments, s.users, s.comment_likes, s.reviews)

@@ -102,8 +102,8 @@ def problem_of_event() -> F.Column:
     return expr
 
 
-def clean_event_log(events: DataFrame) -> DataFrame:
-    """One row per distinct seq with its delivery count and shape problem.
+def checked_events(events: DataFrame) -> DataFrame:
+    """Every event once, with all its columns, its delivery count and its shape problem.
 
     A single aggregate by seq both removes the copies and counts them; columns
     are taken with ``any_value`` since copies are identical."""
@@ -111,15 +111,12 @@ def clean_event_log(events: DataFrame) -> DataFrame:
     once = events.groupBy("seq").agg(
         *[F.any_value(c).alias(c) for c in keep], F.count(F.lit(1)).alias("deliveries")
     )
-    return once.select(
-        "seq",
-        "ts",
-        "received_at",
-        "actor_id",
-        "action",
-        F.col("deliveries").cast("bigint").alias("deliveries"),
-        problem_of_event().alias("problem"),
-    )
+    return once.withColumn("problem", problem_of_event())
+
+
+def clean_event_log(events: DataFrame) -> DataFrame:
+    """One row per distinct seq with its delivery count and shape problem."""
+    return checked_events(events).select("seq", "ts", "received_at", "actor_id", "action", "deliveries", "problem")
 
 
 def _problem_sql() -> str:

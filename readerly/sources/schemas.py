@@ -58,9 +58,10 @@ APP_EVENTS = (
     "genres_json string, title string, author string, description string, cover_img string, "
     "socket_id string, book_keys array<string>"
 )
-SUGGESTIONS = (
+
+RECOMMENDED_BOOKS = (
     "id bigint not null, title string not null, author string not null, recommended_by bigint, "
-    "created_at timestamp"
+    "created_at timestamp_ntz"
 )
 
 DDL: dict[str, str] = {
@@ -76,6 +77,8 @@ DDL: dict[str, str] = {
     "notifications": NOTIFICATIONS,
     "catalog_docs": CATALOG_DOCS,
     "app_events": APP_EVENTS,
+    "recommended_books": RECOMMENDED_BOOKS,
+    "viral_followers": FOLLOWERS,
 }
 
 # The ten tables of the site's database snapshot.

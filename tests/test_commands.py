@@ -216,6 +216,7 @@ def test_command_jobs_match_sql(spark, folder):
     for job, sql in (
         (changes.apply_suggestions, suggestions.APPLY_SUGGESTIONS_SQL),
         (changes.book_suggestions, suggestions.BOOK_SUGGESTIONS_SQL),
+        (changes.merge_suggestions_snapshot, suggestions.MERGE_SUGGESTIONS_SNAPSHOT_SQL),
         (changes.create_reviews, review_commands.CREATE_REVIEWS_SQL),
         (changes.delete_reviews, review_commands.DELETE_REVIEWS_SQL),
     ):

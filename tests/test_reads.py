@@ -41,6 +41,7 @@ CASES = {
     "custom_books_page": (reads.custom_books_page, pages.CUSTOM_BOOKS_PAGE_SQL),
     "followers_page": (reads.followers_page, pages.FOLLOWERS_PAGE_SQL),
     "following_page": (reads.following_page, pages.FOLLOWING_PAGE_SQL),
+    "edge_pages": (reads.edge_pages, pages.EDGE_PAGES_SQL),
     "comments_page": (reads.comments_page, pages.COMMENTS_PAGE_SQL),
     "comments_with_age": (reads.comments_with_age, pages.COMMENTS_WITH_AGE_SQL),
     "notification_inbox": (reads.notification_inbox, pages.NOTIFICATION_INBOX_SQL),
