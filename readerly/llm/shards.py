@@ -1,10 +1,10 @@
 """A uniform shuffle of rows into shards of exact sizes.
 
 Rows lie in cells. A hypergeometric matrix says how many rows of each cell go to
-each block of each shard: it has the distribution that a shuffle of the whole
-table would give, and its sums are the exact sizes of cells and blocks. Each cell
-is permuted by itself and dealt out by these counts, and each block is permuted
-again on arrival. No task ever sorts more than one cell or one block.
+each shard: it has the distribution that a shuffle of the whole table would give,
+and its sums are the exact sizes of cells and shards. Each cell is permuted by
+itself and dealt out by these counts, and each shard is permuted again on arrival,
+in blocks that follow one another. No task sorts more than one cell or one block.
 """
 
 from __future__ import annotations
@@ -52,40 +52,49 @@ def shuffle_into_shards(
     ``slot`` counts from 0 in each shard without gaps. ``keys`` tell rows apart and
     with ``seed`` fix the result; rows equal in them, NULLs included, are
     interchangeable. Columns ``shard`` and ``slot`` of the input are replaced.
+
+    Cells hold about ``rows_per_task`` rows until cells times shards reach
+    ``MOST_COUNTS``; from there on cells grow, and their sorts spill.
     """
     rows = rows.drop("shard", "slot")
     total = rows.count()
-    most = int((MOST_COUNTS / shards) ** 0.5)
-    cells = min(max(ceil(total / rows_per_task), 8), max(most, 1))
-    blocks = min(ceil(total / shards / rows_per_task) or 1, max(most, 1))
-    placed = rows.withColumn("_cell", F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(cells)))
+    cells = min(max(ceil(total / rows_per_task), 8), max(MOST_COUNTS // shards, 1))
+    blocks = max(ceil(total / shards / rows_per_task), 1)
+    placed = rows.withColumns({
+        "_cell": F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(cells)),
+        "_in_cell": F.xxhash64(F.lit(seed + 1), *keys),
+        "_in_shard": F.xxhash64(F.lit(seed + 2), *keys),
+    })
     counted = dict(placed.groupBy("_cell").count().toLocalIterator())
-    sizes = [total // shards + (s < total % shards) for s in range(shards)]
-    starts = [[size * b // blocks for b in range(blocks + 1)] for size in sizes]
     matrix = communication_matrix(
         [counted.get(c, 0) for c in range(cells)],
-        [after - before for s in starts for before, after in zip(s, s[1:])],
+        [total // shards + (s < total % shards) for s in range(shards)],
         np.random.default_rng(seed),
-    ).reshape(cells, shards, blocks)
-    by_shard = matrix.sum(axis=2).cumsum(axis=1)
-    dealt = [
-        (c, [0, *by_shard[c].tolist()], matrix[c].cumsum(axis=1).tolist(), [s[:-1] for s in starts])
-        for c in range(cells)
-    ]
+    )
     # Bounded by MOST_COUNTS counts, whatever the size of the table.
-    table = rows.sparkSession.createDataFrame(
-        dealt, "_cell long, _shards array<long>, _blocks array<array<long>>, _starts array<array<long>>"
+    upto = rows.sparkSession.createDataFrame(
+        [(c, counts.tolist()) for c, counts in enumerate(matrix.cumsum(axis=1))], "_cell long, _upto array<long>"
     )
-    in_cell = Window.partitionBy("_cell").orderBy(F.xxhash64(F.lit(seed + 1), *keys))
-    in_block = Window.partitionBy("shard", "_block").orderBy(F.xxhash64(F.lit(seed + 2), *keys))
+    in_cell = Window.partitionBy("_cell").orderBy("_in_cell", "_in_shard")
+
+    def dealt(frame: DataFrame) -> DataFrame:
+        return (
+            frame.withColumn("_rank", F.row_number().over(in_cell))
+            .join(F.broadcast(upto), "_cell")
+            .withColumn("shard", F.size(F.filter("_upto", lambda last: last < F.col("_rank"))))
+            .withColumn("_block", F.pmod("_in_shard", F.lit(blocks)))
+            .drop("_cell", "_in_cell", "_rank", "_upto")
+        )
+
+    # Where each block of a shard starts is counted on the hashes alone.
+    sizes = dealt(placed.select("_cell", "_in_cell", "_in_shard")).groupBy("shard", "_block").count()
+    before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("shard", "_block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    in_block = Window.partitionBy("shard", "_block").orderBy("_in_shard")
     return (
-        placed.withColumn("_rank", F.row_number().over(in_cell) - 1)
-        .join(F.broadcast(table), "_cell")
-        .withColumn("shard", F.size(F.filter("_shards", lambda upto: upto <= F.col("_rank"))) - 1)
-        .withColumn("_rank", F.col("_rank") - F.col("_shards")[F.col("shard")])
-        .withColumn("_block", F.size(F.filter(F.col("_blocks")[F.col("shard")], lambda upto: upto <= F.col("_rank"))))
-        .withColumn("_start", F.col("_starts")[F.col("shard")][F.col("_block")])
-        .drop("_cell", "_rank", "_shards", "_blocks", "_starts")
-        .withColumn("slot", F.row_number().over(in_block) - 1 + F.col("_start"))
-        .drop("_block", "_start")
+        dealt(placed)
+        .withColumn("_at", F.row_number().over(in_block) - 1)
+        .join(starts, ["shard", "_block"])
+        .withColumn("slot", F.col("_start") + F.col("_at"))
+        .select(*rows.columns, "shard", "slot")
     )
