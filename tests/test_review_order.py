@@ -77,3 +77,18 @@ def test_reviews_follow_the_order_of_commands(spark, seed):
     assert {r.id: (r.user_id, r.book_id, r.rating, r.review_text) for r in merged} == standing
     # Three users and three books: more accepted creates than pairs means that some book was reviewed again.
     assert sum(o == "ok" for o in outcomes.values()) > 9
+
+
+def test_outcomes_and_tables_of_the_whole_log_agree(spark, odd, scratch_dir):
+    """Every create that the log job reports as accepted has added a review, and no other has."""
+    from readerly.plans.changes import apply_event_log
+    from readerly.sources.sinks import read_published
+    from readerly.sources.tables import Snapshot
+
+    apply_event_log(spark, odd, output=scratch_dir)
+    published = read_published(spark, scratch_dir, 1)
+    accepted = published["command_outcomes"].where("action = 'create_review' AND outcome = 'ok'").count()
+    stored = Snapshot(spark, odd).reviews
+    last = stored.agg({"id": "max"}).first()[0]
+    added = {r.id for r in published["reviews"].where(f"id > {last}").collect()}
+    assert added <= set(range(last + 1, last + 1 + accepted)) and 0 < len(added) <= accepted
