@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import chain
 from math import exp
 from zlib import crc32
@@ -29,8 +30,6 @@ SAMPLE_PER_LABEL = 1000
 MOST_KEPT_WORDS = 300_000
 LONGEST_KEPT_WORD = 64
 LEAST_DEVIATIONS = 5.0
-# Copies of one text are no independent evidence; a subword has to mark this share of a label's texts.
-LEAST_DIFFERENCE = 0.08
 # Short texts say little: as many neutral words are added to every average.
 NEUTRAL_WORDS = 20
 # A telling word is one of hundreds in its document; this brings its share near 1.
@@ -108,8 +107,7 @@ def _telling(column: np.ndarray, row: np.ndarray, wanted: np.ndarray) -> np.ndar
     in_clean = np.bincount(column, minlength=BUCKETS) - in_toxic
     overall = (in_toxic + in_clean) / len(wanted)
     error = np.sqrt(overall * (1 - overall) * (1 / toxic + 1 / clean)) + 1e-9
-    difference = np.abs(in_toxic / toxic - in_clean / clean)
-    return (difference >= LEAST_DIFFERENCE) & (difference / error >= LEAST_DEVIATIONS)
+    return np.abs(in_toxic / toxic - in_clean / clean) / error >= LEAST_DEVIATIONS
 
 
 def train(samples: Iterable[tuple[str | None, int]], rounds: int = 200, rate: float = 0.1, seed: int = 0) -> ToxicityModel:
@@ -117,12 +115,17 @@ def train(samples: Iterable[tuple[str | None, int]], rounds: int = 200, rate: fl
 
     Most subwords say nothing about the label and would only be learnt by heart, so
     those that tell the labels apart no better than chance keep a zero embedding.
+    Texts of the same subwords are no independent evidence and count once for each label.
     Without samples of both labels every text scores 0.
     """
-    bags, labels = [], []
+    bags, labels, seen = [], [], set()
     for text, label in samples:
-        bags.append(_bag(text))
-        labels.append(float(label))
+        bag = _bag(text)
+        copy = sha256(bag[0].tobytes()).digest(), label
+        if copy not in seen:
+            seen.add(copy)
+            bags.append(bag)
+            labels.append(float(label))
     if len(set(labels)) < 2:
         return ToxicityModel(np.zeros(BUCKETS), -500.0)
     wanted = np.array(labels)

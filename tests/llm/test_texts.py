@@ -147,3 +147,15 @@ def test_toxicity_on_unseen_texts_and_misspellings(spark):
     assert 0 <= score(None) == score("") <= 1
     nothing = toxicity.with_toxicity(docs.limit(3), labels.limit(0)).collect()
     assert [r.toxicity < 0.01 for r in nothing] == [True] * 3
+
+
+def test_rare_insults_are_learnt_and_copies_are_not():
+    # Made-up texts; "zwackelmump" stands for an insult of a small language, "holunderbeet" for a word of a copied text.
+    rng = random.Random(8)
+    ordinary = ["".join(rng.choices("aeioulnrst", k=rng.randint(2, 9))) for _ in range(300)]
+    text = lambda word: " ".join([*rng.choices(ordinary, k=60), word])
+    toxic = [text("zwackelmump") for _ in range(28)] + [text("grumblewort") for _ in range(372)]
+    samples = [(t, 1) for t in toxic + [text("holunderbeet")] * 60] + [(text(rng.choice(ordinary)), 0) for _ in range(800)]
+    score = toxicity.train(samples).scorer()
+    assert min(score(text("zwackelmump")) for _ in range(20)) >= 0.7
+    assert max(score(text("holunderbeet")) for _ in range(20)) < 0.7
