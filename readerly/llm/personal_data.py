@@ -28,6 +28,18 @@ FOUR_NUMBERS = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 SPACED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 ACCOUNT = re.compile(r"(?:[ ]?(?:no|nr|number)\b\.?)?[ ]?[:=#]?[ ]?([A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]){11,30})(?![A-Za-z0-9])", re.I | re.A)
+# Characters of an account number by country; other countries' numbers may end at any word.
+ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+SHORTEST_ACCOUNT = min(ACCOUNT_LENGTHS.values())
 SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]{0,30}$")
 LOGIN = re.compile(r"[^\s/?#@]{1,200}@[A-Za-z0-9.-]+(?::[0-9]+)?")
 
@@ -88,10 +100,17 @@ def _phone(text: str, at: int, end: int, done: int) -> tuple[Span | None, int]:
 
 
 def _account(text: str, at: int, end: int, done: int) -> tuple[Span | None, int]:
+    """The match may read on into the words after the number, so each of its words may be the last."""
     found = ACCOUNT.match(text, end)
-    if not found or not passes_iban(found.group(1)):
+    if not found:
         return None, end
-    return ("account", found.start(1), found.end(1)), found.end()
+    start, words = found.start(1), found.group(1).split(" ")
+    sizes = {sum(map(len, words[:n])): len(" ".join(words[:n])) for n in range(len(words), 0, -1)}
+    usual = ACCOUNT_LENGTHS.get(words[0][:2].upper())
+    for size in sorted(sizes, key=lambda n: (n != usual, -n)):
+        if size >= SHORTEST_ACCOUNT and passes_iban(text[start : start + sizes[size]]):
+            return ("account", start, start + sizes[size]), start + sizes[size]
+    return None, end
 
 
 def _login_url(text: str, at: int, end: int, done: int) -> tuple[Span | None, int]:

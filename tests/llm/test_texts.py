@@ -51,6 +51,11 @@ def test_accounts_logins_and_redaction():
     text = "IBAN: GB82 WEST 1234 5698 7654 32, see ftp://joe:pw@host.example/x or mail a@b.example"
     assert [s["kind"] for s in personal_data.find_personal_data(text)] == ["account", "login_url", "email", "email"]
     assert personal_data.redact(text) == "IBAN: [ACCOUNT], see [LOGIN_URL]/x or mail [EMAIL]"
+    # Published example account numbers, followed by ordinary words.
+    for account in ("DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947", "fr1420041010050500013m02606"):
+        for after in ("", " was paid", " is my own one", " 12 a b c d e f g h", " on 3 May and not before", ", paid"):
+            assert personal_data.redact(f"IBAN {account}{after}") == f"IBAN [ACCOUNT]{after}"
+    assert personal_data.redact("IBAN DE89370400440532013001 was paid") == "IBAN DE89370400440532013001 was paid"
     assert personal_data.redact(None) is None and personal_data.redact("") == ""
     assert personal_data.find_personal_data("9" * 100_000) == []
 
