@@ -2,9 +2,9 @@
 
 The log lands as Parquet files (one file or a directory of files per table).
 The file source takes files in arrival order; each ``seq`` counts once, at its
-first arrival: redelivered copies are identical rows (same ``received_at``), so
-a de-duplication within an event-time watermark on ``received_at`` drops them
-with bounded state.
+first arrival, however late its file lands: the state store keeps every ``seq``
+seen, spread over tasks by hash, and drops redelivered copies. That is one small
+entry an event, so the store is RocksDB, which keeps its entries on disk.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from readerly.sources.schemas import schema_of
 from readerly.sources.sinks import checkpoint_dir
 
-# Redeliveries arrive within this much arrival time of the first copy.
-REDELIVERY_WINDOW = "3 days"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_glob(folder: str, name: str) -> str:
@@ -32,12 +32,12 @@ def table_glob(folder: str, name: str) -> str:
 def event_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The de-duplicated event stream with an ``arrival`` ordering column:
     (received_at, seq)."""
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
     reader = spark.readStream.schema(schema_of("app_events"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(table_glob(folder, "app_events"))
-    once = stream.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["seq"])
-    return once.withColumn("arrival", F.struct("received_at", "seq"))
+    return stream.dropDuplicates(["seq"]).withColumn("arrival", F.struct("received_at", "seq"))
 
 
 def stream_root(spark: SparkSession, name: str, root: str | None = None, source: str = "") -> str:

@@ -7,6 +7,7 @@ its checkpoint. The result must equal the batch computation in arrival order
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -20,9 +21,11 @@ from readerly.operators.follows import follow_steps
 from readerly.operators.notifications import notification_rows
 from readerly.operators.presence import deliveries, presence_changes
 from readerly.operators.reactions import reaction_steps
+from readerly.sources.schemas import schema_of
 from readerly.sources.tables import Snapshot
 from readerly.streaming import history as stream_history
 from readerly.streaming import social
+from readerly.streaming.source import event_stream
 
 SNAPSHOT = ("users", "reviews", "followers", "review_likes", "review_unlikes", "comments", "comment_likes",
             "notifications", "reviewed_books", "custom_books", "catalog_docs")
@@ -103,3 +106,18 @@ def test_social_stream_equals_batch(spark, sf, scratch_dir):
     follow_notes = want.where(F.col("type").isin("follow", "unfollow")).join(arrival, "seq")
     expected = deliveries(presence_changes(e, ("received_at", "seq")), follow_notes, ("received_at", "seq"))
     assert delivered.exceptAll(expected).count() == 0 and expected.exceptAll(delivered).count() == 0
+
+
+def test_late_files_count_and_copies_do_not(spark, scratch_dir):
+    # Made-up events as (seq, day of arrival); the second file is older than the first by weeks, the third repeats both.
+    schema = schema_of("app_events")
+    for i, events in enumerate([[(5, 28), (6, 28)], [(1, 2), (2, 3)], [(1, 2), (5, 28), (7, 29)]]):
+        times = [(seq, dt.datetime(2024, 5, day)) for seq, day in events]
+        rows = [(seq, at, at, 1, "follow", *[None] * (len(schema) - 5)) for seq, at in times]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/app_events.parquet")
+        query = (
+            event_stream(spark, scratch_dir).writeStream.format("parquet").option("path", f"{scratch_dir}/out")
+            .option("checkpointLocation", f"{scratch_dir}/checkpoint").trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch_dir}/out").collect()) == [1, 2, 5, 6, 7]
