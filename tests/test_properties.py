@@ -3,8 +3,11 @@ per Spark job) against a plain sequential fold of the same rules."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from readerly.functions.toggles import switch_states
 from readerly.operators.reactions import reaction_steps
@@ -224,6 +227,32 @@ def test_greedy_accept_equals_sequential(spark, signups):
     assert got == expected
 
 
+def test_long_chain_of_signups_is_decided_to_its_end(spark):
+    """Made-up sign-ups that each share a value with the next: every second one is refused."""
+    from readerly.operators.accounts import greedy_accept
+
+    rows = [(seq, f"e{seq // 2}", f"u{(seq + 1) // 2}") for seq in range(1, 69)]
+    df = spark.createDataFrame(rows, "seq bigint, email string, username string")
+    got = {r.seq: r.accepted for r in greedy_accept(df, ["email", "username"]).collect()}
+    assert got == {seq: seq % 2 == 1 for seq, _, _ in rows}
+
+
+def test_edits_settle_when_refusals_change_but_not_their_number(spark):
+    """Made-up edits: 1 to 3 share new values in a chain; 4 to 8 each want the name
+    that the account before them keeps, as its own edit is refused."""
+    from readerly.operators.accounts import update_steps
+    from readerly.sources.schemas import schema_of
+
+    users = spark.createDataFrame([(i, f"n{i}", f"m{i}") for i in range(20)], "id bigint, username string, email string")
+    edits = [(1, 1, "a", "b"), (2, 2, "a", "c"), (3, 3, "d", "c")]
+    edits += [(seq, seq + 6, f"n{seq + 5}", f"new{seq}") for seq in range(4, 9)]
+    schema, at = schema_of("app_events"), dt.datetime(2024, 5, 1)
+    fields = [dict(zip(("seq", "actor_id", "username", "email"), e), action="update_profile", ts=at, received_at=at) for e in edits]
+    events = spark.createDataFrame([tuple(f.get(c) for c in schema.names) for f in fields], schema)
+    steps = update_steps(events, users.withColumn("profile_img", F.lit(None).cast("string"))).collect()
+    assert {r.seq for r in steps if r.outcome == "ok"} == {1, 3}
+
+
 GAPS = st.sampled_from([0, 1, 60_000, 3_599_999, 3_600_000, 3_600_001, 7_200_000])
 VIEWS = st.lists(
     st.tuples(st.integers(0, 2), GAPS, st.lists(st.sampled_from("abcdefghijklmnop"), min_size=1, max_size=5)),
