@@ -292,6 +292,17 @@ def test_shown_history_equals_fold(spark, views):
     assert got == expected
 
 
+def test_empty_views_push_no_keys_out(spark):
+    """Made-up views: 25 with one key each, then 5 without any."""
+    from readerly.operators.history import history_from_views
+
+    start = dt.datetime(2024, 5, 1)
+    rows = [(i, 1, start + dt.timedelta(seconds=i), [f"k{i}"] if i < 25 else []) for i in range(30)]
+    views = spark.createDataFrame(rows, "seq bigint, user_id bigint, ts timestamp, book_keys array<string>")
+    shown = {r.seq: r.shown_after for r in history_from_views(views).collect()}
+    assert shown == {i: [f"k{k}" for k in range(25)][: i + 1][-20:] for i in range(30)}
+
+
 PRESENCE = st.lists(
     st.one_of(
         st.tuples(st.just("register"), st.integers(1, 3), st.sampled_from(["s1", "s2", "s3"])),
