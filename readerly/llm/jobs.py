@@ -7,11 +7,26 @@ and counts of what the operator gives, one row per document, vector or query.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerly.llm import bpe, cover_tree, lattice, mixture, personal_data, secrets, shards, simhash, texts, toxicity
+from readerly.llm import (
+    bpe,
+    cover_tree,
+    filter_audit,
+    lattice,
+    mixture,
+    personal_data,
+    secrets,
+    shards,
+    simhash,
+    source_audit,
+    texts,
+    toxicity,
+    warc,
+)
 
 SHARDS = 40
 TOXIC_FROM = 0.7
@@ -119,3 +134,31 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The mixed sequence of all documents, smaller sources repeated up to twice as often as larger ones."""
     mixed = mixture.mix_sources(table(spark, folder, "documents"), most_repeats=2.0)
     return mixed.select("doc_id", "source", "epoch", "block", "block_order")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it stands in deduplicated archives, written to the shared folder and read back."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    archives = f"{shared.rstrip('/')}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(warc.page_records(table(spark, folder, "pages")), archives)
+    page_of = lambda record: F.regexp_extract(record, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+    whole = F.col("payload").isNotNull()
+    return warc.read_archives(spark, archives).select(
+        page_of("record_id").alias("page_id"),
+        F.when(whole, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(whole, warc.base32_sha1(F.col("payload"))).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        page_of("refers_to").alias("refers_to"),
+    )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every source of the documents lies from the others of its language, and the words that tell it apart."""
+    return source_audit.source_divergence(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from every source, in all orders."""
+    return filter_audit.audit_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
