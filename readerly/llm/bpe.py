@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import base64
 import codecs
+import marshal
 import math
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import regex
@@ -33,6 +34,8 @@ from readerly.llm.texts import with_text_column
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_STATES = 250_000
+STATE_BITS = 32
+LAST_STATE = (1 << STATE_BITS) - 1
 MAX_PIECES = 150_000
 LONGEST_KEPT_PIECE = 64
 
@@ -43,14 +46,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines) if token}
 
 
+def _packed(readings: tuple[tuple[int | None, int, tuple[int, ...]], ...]) -> bytes:
+    """The readings of a state in a fifth of their memory. Version 2 gives equal readings equal bytes."""
+    return marshal.dumps(readings, 2)
+
+
 class _Steps(dict):
-    """Transitions by state and byte, each built when it is first taken."""
+    """Transitions by state and byte, each built when it is first taken.
+
+    A transition is one number: the next state, and above its ``STATE_BITS`` the place
+    of the emitted tokens in a list. A worker holds hundreds of thousands of them.
+    """
 
-    def __init__(self, build: Callable[[int, int], tuple[int, tuple[int, ...]]]):
+    def __init__(self, build: Callable[[int, int], int]):
         super().__init__()
         self.build = build
 
-    def __missing__(self, at: int) -> tuple[int, tuple[int, ...]]:
+    def __missing__(self, at: int) -> int:
         self[at] = found = self.build(at >> 8, at & 255)
         return found
 
@@ -80,14 +92,16 @@ class Transducer:
                 node = self._child[at]
             self._token_at[node] = rank
         self._grown = lru_cache(None)(self._growth)
-        self._neighbours = lru_cache(1 << 17)(self._are_neighbours)
+        self._neighbours = lru_cache(1 << 15)(self._are_neighbours)
         self._reset()
 
     def _reset(self) -> None:
         """Forget all states but the start: nothing finished, nothing begun."""
-        start = ((None, 0, ()),)
+        start = _packed(((None, 0, ()),))
         self._ids = {start: 0}
         self._readings = [start]
+        self._emitted = {(): 0}
+        self._outputs = [()]
         self._steps = _Steps(self._step)
 
     def _growth(self, token: int) -> tuple[list[bytes], list[bytes]] | None:
@@ -138,10 +152,10 @@ class Transducer:
                 j += 1
         return True
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _step(self, state: int, byte: int) -> int:
         """Build the transition: the next state and the tokens that are now certain."""
         readings = []
-        for last, node, pending in self._readings[state]:
+        for last, node, pending in marshal.loads(self._readings[state]):
             node = self._child.get(node << 8 | byte)
             if node is None:
                 continue
@@ -155,11 +169,14 @@ class Transducer:
         while certain < shortest and len({p[certain] for _, _, p in readings}) == 1:
             certain += 1
         emitted = readings[0][2][:certain] if readings else ()
-        target = tuple((last, node, pending[certain:]) for last, node, pending in readings)
+        target = _packed(tuple((last, node, pending[certain:]) for last, node, pending in readings))
         if target not in self._ids:
             self._ids[target] = len(self._readings)
             self._readings.append(target)
-        return self._ids[target], emitted
+        output = self._emitted.setdefault(emitted, len(self._outputs))
+        if output == len(self._outputs):
+            self._outputs.append(emitted)
+        return output << STATE_BITS | self._ids[target]
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
         """Token ids of one piece. A piece that is itself a token is that token."""
@@ -168,25 +185,20 @@ class Transducer:
             return (whole,)
         if len(self._readings) > self.max_states:
             self._reset()
-        steps, state, out = self._steps, 0, []
+        steps, outputs, state, out = self._steps, self._outputs, 0, []
         for byte in piece:
-            state, emitted = steps[state << 8 | byte]
-            if emitted:
-                out += emitted
-        for _, node, pending in self._readings[state]:
+            step = steps[state << 8 | byte]
+            state = step & LAST_STATE
+            if step > LAST_STATE:
+                out += outputs[step >> STATE_BITS]
+        for _, node, pending in marshal.loads(self._readings[state]):
             if node == 0:
                 return (*out, *pending)
         raise ValueError("the vocabulary lacks a byte of this text")
 
 
-@lru_cache(2)
-def encoder(path: str, pattern: str) -> Encoder:
-    """One encoder for each worker process, kept from task to task."""
-    return Encoder(read_ranks(path), pattern)
-
-
 class Encoder(dict):
-    """Token ids by piece of text, kept for the pieces met lately.
+    """Token ids by piece of text, as the bytes of 32-bit numbers, kept for the pieces met lately.
 
     When ``max_pieces`` are held they become the older generation, from which a
     piece returns when it is met again; so common pieces stay and rare ones go.
@@ -197,12 +209,12 @@ class Encoder(dict):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
         self.max_pieces = max_pieces
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
         if ids is None:
-            ids = self.transducer.encode(piece.encode())
+            ids = array("i", self.transducer.encode(piece.encode())).tobytes()
         if len(piece) <= LONGEST_KEPT_PIECE:
             if len(self) >= self.max_pieces:
                 self.older = dict(self)
@@ -211,7 +223,7 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, self.split(text or ""))), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text or ""))), np.int32)
 
 
 def decode_stream(tokens: Iterable[bytes]) -> Iterator[str]:
@@ -242,7 +254,8 @@ def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text", patte
     text. An existing column ``token_ids`` is replaced.
     """
     name = _shipped(docs, ranks_path)
-    return with_text_column(docs, "token_ids", "array<int>", lambda: encoder(SparkFiles.get(name), pattern).encode, text)
+    prepare = lambda: Encoder(read_ranks(SparkFiles.get(name)), pattern).encode
+    return with_text_column(docs, "token_ids", "array<int>", prepare, text, keep=f"encode {name} {pattern}")
 
 
 def decode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -253,7 +266,7 @@ def decode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     name = _shipped(docs, ranks_path)
 
     def prepare() -> Callable[[list[int] | None], str]:
-        token_of = encoder(SparkFiles.get(name), SPLIT_PATTERN).transducer.bytes_of
+        token_of = {rank: token for token, rank in read_ranks(SparkFiles.get(name)).items()}
         return lambda ids: decode(ids, token_of)
 
     return with_text_column(docs, "decoded", "string", prepare, "token_ids")
@@ -267,7 +280,7 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, text: str = "text", patt
     name = _shipped(docs, ranks_path)
 
     def prepare() -> Callable[[str | None], dict]:
-        own = encoder(SparkFiles.get(name), pattern)
+        own = Encoder(read_ranks(SparkFiles.get(name)), pattern)
 
         def both(value: str | None) -> dict:
             ids = own.encode(value)
@@ -276,7 +289,7 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, text: str = "text", patt
         return both
 
     docs = docs.drop("token_ids", "decoded")
-    done = with_text_column(docs, "_tokens", "struct<token_ids:array<int>,decoded:string>", prepare, text)
+    done = with_text_column(docs, "_tokens", "struct<token_ids:array<int>,decoded:string>", prepare, text, keep=f"both {name} {pattern}")
     return done.select(*docs.columns, "_tokens.*")
 
 

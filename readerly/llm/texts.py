@@ -14,19 +14,40 @@ ROWS_AT_ONCE = 500
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
+_kept: dict[str, Callable[[str | None], object]] = {}
+
+
+def _prepared(prepare: Callable[[], Callable[[str | None], object]], keep: str | None) -> Callable[[str | None], object]:
+    """The function for this task: the one kept under ``keep``, or a new one in place of whatever the worker kept."""
+    if keep in _kept:
+        return _kept[keep]
+    _kept.clear()
+    apply = prepare()
+    if keep:
+        _kept[keep] = apply
+    return apply
+
+
 def with_text_column(
-    docs: DataFrame, name: str, ddl: str, prepare: Callable[[], Callable[[str | None], object]], text: str = "text"
+    docs: DataFrame,
+    name: str,
+    ddl: str,
+    prepare: Callable[[], Callable[[str | None], object]],
+    text: str = "text",
+    keep: str | None = None,
 ) -> DataFrame:
     """All columns of ``docs`` and column ``name``, computed from the whole text of each row.
 
     ``prepare`` runs in the worker once a task and returns the function applied to
-    every text, NULL included. An existing column ``name`` is replaced.
+    every text, NULL included. An existing column ``name`` is replaced. A function that
+    learns from the texts it meets can be kept for the worker's next tasks under the
+    name ``keep``; a task of any other kind lets go of it before it begins.
     """
     kind = StructType.fromDDL(f"value {ddl}")["value"].dataType
     docs = docs.drop(name)
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        apply, arrow_type = prepare(), to_arrow_type(kind)
+        apply, arrow_type = _prepared(prepare, keep), to_arrow_type(kind)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
