@@ -22,10 +22,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each SimHash group, the one with the smallest id."""
-    groups = simhash.simhash_groups(docs, shingle=4, max_bits=4)
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each SimHash group, the one with the smallest id; rows without an id come last.
+
+    Ids may repeat or be missing, so a row goes by its id and text together, and of
+    rows that agree in both one stays.
+    """
+    rows = docs.withColumn("_row", F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")))
+    groups = simhash.simhash_groups(rows, shingle=4, max_bits=4, key="_row")
+    first = groups.where("_row = component_id").select("_row")
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
