@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 END_OF_LINE = "\r\n"
 END_OF_RECORD = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-ARCHIVE_BYTES = 32 << 20
+RECORDS_AN_ARCHIVE = 5000
 ROWS_AT_ONCE, BYTES_AT_ONCE = 500, 8 << 20
 
 ARCHIVED = (
@@ -117,16 +117,15 @@ def write_archives(records: DataFrame, folder: str, least_bytes: int = 0, compre
     """Write ``records`` into new archives under ``folder``, every payload once.
 
     A record that came without a payload (a revisit of an older archive) refers to a
-    response of its digest, and to none if there is none. Archives hold about 32 MB of
-    payload each, so that one can be read as a whole.
+    response of its digest, and to none if there is none. An archive has a bounded
+    number of records, so that it can be read as a whole.
     """
-    heads = _heads(records).checkpoint()
-    archives = 1 + (heads.agg(F.sum("payload_bytes")).first()[0] or 0) // ARCHIVE_BYTES
-    dealt = records.repartition(archives, "record_id", "payload_digest")
-    resolved = dealt.join(find_revisits(heads, least_bytes), ["record_id", "payload_digest"], "left")
+    revisits = find_revisits(_heads(records).checkpoint(), least_bytes)
+    resolved = records.join(revisits, ["record_id", "payload_digest"], "left")
     is_revisit = F.col("original").isNotNull() | F.col("payload").isNull()
     lines = resolved.withColumn("record_type", F.when(is_revisit, "revisit").otherwise("response")).select(record_text().alias("value"))
-    lines.write.option("lineSep", END_OF_RECORD).text(folder, compression=compression)
+    archives = lines.write.option("lineSep", END_OF_RECORD).option("maxRecordsPerFile", RECORDS_AN_ARCHIVE)
+    archives.text(folder, compression=compression)
 
 
 def records_of(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
