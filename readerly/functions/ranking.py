@@ -125,6 +125,14 @@ def keyed_positions(
     return cold.withColumn(name, F.row_number().over(_window(keys, order)).cast("int")).unionByName(numbered)
 
 
+def dense_numbers(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name`` = 0, 1, 2, ... in the order of ``column``, whose values are distinct.
+
+    The rows are split by range over many tasks, numbered there and shifted."""
+    numbered = _split_running_sum(df, [], [column], F.lit(1).cast("bigint"), name)
+    return numbered.withColumn(name, F.col(name) - 1)
+
+
 def reduce_and(conds: list[Column]) -> Column:
     out = F.lit(True)
     for c in conds:

@@ -59,6 +59,10 @@ APP_EVENTS = (
     "socket_id string, book_keys array<string>"
 )
 
+SHELF_RATINGS = (
+    "id bigint not null, user_id bigint not null, book_key string not null, rating decimal(2,1), rated_at timestamp_ntz"
+)
+
 RECOMMENDED_BOOKS = (
     "id bigint not null, title string not null, author string not null, recommended_by bigint, "
     "created_at timestamp_ntz"
@@ -79,6 +83,7 @@ DDL: dict[str, str] = {
     "app_events": APP_EVENTS,
     "recommended_books": RECOMMENDED_BOOKS,
     "viral_followers": FOLLOWERS,
+    "shelf_ratings": SHELF_RATINGS,
 }
 
 # The ten tables of the site's database snapshot.

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from compare import assert_same
 from readerly.operators import history
 from readerly.operators.comment_likes import comment_like_steps
 from readerly.operators.follows import follow_steps
@@ -24,7 +25,7 @@ from readerly.operators.reactions import reaction_steps
 from readerly.sources.schemas import schema_of
 from readerly.sources.tables import Snapshot
 from readerly.streaming import history as stream_history
-from readerly.streaming import social
+from readerly.streaming import social, trending
 from readerly.streaming.source import event_stream
 
 SNAPSHOT = ("users", "reviews", "followers", "review_likes", "review_unlikes", "comments", "comment_likes",
@@ -121,3 +122,15 @@ def test_late_files_count_and_copies_do_not(spark, scratch_dir):
         )
         query.awaitTermination()
     assert sorted(r.seq for r in spark.read.parquet(f"{scratch_dir}/out").collect()) == [1, 2, 5, 6, 7]
+
+
+def test_trending_books_survive_a_restart_and_files_weeks_late(spark, sf, scratch_dir):
+    """The newest files land first, the query stops, and the oldest follow weeks behind them."""
+    landers = _land(spark, sf, scratch_dir, 3)
+    root = f"{scratch_dir}/trending"
+    for land in landers[2:]:
+        land()
+    trending.start_trending_stream(spark, scratch_dir, root, max_files_per_trigger=1).awaitTermination()
+    for land in landers[:2]:
+        land()
+    assert_same(trending.trending_books_stream(spark, scratch_dir, root, max_files_per_trigger=1), sf, trending.TRENDING_BOOKS_SQL)
