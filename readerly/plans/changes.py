@@ -297,15 +297,13 @@ def apply_log(s, ev: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     # Frames every later kind reads are saved once (when the session has a
     # checkpoint folder) instead of being re-planned inside each operator.
     works = cut_lineage(_works(s))
-    people = accounts.users_after_log(ev, s.users)
-    users_now = cut_lineage(people["users"])
+    people = accounts.AccountLog(ev, s.users)
+    users_now = cut_lineage(people.table())
     creates = cut_lineage(review_commands.creates_among_deletes(ev, users_now, s.reviews, s.custom_books, works))
     created = cut_lineage(review_commands.stored_rows(creates, s.reviews))
     reviews_known = s.reviews.unionByName(created.drop("seq"))
     out = [
-        people["registrations"].select("seq", F.lit("register").alias("action"), "outcome"),
-        people["edits"].select("seq", F.lit("update_profile").alias("action"), "outcome"),
-        people["grants"].select("seq", F.lit("grant_admin").alias("action"), "outcome"),
+        people.outcomes(),
         accounts.add_custom_books(ev, s.users, s.custom_books).select("seq", F.lit("add_custom_book").alias("action"), "outcome"),
         creates.select("seq", F.lit("create_review").alias("action"), "outcome"),
         review_commands.update_reviews(ev, reviews_known).select("seq", F.lit("update_review").alias("action"), "outcome"),
@@ -360,6 +358,7 @@ def apply_log(s, ev: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
         "review_likes": reaction_new["review_likes"].join(gone, "review_id", "left_anti"),
         "review_unlikes": reaction_new["review_unlikes"].join(gone, "review_id", "left_anti"),
         "notifications": notifications.merge_notifications_snapshot(*social),
+        "recommended_books": suggestions.merge_suggestions_snapshot(ev, users_now, s.recommended_books),
     }
     return outcomes, tables
 
@@ -367,13 +366,11 @@ def apply_log(s, ev: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
 def apply_event_log(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
     """Apply the whole event log of ``folder`` to its snapshot. Returns one
     outcome row per command (seq, action, outcome); with ``output``, publishes
-    every new table version, the standing suggestions and the outcomes as one
-    version."""
+    every new table version and the outcomes as one version."""
     s = Snapshot(spark, folder)
     outcomes, tables = apply_log(s, s.app_events)
     if output:
         tables = dict(tables)
-        tables["recommended_books"] = suggestions.standing_suggestions(s.app_events, s.users)
         tables["command_outcomes"] = outcomes
         publish_tables(output, version, tables)
     return outcomes

@@ -36,7 +36,7 @@ class EventLogBatch:
         if versions.is_committed(self.spark, self.root, batch_id):
             return
         previous = versions.latest_tables(self.spark, self.root, before=batch_id) or {}
-        current = TableSet({k: v for k, v in previous.items() if k in SNAPSHOT_TABLES}, fallback=self.snapshot)
+        current = TableSet({k: v for k, v in previous.items() if k in (*SNAPSHOT_TABLES, "recommended_books")}, fallback=self.snapshot)
         # The batch is read by every command kind: keep it once for all of them.
         events = batch.drop("arrival").persist()
         outcomes, tables = apply_log(current, events)
