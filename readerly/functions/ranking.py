@@ -113,8 +113,12 @@ def keyed_positions(
     (``order`` must be total within a key). NULL key values form one group.
 
     Keys with more than ``hot_rows`` rows (default: the session's
-    ``readerly.hotKeyRows``) are numbered across many tasks."""
-    hot = _hot_keys(df, keys, hot_rows if hot_rows is not None else hot_key_rows(df))
+    ``readerly.hotKeyRows``), and whole tables of that size where ``keys`` is
+    empty, are numbered across many tasks."""
+    budget = hot_rows if hot_rows is not None else hot_key_rows(df)
+    if not keys and checkpoint_dir(df.sparkSession) and df.count() > budget:
+        return _split_running_sum(df, [], order, F.lit(1).cast("bigint"), name).withColumn(name, F.col(name).cast("int"))
+    hot = _hot_keys(df, keys, budget)
     if hot is None:
         return df.withColumn(name, F.row_number().over(_window(keys, order)).cast("int"))
     cold = df.join(F.broadcast(hot), list(keys), "left_anti")

@@ -353,7 +353,7 @@ def profile_page(
         "book_id",
         "inner",
     )
-    numbered = keyed_positions(listed, ["user_id"], newest_first("created_at", "id"))
+    numbered = keyed_positions(listed.where("user_id IS NOT NULL"), ["user_id"], newest_first("created_at", "id"))
     review_rows = numbered.join(profile, "user_id", "inner").select(
         "user_id", "position", page_of("position", size).alias("page"), "username", "profile_img", "bio",
         "favorite_genres", "followers", "following", "total_reviews", "total_pages",

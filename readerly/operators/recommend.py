@@ -195,15 +195,16 @@ def _fallbacks(
     subject_works: DataFrame,
     excluded: DataFrame,
     seed: int,
+    most: int = PICKS,
 ) -> DataFrame:
-    """For ``people`` (user_id, short), ``short`` books each: cached books, then custom
+    """For ``people`` (user_id, short), ``short`` books each, ``most`` at most: cached books, then custom
     books, then the general-interest genre listings. A later tier serves only those
     whom the earlier ones left short. Columns: user_id, book_key, source, sub, rank."""
     parts = []
     for sub, (name, books) in enumerate((("reviewed", reviewed_books), ("custom", custom_books)), start=1):
         numbered = _numbered(books.select("book_key").distinct().withColumn("tier", F.lit(name)), ["tier"], seed)
         # Room for the excluded keys, the picks before this job and those of the tier before.
-        take = EXCLUDE + 3 * PICKS if sub == 2 else EXCLUDE + 2 * PICKS
+        take = EXCLUDE + (3 if sub == 2 else 2) * most
         free = _drawn(people.withColumn("tier", F.lit(name)), numbered, ["tier"], take, seed)
         free = _with_exclusions(free, excluded).where(~F.array_contains("excluded", F.col("book_key")))
         for earlier in parts:
@@ -236,13 +237,11 @@ def random_picks(
     needed: int = PICKS,
     seed: int = 19,
 ) -> DataFrame:
-    """Per user, ``needed`` fallback books (``PICKS`` at most): cached books first, then
+    """Per user, ``needed`` fallback books: cached books first, then
     custom books, then the general-interest genre listings; a later tier supplies
     books only when the earlier ones had fewer than ``needed`` eligible."""
-    if needed > PICKS:
-        raise ValueError(f"needed must be at most {PICKS}")
     people = users.select(F.col("id").alias("user_id"), F.lit(needed).alias("short"))
-    rows = _fallbacks(people, reviewed_books, custom_books, subject_works, excluded, seed)
+    rows = _fallbacks(people, reviewed_books, custom_books, subject_works, excluded, seed, needed)
     return rows.select("user_id", _slot("sub", "rank").alias("slot"), "book_key", "source")
 
 

@@ -114,7 +114,7 @@ def refresh_reviewed_books(spark: SparkSession, folder: str, output: str | None
     works = _works(s)
     created = review_commands.accepted_reviews(s.app_events, s.users, s.reviews, s.custom_books, works)
     cache = review_commands.refresh_reviewed_books(s.reviewed_books, created, s.custom_books, works)
-    _publish(output, version, {"reviewed_books": cache})
+    _publish(output, version, {"reviewed_books": cache, "reviews": s.reviews.unionByName(created.drop("seq"))})
     return cache
 
 
@@ -234,13 +234,22 @@ def register_users(spark: SparkSession, folder: str, output: str | None = None,
     return accounts.register_users(s.app_events, s.users)
 
 
-def update_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def _publish_users(s: Snapshot, action: str, output: str | None, version: int | str) -> None:
+    """The users table after the log's commands of one kind."""
+    if output:
+        only = s.app_events.where(F.col("action") == action)
+        _publish(output, version, {"users": accounts.AccountLog(only, s.users).table()})
+
+
+def update_profiles(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
     s = Snapshot(spark, folder)
+    _publish_users(s, "update_profile", output, version)
     return accounts.update_profiles(s.app_events, s.users)
 
 
-def grant_admin(spark: SparkSession, folder: str) -> DataFrame:
+def grant_admin(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
     s = Snapshot(spark, folder)
+    _publish_users(s, "grant_admin", output, version)
     return accounts.grant_admin(s.app_events, s.users)
 
 
@@ -251,8 +260,10 @@ def merge_users_snapshot(spark: SparkSession, folder: str, output: str | None =
     return merged
 
 
-def add_custom_books(spark: SparkSession, folder: str) -> DataFrame:
+def add_custom_books(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
     s = Snapshot(spark, folder)
+    if output:
+        _publish(output, version, {"custom_books": accounts.custom_books_after_log(s.app_events, s.users, s.custom_books)})
     return accounts.add_custom_books(s.app_events, s.users, s.custom_books)
 
 
@@ -336,9 +347,6 @@ def apply_log(s, ev: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     reaction_new = reactions.reaction_tables(
         reactions.merged_states(ev, s.review_likes, s.review_unlikes, reviews_known, users_now), s.review_unlikes
     )
-    custom_new = accounts.add_custom_books(ev, s.users, s.custom_books).where(F.col("outcome") == "ok").join(
-        commands(ev, ["add_custom_book"]).select("seq", "ts"), "seq"
-    )
     gone = gone_reviews.withColumnRenamed("id", "review_id")
     social = (ev, users_now, s.followers, reviews_known, s.review_likes, s.review_unlikes, s.comments,
               s.comment_likes, s.notifications)
@@ -346,12 +354,7 @@ def apply_log(s, ev: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
         "users": users_now,
         "reviews": merged_reviews,
         "reviewed_books": review_commands.refresh_reviewed_books(s.reviewed_books, created, s.custom_books, works),
-        "custom_books": s.custom_books.unionByName(
-            custom_new.select(
-                "id", "book_key", "title", "author", "genre", "description", "cover_img", "created_by",
-                F.col("ts").cast("timestamp_ntz").alias("created_at"),
-            )
-        ),
+        "custom_books": accounts.custom_books_after_log(ev, s.users, s.custom_books),
         "followers": follows.merge_follow_snapshot(ev, s.followers, users_now),
         "comments": comments_kept,
         "comment_likes": likes_kept,

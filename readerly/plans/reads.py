@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readerly.operators import books, feeds, pages, ratings, social, users
 from readerly.sources import catalog, events
+from readerly.sources.sinks import publish_tables
 from readerly.sources.tables import Snapshot
 
 
@@ -92,10 +93,14 @@ def normalize_subject_works(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.normalize_subject_works(catalog.current_documents(Snapshot(spark, folder).catalog_docs))
 
 
-def book_details(spark: SparkSession, folder: str) -> DataFrame:
+def book_details(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
+    """Details of every book; with ``output``, also published as a read table."""
     s = Snapshot(spark, folder)
     works = catalog.normalize_works(catalog.current_documents(s.catalog_docs))
-    return books.book_details(s.reviewed_books, s.custom_books, s.reviews, works)
+    details = books.book_details(s.reviewed_books, s.custom_books, s.reviews, works)
+    if output:
+        publish_tables(output, version, {"book_details": details})
+    return details
 
 
 def lookup_books(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,3 +108,12 @@ def test_live_deliveries_through_split(spark, sf):
         assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
     finally:
         spark.conf.unset("readerly.hotKeyRows")
+
+
+def test_a_listing_without_a_key_is_split(spark):
+    from readerly.functions.ranking import keyed_positions
+
+    rows = spark.range(0, 500).withColumn("x", F.pmod(F.xxhash64("id"), F.lit(50)))
+    numbered = keyed_positions(rows, [], [F.desc("x"), "id"], hot_rows=20).orderBy("position").collect()
+    assert [r.position for r in numbered] == list(range(1, 501))
+    assert [(r.x, r.id) for r in numbered] == sorted(((r.x, r.id) for r in numbered), key=lambda p: (-p[0], p[1]))

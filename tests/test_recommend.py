@@ -142,3 +142,8 @@ def test_dashboard_rows(spark, sample):
     d = rec.dashboard(spark, sample)
     assert d.count() == Snapshot(spark, sample).users.count()
     assert d.where(F.size("other_book_keys") > 4).count() == 0
+
+
+def test_more_than_five_fallbacks(spark, sample):
+    picks = rec.random_picks(spark, sample, needed=12)
+    assert picks.groupBy("user_id").agg(F.count("*").alias("n"), F.countDistinct("book_key").alias("d")).where("n != 12 OR d != 12").count() == 0
