@@ -26,7 +26,9 @@ from readerly.llm.components import connected_components
 TABLES = 4
 GROUPS = 2
 NEIGHBOURS = 2
-CELL = 0.2
+# Spread of the projections of a unit vector, whatever its length, in lattice units: close
+# vectors mostly share a cell or enter a neighbouring one, and unrelated ones hardly ever do.
+SPREAD = 0.625
 BLOCK = 2048
 
 
@@ -55,12 +57,12 @@ def shortest_vectors() -> np.ndarray:
     return np.vstack([np.array(pairs), signs[signs.prod(axis=1) == 1] / 2])
 
 
-def cells(vectors: np.ndarray, seed: int = 0, size: float = CELL) -> np.ndarray:
+def cells(vectors: np.ndarray, seed: int = 0, spread: float = SPREAD) -> np.ndarray:
     """Codes of the cells each unit vector enters, ``TABLES`` times its own and ``NEIGHBOURS`` next ones."""
     rng = np.random.default_rng(seed)
     around, codes = shortest_vectors(), []
     for table in range(TABLES):
-        x = vectors @ rng.normal(0, 1 / size / vectors.shape[1] ** 0.5, (vectors.shape[1], GROUPS * 8))
+        x = vectors @ rng.normal(0, spread, (vectors.shape[1], GROUPS * 8))
         x = x.reshape(len(vectors), GROUPS, 8)
         own = nearest_lattice_point(x)
         # A neighbour is nearer the farther the offset points its way.

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from readerly.llm import cover_tree, lattice, mixture, shards
 
@@ -38,6 +39,18 @@ def test_lattice_points_are_nearest():
     assert (((x - points) ** 2).sum(1) <= others + 1e-9).all()
 
 
+@pytest.mark.parametrize("size", [16, 64, 768])
+def test_close_vectors_share_cells_whatever_their_length(size):
+    rng = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one = unit(rng.normal(size=(3000, size)))
+    aside = rng.normal(size=one.shape)
+    aside = unit(aside - (aside * one).sum(1, keepdims=True) * one)
+    found, near = lattice.cells(one), lattice.cells(0.981 * one + (1 - 0.981**2) ** 0.5 * aside)
+    meets = lambda a, b: (a[:, :, None] == b[:, None, :]).any((1, 2)).mean()
+    assert meets(found, near) >= 0.99 and meets(found, np.roll(near, 1, axis=0)) <= 0.01
+
+
 def test_near_duplicate_vectors_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(lattice, "BLOCK", 20)
     rng = np.random.default_rng(2)
