@@ -99,6 +99,23 @@ def _deletes(events: DataFrame, comments: DataFrame) -> DataFrame:
     return d.withColumn("outcome", outcome)
 
 
+def comment_lives(events: DataFrame, comments: DataFrame, posted: DataFrame, review_deaths: DataFrame) -> DataFrame:
+    """``id, born_seq, died_seq`` of the comments that the log adds or removes.
+
+    A comment goes with its author's first deletion or with its review, whichever comes first."""
+    rows = comments.select("id", "review_id", F.col("user_id").alias("actor_id"), F.lit(None).cast("bigint").alias("born_seq")).unionByName(
+        posted.select("id", "review_id", F.col("user_id").alias("actor_id"), F.col("seq").alias("born_seq"))
+    )
+    deletes = commands(events, ["delete_comment"]).select("seq", "actor_id", F.col("target_id").alias("id"))
+    after_birth = F.col("born_seq").isNull() | (F.col("born_seq") < F.col("seq"))
+    ends = (
+        deletes.join(rows, ["id", "actor_id"]).where(after_birth).select("id", F.col("seq").alias("died_seq"))
+        .unionByName(rows.join(review_deaths.select(F.col("id").alias("review_id"), "died_seq"), "review_id").select("id", "died_seq"))
+        .groupBy("id").agg(F.min("died_seq").alias("died_seq"))
+    )
+    return posted.select("id", F.col("seq").alias("born_seq")).join(ends, "id", "full")
+
+
 def delete_comments(events: DataFrame, comments: DataFrame) -> DataFrame:
     """One row per comment deletion with its outcome."""
     return _deletes(events, comments).select("seq", "comment_id", "outcome")

@@ -99,6 +99,14 @@ def book_suggestions(events: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def suggestion_outcomes(events: DataFrame, users: DataFrame, stored: DataFrame) -> DataFrame:
+    """``seq, action, outcome`` of suggest and delete commands on top of the stored suggestions."""
+    suggested = _suggested(events, users, max_id(stored))
+    before = stored.select(F.col("id").alias("suggestion_id"), F.lit(-1).cast("bigint").alias("seq"), "title", "author")
+    deleted = _deletes(events, users, before.unionByName(suggested.select(*before.columns)))
+    return suggested.select("seq", "action", "outcome").unionByName(deleted.select("seq", "action", "outcome"))
+
+
 def merge_suggestions_snapshot(events: DataFrame, users: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored suggestions after the log: accepted ones added, with ids after
     the largest stored one, and those an admin deleted later removed."""

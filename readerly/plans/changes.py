@@ -8,6 +8,8 @@ manifest written last (``readerly.sources.sinks.publish_tables``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,10 @@ from readerly.operators import (
 )
 from readerly.sources import catalog
 from readerly.sources import events as event_log
-from readerly.sources.events import commands
+from readerly.sources.events import aimed_at_standing_rows, once_per_seq
 from readerly.sources.schemas import SNAPSHOT_TABLES
 from readerly.sources.sinks import cut_lineage, publish_tables
-from readerly.sources.tables import Snapshot
+from readerly.sources.tables import Snapshot, TableSet
 
 
 def _works(s: Snapshot) -> DataFrame:
@@ -263,7 +265,7 @@ def merge_users_snapshot(spark: SparkSession, folder: str, output: str | None =
 def add_custom_books(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:
     s = Snapshot(spark, folder)
     if output:
-        _publish(output, version, {"custom_books": accounts.custom_books_after_log(s.app_events, s.users, s.custom_books)})
+        _publish(output, version, {"custom_books": accounts.custom_books_after_log(s.app_events, s.users, s.custom_books).drop("born_seq")})
     return accounts.add_custom_books(s.app_events, s.users, s.custom_books)
 
 
@@ -294,76 +296,82 @@ def live_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return presence.live_deliveries(s.app_events, derived)
 
 
-def apply_log(s, ev: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Apply a batch of events ``ev`` to the tables of ``s`` (a ``Snapshot`` or
-    ``TableSet``). Returns the per-command outcomes (seq, action, outcome) and
-    the new version of every table.
+def apply_log(s: Snapshot | TableSet, ev: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Apply a batch of events ``ev`` to the tables of ``s``. Returns the
+    per-command outcomes (seq, action, outcome) and the new version of every table.
 
-    Sign-ups, profile edits and grants are applied together first. Commands
-    can only name accounts and reviews created before them (ids are assigned
-    at creation), so the later kinds check existence against the snapshot plus
-    everything the batch creates: accounts after sign-ups, reviews after
-    accepted creates. Each kind then applies its own rules in seq order; the
-    notifications get the derived rows and read marks."""
+    The result is what applying the commands one at a time in seq order gives. Ids are
+    assigned at creation, so what exists at a command's seq is settled in one direction:
+    accounts, then custom books, reviews, comments. Each step finds when its rows
+    appear and go, and later kinds reach a row only while it stands
+    (``aimed_at_standing_rows``). Notifications name accounts as they are called
+    after the log."""
     # Frames every later kind reads are saved once (when the session has a
     # checkpoint folder) instead of being re-planned inside each operator.
     works = cut_lineage(_works(s))
     people = accounts.AccountLog(ev, s.users)
-    users_now = cut_lineage(people.table())
-    creates = cut_lineage(review_commands.creates_among_deletes(ev, users_now, s.reviews, s.custom_books, works))
+    timeline = cut_lineage(people.timeline())
+    users_now = timeline.drop("born_seq", "admin_seq")
+    admins = timeline.drop("born_seq")
+    sign_ups = timeline.where("born_seq IS NOT NULL").select("id", "born_seq", F.lit(None).cast("bigint").alias("died_seq"))
+    # Toggling and unliking a comment ask for no account, so they keep their actor.
+    unchecked = {"register", "update_profile", "grant_admin", "toggle_comment_like", "unlike_comment"}
+    ev = aimed_at_standing_rows(once_per_seq(ev), sign_ups, "actor_id", set(event_log.ACTIONS) - unchecked)
+    ev = cut_lineage(aimed_at_standing_rows(ev, sign_ups, "target_id", event_log.FOLLOW_ACTIONS))
+
+    books = cut_lineage(accounts.custom_books_after_log(ev, admins, s.custom_books))
+    creates = cut_lineage(review_commands.creates_among_deletes(ev, users_now, s.reviews, books, works))
     created = cut_lineage(review_commands.stored_rows(creates, s.reviews))
+    deaths = cut_lineage(review_commands.review_deaths(ev, s.reviews, created))
     reviews_known = s.reviews.unionByName(created.drop("seq"))
-    out = [
+    review_lives = created.select("id", F.col("seq").alias("born_seq")).join(deaths, "id", "full")
+    on_reviews = (*event_log.REACTION_ACTIONS, "update_review", "delete_review", "post_comment")
+    ev = cut_lineage(aimed_at_standing_rows(ev, review_lives, "target_id", on_reviews))
+
+    posted = cut_lineage(comment_commands.append_comment_rows(ev, s.comments, reviews_known, users_now))
+    comments_known = s.comments.unionByName(posted.drop("seq"))
+    lives = cut_lineage(comment_commands.comment_lives(ev, s.comments, posted, deaths))
+    ev = cut_lineage(aimed_at_standing_rows(ev, lives, "target_id", (*event_log.COMMENT_LIKE_ACTIONS, "delete_comment")))
+
+    on_pairs = (ev, s.review_likes, s.review_unlikes, reviews_known, users_now)
+    outcomes = [
         people.outcomes(),
-        accounts.add_custom_books(ev, s.users, s.custom_books).select("seq", F.lit("add_custom_book").alias("action"), "outcome"),
-        creates.select("seq", F.lit("create_review").alias("action"), "outcome"),
-        review_commands.update_reviews(ev, reviews_known).select("seq", F.lit("update_review").alias("action"), "outcome"),
-        review_commands.delete_reviews(ev, reviews_known, s.reviewed_books).select(
-            "seq", F.lit("delete_review").alias("action"), "outcome"
-        ),
-        reactions.apply_review_reactions(ev, s.review_likes, s.review_unlikes, reviews_known, users_now).select(
-            "seq", "action", "outcome"
-        ),
-        comment_likes.apply_comment_likes(ev, s.comment_likes, s.comments, users_now).select("seq", "action", "outcome"),
-        follows.apply_follows(ev, s.followers, users_now).select("seq", "action", "outcome"),
-        comment_commands.post_comments(ev, s.comments, reviews_known, users_now).select(
-            "seq", F.lit("post_comment").alias("action"), "outcome"
-        ),
-        comment_commands.delete_comments(ev, s.comments).select("seq", F.lit("delete_comment").alias("action"), "outcome"),
-        notifications.mark_notifications_read(ev, s.notifications).select("seq", F.lit("mark_read").alias("action"), "outcome"),
-        suggestions.apply_suggestions(ev, users_now).select("seq", "action", "outcome"),
+        _outcomes(accounts.add_custom_books(ev, admins, s.custom_books), "add_custom_book"),
+        _outcomes(creates, "create_review"),
+        _outcomes(review_commands.update_reviews(ev, reviews_known), "update_review"),
+        _outcomes(review_commands.delete_reviews(ev, reviews_known, s.reviewed_books), "delete_review"),
+        _outcomes(reactions.apply_review_reactions(*on_pairs)),
+        _outcomes(comment_likes.apply_comment_likes(ev, s.comment_likes, comments_known, users_now)),
+        _outcomes(follows.apply_follows(ev, s.followers, users_now)),
+        _outcomes(comment_commands.post_comments(ev, s.comments, reviews_known, users_now), "post_comment"),
+        _outcomes(comment_commands.delete_comments(ev, comments_known), "delete_comment"),
+        _outcomes(notifications.mark_notifications_read(ev, s.notifications), "mark_read"),
+        suggestions.suggestion_outcomes(ev, admins, s.recommended_books),
     ]
-    outcomes = out[0]
-    for o in out[1:]:
-        outcomes = outcomes.unionByName(o)
-    merged_reviews = review_commands.reviews_after_changes(ev, s.reviews, created)
-    gone_reviews = s.reviews.select("id").join(merged_reviews.select("id"), "id", "left_anti")
-    comments_now = s.comments.unionByName(
-        comment_commands.append_comment_rows(ev, s.comments, reviews_known, users_now).drop("seq")
-    )
-    after_deletes = comment_commands.comment_tables_after_deletes(ev, comments_now, s.comment_likes)
-    comments_kept = after_deletes["comments"].join(gone_reviews.withColumnRenamed("id", "review_id"), "review_id", "left_anti")
-    likes_kept = comment_likes.merge_comment_likes_snapshot(ev, after_deletes["comment_likes"], comments_kept, users_now)
-    reaction_new = reactions.reaction_tables(
-        reactions.merged_states(ev, s.review_likes, s.review_unlikes, reviews_known, users_now), s.review_unlikes
-    )
-    gone = gone_reviews.withColumnRenamed("id", "review_id")
-    social = (ev, users_now, s.followers, reviews_known, s.review_likes, s.review_unlikes, s.comments,
-              s.comment_likes, s.notifications)
+    gone = deaths.select(F.col("id").alias("review_id"))
+    gone_comments = lives.where("died_seq IS NOT NULL").select(F.col("id").alias("comment_id"))
+    reaction_new = reactions.reaction_tables(reactions.merged_states(*on_pairs), s.review_unlikes)
+    likes = comment_likes.merge_comment_likes_snapshot(ev, s.comment_likes, comments_known, users_now)
     tables = {
         "users": users_now,
-        "reviews": merged_reviews,
-        "reviewed_books": review_commands.refresh_reviewed_books(s.reviewed_books, created, s.custom_books, works),
-        "custom_books": accounts.custom_books_after_log(ev, s.users, s.custom_books),
+        "reviews": review_commands.reviews_after_changes(ev, s.reviews, created),
+        "reviewed_books": review_commands.cache_after_log(s.reviewed_books, s.reviews, created, deaths, books, works),
+        "custom_books": books.drop("born_seq"),
         "followers": follows.merge_follow_snapshot(ev, s.followers, users_now),
-        "comments": comments_kept,
-        "comment_likes": likes_kept,
+        "comments": comments_known.join(gone_comments.withColumnRenamed("comment_id", "id"), "id", "left_anti"),
+        "comment_likes": likes.join(gone_comments, "comment_id", "left_anti"),
         "review_likes": reaction_new["review_likes"].join(gone, "review_id", "left_anti"),
         "review_unlikes": reaction_new["review_unlikes"].join(gone, "review_id", "left_anti"),
-        "notifications": notifications.merge_notifications_snapshot(*social),
-        "recommended_books": suggestions.merge_suggestions_snapshot(ev, users_now, s.recommended_books),
+        "notifications": notifications.merge_notifications_snapshot(
+            ev, users_now, s.followers, reviews_known, s.review_likes, s.review_unlikes, comments_known, s.comment_likes, s.notifications
+        ),
+        "recommended_books": suggestions.merge_suggestions_snapshot(ev, admins, s.recommended_books),
     }
-    return outcomes, tables
+    return reduce(DataFrame.unionByName, outcomes), tables
+
+
+def _outcomes(judged: DataFrame, action: str | None = None) -> DataFrame:
+    return judged.select("seq", F.lit(action).alias("action") if action else "action", "outcome")
 
 
 def apply_event_log(spark: SparkSession, folder: str, output: str | None = None, version: int | str = 1) -> DataFrame:

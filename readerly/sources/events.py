@@ -92,6 +92,21 @@ def commands(events: DataFrame, actions: Iterable[str]) -> DataFrame:
     return once_per_seq(events.where(F.col("action").isin(list(actions))))
 
 
+def aimed_at_standing_rows(events: DataFrame, lives: DataFrame, column: str, actions: Iterable[str]) -> DataFrame:
+    """The events, where those of ``actions`` reach a row through ``column`` only while it stands.
+
+    ``lives`` has ``id, born_seq, died_seq`` of the rows that the log itself adds or
+    removes; a row stands from after the first (NULL: the start) up to the second
+    (NULL: the end), the command that removes it included. A command that names a row
+    outside that time gets an id that no row has: ids are positive, so the bitwise
+    complement is free. Jobs that ask only whether a row exists then follow the order
+    of the log."""
+    stands = F.when(F.col("born_seq") >= F.col("seq"), False).when(F.col("died_seq") < F.col("seq"), False).otherwise(True)
+    named = F.when(F.col("action").isin(list(actions)) & ~stands, F.bitwise_not(F.col(column))).otherwise(F.col(column))
+    lives = lives.select(F.col("id").alias(column), "born_seq", "died_seq")
+    return events.join(lives, column, "left").withColumn(column, named).select(*events.columns)
+
+
 def problem_of_event() -> F.Column:
     """NULL for a well-formed event, else 'unknown_action' or 'missing_<column>'
     for the first column its verb needs that is NULL."""
