@@ -1,7 +1,7 @@
 """Secrets in texts: known patterns, and random strings told by character models.
 
 Two first-order Markov models over characters, one of random strings and one of
-ordinary words and identifiers, score every long unbroken string that no pattern
+ordinary words, identifiers, paths and numbers, score every long unbroken string that no pattern
 covers. A string is reported when it is far likelier under the random model.
 """
 
@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readerly.llm.texts import SPANS, ordered, with_text_column
@@ -30,9 +30,11 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CODES = {c: i for i, c in enumerate(ALPHABET)}
 
-# Bounds of the training sample: documents read for words, and characters of each.
+# Bounds of the training sample: documents, and words and numbers of each.
 SAMPLE_DOCUMENTS = 2000
-LEAST_LOG_RATIO = 15.0
+SAMPLE_WORDS = 500
+# Keys of 20 random characters reach 55; paths, names and numbers stay below 40.
+LEAST_LOG_RATIO = 40.0
 FALLBACK = 10.0
 
 
@@ -79,20 +81,43 @@ def find_secrets(text: str | None, ratios: dict[str, float], least: float = LEAS
 
 
 def labelled_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", most: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """``(string, is_random)``: words of up to ``most`` documents, and digests written as keys usually are.
-
-    The documents with the smallest key hashes are taken, so the sample is the same
-    in every run. Digests in hexadecimal and base64 are random strings by
-    construction; words of eight letters or more, alone and joined as identifiers,
-    are the ordinary ones.
+    """``(string, is_random)``: what up to ``most`` documents hold, and digests written as keys usually are.
+
+    Digests in hexadecimal and base64 are random strings by construction. Ordinary
+    strings are the runs of digits and signs in the texts as they stand, and up to
+    ``SAMPLE_WORDS`` different words of each text joined as identifiers and paths, with
+    dates, numbers and ruled lines between. The documents with the smallest hashes are
+    taken, so the sample is the same in every run; they are chosen by hash alone, and
+    only their texts are read on. Repeated rows count once.
     """
-    sample = docs.select(key, text).orderBy(F.xxhash64(key), F.xxhash64(text)).limit(most)
-    digest = F.sha2(F.concat_ws("/", F.col(key).cast("string"), F.lit("sample")), 256)
+    # NULLs are skipped by the hash, so a missing key or text counts as a value of its own.
+    rows = docs.select(F.xxhash64(F.isnull(key), key, F.isnull(text), text).alias("hash"), F.col(text).alias("text"))
+    chosen = rows.select("hash").distinct().orderBy("hash").limit(most)
+    # At most ``most`` hashes are broadcast.
+    sample = rows.join(F.broadcast(chosen), "hash", "left_semi").groupBy("hash").agg(F.any_value("text").alias("text"))
+    digest = F.sha2(F.col("hash").cast("string"), 256)
     random = sample.select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("string"), F.lit(True).alias("is_random"))
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit("[A-Za-z]{4,40}"), 0))
-    joined = F.transform(words, lambda w, i: F.concat(w, F.when(i % 3 == 0, "_").when(i % 3 == 1, "-").otherwise("")))
-    ordinary = sample.select(F.explode(F.array(F.array_join(joined, ""))).alias("string"), F.lit(False).alias("is_random"))
-    return random.unionByName(ordinary).where("string IS NOT NULL")
+    words = F.slice(F.array_distinct(F.regexp_extract_all("text", F.lit("[A-Za-z]{2,40}"), 0)), 1, SAMPLE_WORDS)
+    number = F.abs("hash").cast("string")
+    day = F.date_add(F.lit("1990-01-01").cast("date"), F.pmod("hash", F.lit(20_000)).cast("int"))
+
+    def written(word: Column, at: Column) -> Column:
+        """A word and what follows it in an identifier or a path."""
+        capital = F.concat(F.upper(F.substring(word, 1, 1)), F.substring(word, 2, 40))
+        counted = F.concat(word, F.substring(number, F.pmod(at, F.lit(16)).cast("int") + 1, 2), F.lit("-"))
+        kind = F.pmod(at, F.lit(7))
+        return (
+            F.when(kind == 0, F.concat(word, F.lit("_"))).when(kind == 1, F.concat(word, F.lit("-"))).when(kind == 2, F.concat(word, F.lit("/")))
+            .when(kind == 3, capital).when(kind == 4, counted).when(kind == 5, F.concat(F.upper(word), F.lit("_"))).otherwise(word)
+        )
+
+    lines = [F.repeat(F.lit(sign), 40) for sign in "=-_/+"]
+    paths = [F.concat(F.date_format(day, form), F.lit(form[4]), F.element_at(F.concat(words, F.array(F.lit("index"))), 1)) for form in ("yyyy/MM/dd", "yyyy-MM-dd")]
+    as_they_stand = F.regexp_extract_all("text", F.lit("[0-9+/_=-]{4,}"), 0)
+    joined = F.array_join(F.transform(words, written), "")
+    ordinary = F.concat(F.array(joined, number, *paths, *lines), F.slice(as_they_stand, 1, SAMPLE_WORDS))
+    ordinary = sample.where("text IS NOT NULL").select(F.explode(ordinary).alias("string"), F.lit(False).alias("is_random"))
+    return random.unionByName(ordinary)
 
 
 def with_secrets(docs: DataFrame, samples: DataFrame, text: str = "text", least: float = LEAST_LOG_RATIO) -> DataFrame:

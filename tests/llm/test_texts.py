@@ -82,6 +82,25 @@ def test_secrets_equal_plain_patterns_and_models_tell_random_strings(spark):
     assert secrets.with_secrets(odd.limit(0), samples.limit(0)).count() == 0
 
 
+def test_numbers_rules_dates_and_paths_are_no_secrets(spark):
+    sentence = "The quick brown fox jumps over a lazy dog while seven wizards briskly examine every hidden jigsaw box in our customer warehouse"
+    docs = spark.createDataFrame([(i, sentence) for i in range(400)], "doc_id long, text string")
+    ratios = secrets.log_ratios((r.string, r.is_random) for r in secrets.labelled_strings(docs).collect())
+    ordinary = ["12345678901234567890", "=" * 60, "-" * 25, "2024/05/17/customer-warehouse/hidden", "2024-05-17-2024-06-01", "/jigsaw/box_7/customer/wizards",
+                "HIDDEN_CUSTOMER_WAREHOUSE", "examineEveryHiddenJigsawBox", "0049-30-123456-789-000"]
+    # Made-up keys.
+    rng = random.Random(5)
+    keys = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=24)) for _ in range(50)]
+    assert [s for s in ordinary if secrets.find_secrets(s, ratios)] == []
+    assert [s for s in keys if not secrets.find_secrets(s, ratios)] == []
+
+
+def test_sample_takes_repeated_rows_once(spark):
+    docs = spark.createDataFrame([(1, "same words")] * 50 + [(None, "no key"), (2, None), (None, None)], "doc_id long, text string")
+    assert secrets.labelled_strings(docs).where("is_random").count() == 2 * 4
+    assert secrets.labelled_strings(docs.limit(0)).count() == 0
+
+
 def test_conversations_read_back(spark):
     # Made-up chat turns full of control strings and backslashes.
     rng = random.Random(2)
