@@ -9,14 +9,14 @@ in blocks that follow one another. No task sorts more than one cell or one block
 
 from __future__ import annotations
 
-from math import ceil
+from math import ceil, e, floor, lgamma, log, log1p
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# numpy draws exactly below this total; above it the normal limit stands in for a count.
-EXACT_DRAWS_BELOW = 10**9
+# numpy's generator takes totals below this.
+NUMPY_DRAWS_BELOW = 10**9
 MOST_COUNTS = 4_000_000
 
 
@@ -35,12 +35,41 @@ def communication_matrix(sources: list[int], targets: list[int], rng: np.random.
 
 
 def _hypergeometric(good: int, bad: int, drawn: int, rng: np.random.Generator) -> int:
+    """How many of ``drawn`` rows are good, for totals of any size.
+
+    Beyond numpy's range a point is drawn under a bell-shaped hat and kept if it lies
+    under the distribution (ratio of uniforms), so no limit law stands in for the exact one."""
     total = good + bad
-    if total < EXACT_DRAWS_BELOW:
+    if total < NUMPY_DRAWS_BELOW:
         return int(rng.hypergeometric(good, bad, drawn))
-    mean = drawn * good / total
-    spread = (mean * (bad / total) * ((total - drawn) / (total - 1))) ** 0.5
-    return int(min(good, drawn, max(0, drawn - bad, round(rng.normal(mean, spread)))))
+    least, most = max(0, drawn - bad), min(good, drawn)
+    if least == most:
+        return least
+    mode = (drawn + 1) * (good + 1) // (total + 2)
+    centre = drawn * good / total + 0.5
+    spread = (drawn * (good / total) * (bad / total) * ((total - drawn) / (total - 1)) + 0.5) ** 0.5
+    # Width of the hat for any distribution of this kind: sqrt(8/e) deviations and a constant.
+    width = (8 / e) ** 0.5 * spread + 3 - 2 * (3 / e) ** 0.5
+    while True:
+        height = 1 - rng.random()
+        found = floor(centre + width * (rng.random() - 0.5) / height)
+        if least <= found <= most and 2 * log(height) <= _log_share(found, mode, good, bad, drawn):
+            return found
+
+
+def _log_share(found: int, mode: int, good: int, bad: int, drawn: int) -> float:
+    """Log of how likely ``found`` good rows are, against the likeliest number ``mode``."""
+    parts = ((mode, found), (good - mode, good - found), (drawn - mode, drawn - found), (bad - drawn + mode, bad - drawn + found))
+    return sum(_log_factorial_ratio(a, b) for a, b in parts)
+
+
+def _log_factorial_ratio(a: int, b: int) -> float:
+    """log(a! / b!), taken as one difference so that large arguments lose no digits."""
+    if min(a, b) < 1000:
+        return lgamma(a + 1) - lgamma(b + 1)
+    # Stirling's series; what it leaves out is below 1e-15 here.
+    step = a - b
+    return step * log(b) + (a + 0.5) * log1p(step / b) - step + (1 / a - 1 / b) / 12 - (1 / a**3 - 1 / b**3) / 360
 
 
 def shuffle_into_shards(
