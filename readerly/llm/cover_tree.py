@@ -17,13 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LEAF = 256
+# Points of a leaf. Few queries share one, so that its worst kth score says something about each.
+QUERY_LEAF = 16
+DATA_LEAF = 64
 FANOUT = 16
-COMPARED_AT_ONCE = 4096
-QUERIES_AT_ONCE = 1 << 15
+COMPARED_AT_ONCE = 512
+# Components of the queries broadcast at once: 32 MB.
+VALUES_AT_ONCE = 1 << 22
 ROWS_AT_ONCE = 1 << 14
 # Products of 64-bit floats are exact up to here; longer vectors are multiplied as Python integers.
 EXACT_BELOW = 2.0**52
@@ -39,7 +43,7 @@ class CoverTree:
     until they cover its points or number ``FANOUT``.
     """
 
-    def __init__(self, points: np.ndarray):
+    def __init__(self, points: np.ndarray, leaf: int):
         points = points.astype(float)
         self.rows = np.arange(len(points))
         centres, radii, first, last = [], [], [], []
@@ -51,7 +55,7 @@ class CoverTree:
             centres.append(inside[0])
             radii.append(nearest.max())
             first.append(len(spans))
-            if end - start > LEAF and radii[-1] > 0:
+            if end - start > leaf and radii[-1] > 0:
                 owner, count = np.zeros(len(rows), np.int64), 1
                 while nearest.max() > radii[-1] / 2 and count < FANOUT:
                     distances = np.linalg.norm(inside - inside[nearest.argmax()], axis=1)
@@ -84,13 +88,13 @@ class Search:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
         self.ids, self.vectors, self.k = ids, vectors, k
-        self.tree = CoverTree(vectors)
+        self.tree = CoverTree(vectors, QUERY_LEAF)
         self.best = np.full((len(ids), k), NONE_YET)
         self.best_ids = np.full((len(ids), k), 2**63 - 1)
 
     def visit(self, data_ids: np.ndarray, data: np.ndarray) -> None:
         """Search one block of data."""
-        tree = CoverTree(data)
+        tree = CoverTree(data, DATA_LEAF)
         pairs = [(0, np.array([0]))]
         while pairs:
             query, balls = pairs.pop()
@@ -115,7 +119,7 @@ class Search:
         return balls[order]
 
     def _leaves(self, query: int, tree: CoverTree, balls: np.ndarray, data_ids: np.ndarray, data: np.ndarray) -> None:
-        """Compare the points of leaves, a few thousand at a time, while they can still matter."""
+        """Compare the points of leaves, a few hundred at a time, while they can still matter."""
         queries = self.tree.rows[self.tree.starts[query] : self.tree.ends[query]]
         while len(balls := self._promising(query, tree, balls)):
             sizes = tree.ends[balls] - tree.starts[balls]
@@ -158,8 +162,8 @@ def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5) -> DataFrame:
     """``(query_id, rank, id, score)``: the k data rows with the largest inner product for each query.
 
-    Both frames have ``id`` and an integer array ``v`` of one common length. Data
-    rows with the query's own id are not compared with it; equal scores go to the
+    Both frames have ``id`` and an integer array ``v``; vectors of different lengths are
+    not compared, nor is a query with data rows of its own id. Equal scores go to the
     smaller id. Fewer than k rows are returned where there are no more. Ids are
     taken to be unique; empty vectors and empty frames give no rows.
     """
@@ -172,6 +176,7 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5) -> DataF
         def searched(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             search = Search(*shared.value, k)
             for batch in batches:
+                batch = batch.filter(pc.equal(pc.list_value_length(batch.column(1)), search.vectors.shape[1]))
                 for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                     search.visit(*_arrays(batch.slice(at, ROWS_AT_ONCE)))
             yield from search.results()
@@ -183,12 +188,17 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5) -> DataF
 
 
 def _blocks(queries: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and vectors of at most ``QUERIES_AT_ONCE`` queries at a time."""
-    held: list = []
+    """Ids and vectors of queries of one length, about ``VALUES_AT_ONCE`` components at a time."""
+    held: dict[int, list] = {}
+    values = 0
     for row in queries.toLocalIterator():
-        held.append(row)
-        if len(held) == QUERIES_AT_ONCE:
-            yield np.array([r.id for r in held]), np.array([r.v for r in held], np.int64)
-            held = []
-    if held:
-        yield np.array([r.id for r in held]), np.array([r.v for r in held], np.int64)
+        held.setdefault(len(row.v), []).append(row)
+        values += len(row.v)
+        if values >= VALUES_AT_ONCE:
+            yield from map(_block, held.values())
+            held, values = {}, 0
+    yield from map(_block, held.values())
+
+
+def _block(rows: list) -> tuple[np.ndarray, np.ndarray]:
+    return np.array([r.id for r in rows]), np.array([r.v for r in rows], np.int64)

@@ -30,6 +30,27 @@ def test_search_equals_brute_force(spark):
     assert cover_tree.top_inner_products(scaled.where("id = 0"), scaled.where("id < 3"), 5).count() == 2
 
 
+def test_search_passes_over_most_pairs_of_clustered_vectors(monkeypatch):
+    compared = []
+    compare = cover_tree.Search._compare
+    monkeypatch.setattr(cover_tree.Search, "_compare", lambda self, rows, ids, data: (compared.append(len(rows) * len(ids)), compare(self, rows, ids, data)))
+    rng = np.random.default_rng(4)
+    vectors = np.floor(256 * (rng.normal(size=(80, 8))[rng.integers(0, 80, 8000)] + 0.02 * rng.normal(size=(8000, 8)))).astype(np.int64)
+    ids, queries = np.arange(8000), np.arange(0, 8000, 20)
+    search = cover_tree.Search(queries, vectors[queries], 5)
+    search.visit(ids, vectors)
+    assert sum(compared) < len(queries) * len(ids) / 3
+    scores = vectors[queries] @ vectors.T
+    scores[np.arange(len(queries)), queries] = -(2**62)
+    assert (search.best == -np.sort(-scores, axis=1)[:, :5]).all()
+
+
+def test_search_compares_vectors_of_equal_length_only(spark):
+    frame = spark.createDataFrame([(1, [1, 2]), (2, [3, 4]), (3, [1, 1, 1]), (4, [2, 2, 2]), (5, [9]), (6, [])], "id long, v array<long>")
+    found = {(r.query_id, r.id, r.score) for r in cover_tree.top_inner_products(frame, frame, 5).collect()}
+    assert found == {(1, 2, 11), (2, 1, 11), (3, 4, 6), (4, 3, 6)}
+
+
 def test_lattice_points_are_nearest():
     x = np.random.default_rng(0).normal(size=(300, 8)) * 2
     points = lattice.nearest_lattice_point(x)
@@ -98,6 +119,17 @@ def test_matrix_keeps_its_sums_and_expectation():
     assert large.sum(0).tolist() == [2 * 10**9] * 2 and large.sum(1).tolist() == [3 * 10**9, 10**9]
 
 
+def test_draws_of_any_size_follow_the_exact_law(monkeypatch):
+    rng = np.random.default_rng(6)
+    many = np.array([shards._hypergeometric(10**10, 3 * 10**10, 10**9, rng) for _ in range(8000)])
+    deviation = (10**9 * 0.25 * 0.75 * 39 / 40) ** 0.5
+    assert abs(many.mean() - 2.5e8) < 4 * deviation / 8000**0.5 and abs(many.std() / deviation - 1) < 0.04
+    assert shards._hypergeometric(4 * 10**9, 0, 7, rng) == 7 and shards._hypergeometric(0, 4 * 10**9, 7, rng) == 0
+    monkeypatch.setattr(shards, "NUMPY_DRAWS_BELOW", 0)
+    few = Counter(shards._hypergeometric(5, 900, 400, rng) for _ in range(20000))
+    assert all(abs(few[k] / 20000 - math.comb(5, k) * math.comb(900, 400 - k) / math.comb(905, 400)) < 0.015 for k in range(6))
+
+
 def test_mixing_keeps_every_document_and_the_weights(spark):
     rows = [(i, "w " * (1 + i % 9), "big" if i % 10 < 7 else "mid" if i % 10 < 9 else None, 1) for i in range(4000)]
     rows += [(5000, None, "mid", 1), (5001, "", "lonely", 1)]
