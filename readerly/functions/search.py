@@ -1,12 +1,12 @@
 """Case-insensitive substring search of many terms against many rows.
 
 A LIKE condition between two tables plans as a nested loop (every term against
-every row). Instead, each term contributes one *probe gram*: the first three
-characters of its longest literal run (shorter runs give a 1- or 2-character
-gram). Every searchable row is indexed by the distinct 1-, 2- and 3-character
-substrings of its lower-cased text. Any row that matches a term contains the
-term's literal runs, hence its probe gram, so an equi-join on the gram yields a
-superset of the matches, which LIKE then verifies.
+every row). Instead, a row is indexed by the distinct 1-, 2- and 3-character
+substrings of its lower-cased text, and a term probes one of the *grams* of its
+literal runs: three characters, or a whole shorter run. Any row that matches a term
+contains all of them, so an equi-join on one yields a superset of the matches, which
+LIKE then verifies. Each term probes its rarest gram, and grams that no term has
+leave the index as soon as they are made.
 
 A term with no literal character at all (only ``%``, ``_``) matches exactly the
 rows whose text has at least as many characters as the term has ``_``; those
@@ -28,8 +28,8 @@ _ESC_UND = "\u0003"
 _ESC_BSL = "\u0004"
 
 
-def literal_probe(term: Column) -> Column:
-    """Longest run of characters that a match must contain literally, lower-cased.
+def literal_runs(term: Column) -> Column:
+    """The runs of characters that a match must contain literally, lower-cased.
 
     Escapes are resolved left to right: ``\\\\`` is a backslash, ``\\%`` and ``\\_``
     are literal, ``\\x`` is ``x``; unescaped ``%`` and ``_`` split runs."""
@@ -39,18 +39,18 @@ def literal_probe(term: Column) -> Column:
     t = F.regexp_replace(t, r"\\_", _ESC_UND)
     t = F.regexp_replace(t, r"\\(.)", "$1")
     t = F.regexp_replace(t, r"\\$", "")
-    runs = F.split(t, "[%_]")
-    longest = F.aggregate(
-        runs,
-        F.lit(""),
-        lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc),
+    return F.transform(
+        F.filter(F.split(t, "[%_]"), lambda run: run != ""), lambda run: F.translate(run, _ESC_PCT + _ESC_UND + _ESC_BSL, "%_\\")
     )
-    longest = F.translate(longest, _ESC_PCT + _ESC_UND + _ESC_BSL, "%_\\")
-    return longest
 
 
-def probe_gram(term: Column) -> Column:
-    return F.substring(literal_probe(term), 1, 3)
+def probe_grams(term: Column) -> Column:
+    """The distinct grams of a term: all its three-character pieces, and its shorter runs."""
+
+    def pieces(run: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(run) - 2, F.lit(1))), lambda i: F.substring(run, i, 3))
+
+    return F.array_distinct(F.flatten(F.transform(literal_runs(term), pieces)))
 
 
 def wildcard_min_length(term: Column) -> Column:
@@ -89,7 +89,7 @@ def top_matches(
     """For each distinct ``term``, the docs whose lower-cased text in any of
     ``text_cols`` contains it (LIKE semantics), the ``k`` smallest ``doc_id``s
     ranked 1..k. Returns (term, rank, doc_id)."""
-    terms = terms.select("term").distinct().withColumn("gram", probe_gram(F.col("term")))
+    terms = terms.select("term").distinct().withColumn("grams", probe_grams(F.col("term")))
     pattern = like_contains_pattern(F.col("term"))
 
     cond = F.lit(False)
@@ -97,19 +97,23 @@ def top_matches(
         cond = cond | contains_ignoring_case(F.col(c), pattern)
 
     # Terms with a literal character: gram join, then verify.
-    literal_terms = terms.where(F.length("gram") > 0)
+    asked = terms.select("term", F.explode("grams").alias("gram"))
     index = gram_index(docs, doc_id, text_cols)
-    candidates = literal_terms.join(index, "gram").select("term", doc_id).distinct()
+    frequency = index.join(asked.select("gram").distinct(), "gram", "left_semi").groupBy("gram").count()
+    # A gram that no row has comes first: its term matches nothing.
+    rarity = F.struct(F.coalesce("count", F.lit(0)), "gram")
+    probes = asked.join(frequency, "gram", "left").groupBy("term").agg(F.min_by("gram", rarity).alias("gram"))
+    candidates = probes.join(index, "gram").select("term", doc_id).distinct()
     verified = candidates.join(docs.select(doc_id, *text_cols), doc_id).where(cond).select("term", doc_id)
 
     # Terms made only of wildcards: a length condition.
     lengths = docs.select(
         doc_id,
-        F.greatest(*[F.coalesce(F.length(F.lower(F.col(c))), F.lit(-1)) for c in text_cols]).alias("len"),
+        F.greatest(F.lit(-1), *[F.length(F.lower(F.col(c))) for c in text_cols]).alias("len"),
     ).where(F.col("len") >= 0)
     w_len = Window.partitionBy("len").orderBy(F.col(doc_id))
     shortlist = lengths.withColumn("_r", F.row_number().over(w_len)).where(F.col("_r") <= k).drop("_r")
-    wild_terms = terms.where(F.length("gram") == 0).select("term", wildcard_min_length(F.col("term")).alias("need"))
+    wild_terms = terms.where(F.size("grams") == 0).select("term", wildcard_min_length(F.col("term")).alias("need"))
     wild = wild_terms.join(F.broadcast(shortlist), F.col("len") >= F.col("need")).select("term", doc_id)
 
     found = verified.unionByName(wild)
