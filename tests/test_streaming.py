@@ -82,6 +82,27 @@ def test_shown_history_stream_equals_batch(spark, sf, landed):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_long_session_counts_every_key_and_stores_only_new_ones(spark, scratch_dir):
+    """Made-up views of one account, a minute apart, each with a new key and one that comes back."""
+    schema, start, n = schema_of("app_events"), dt.datetime(2024, 5, 1), 1100
+    rows = []
+    for i in range(n):
+        at = start + dt.timedelta(minutes=i)
+        row = {"seq": i, "ts": at, "received_at": at, "actor_id": 1, "action": "dashboard_view", "book_keys": [f"k{i}", f"r{i % 7}"]}
+        rows.append(tuple(row.get(c) for c in schema.names))
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch_dir}/app_events.parquet")
+    streamed = stream_history.shown_history_stream(spark, scratch_dir, f"{scratch_dir}/stream")
+    batch = history.shown_history(spark.read.parquet(f"{scratch_dir}/app_events.parquet"))
+    for found in (streamed, batch):
+        counts = {r.seq: r.key_counts for r in found.where("seq IN (0, 255, 256, 700, 1099)").collect()}
+        for seq in (0, 255, 256, 700, 1099):
+            again = {f"r{k}": len(range(k, seq + 1, 7)) for k in range(min(seq + 1, 7))}
+            assert counts[seq] == {f"k{i}": 1 for i in range(seq + 1)} | again
+    stored = spark.read.parquet(f"{scratch_dir}/stream/out")
+    wide = [f.name for f in stored.schema if f.dataType.typeName() in ("array", "map")]
+    assert stored.count() == n and stored.select(F.max(F.greatest(*[F.size(c) for c in wide], F.lit(0)))).first()[0] <= history.KEEP
+
+
 def test_social_stream_equals_batch(spark, sf, scratch_dir):
     landers = _land(spark, sf, scratch_dir, 2)
     root = f"{scratch_dir}/social"
