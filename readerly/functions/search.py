@@ -6,7 +6,9 @@ substrings of its lower-cased text, and a term probes one of the *grams* of its
 literal runs: three characters, or a whole shorter run. Any row that matches a term
 contains all of them, so an equi-join on one yields a superset of the matches, which
 LIKE then verifies. Each term probes its rarest gram, and grams that no term has
-leave the index as soon as they are made.
+leave the index as soon as they are made. Only the ``k`` smallest ids are asked for, so
+a term takes its gram's rows in the order of their ids, a stretch at a time, and stops
+once it has ``k`` matches: a common term doesn't meet every row that contains it.
 
 A term with no literal character at all (only ``%``, ``_``) matches exactly the
 rows whose text has at least as many characters as the term has ``_``; those
@@ -22,6 +24,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readerly.functions.exprs import contains_ignoring_case, like_contains_pattern
+from readerly.functions.ranking import keyed_positions
+from readerly.sources.sinks import cut_lineage
+
+# A term's first stretch of rows, as a multiple of k, and how much longer each next one is.
+FIRST_STRETCH = 16
+STRETCH_GROWTH = 8
 
 _ESC_PCT = "\u0002"
 _ESC_UND = "\u0003"
@@ -101,10 +109,20 @@ def top_matches(
     index = gram_index(docs, doc_id, text_cols)
     frequency = index.join(asked.select("gram").distinct(), "gram", "left_semi").groupBy("gram").count()
     # A gram that no row has comes first: its term matches nothing.
-    rarity = F.struct(F.coalesce("count", F.lit(0)), "gram")
-    probes = asked.join(frequency, "gram", "left").groupBy("term").agg(F.min_by("gram", rarity).alias("gram"))
-    candidates = probes.join(index, "gram").select("term", doc_id).distinct()
-    verified = candidates.join(docs.select(doc_id, *text_cols), doc_id).where(cond).select("term", doc_id)
+    rarity = F.struct(F.coalesce("count", F.lit(0)).alias("rows"), "gram")
+    best = asked.join(frequency, "gram", "left").groupBy("term").agg(F.min(rarity).alias("r"))
+    probes = cut_lineage(best.select("term", "r.gram", "r.rows").where(F.col("rows") > 0))
+    postings = cut_lineage(index.join(probes.select("gram").distinct(), "gram", "left_semi").distinct())
+    postings = cut_lineage(keyed_positions(postings, ["gram"], [doc_id], "place"))
+    texts = docs.select(doc_id, *text_cols)
+    verified, start, stretch = None, 0, FIRST_STRETCH * k
+    while verified is None or not probes.isEmpty():
+        near = postings.where((F.col("place") > start) & (F.col("place") <= start + stretch))
+        matches = cut_lineage(probes.join(near, "gram").select("term", doc_id).join(texts, doc_id).where(cond).select("term", doc_id))
+        verified = matches if verified is None else verified.unionByName(matches)
+        start, stretch = start + stretch, stretch * STRETCH_GROWTH
+        full = verified.groupBy("term").count().where(F.col("count") >= k)
+        probes = cut_lineage(probes.where(F.col("rows") > start).join(full, "term", "left_anti"))
 
     # Terms made only of wildcards: a length condition.
     lengths = docs.select(

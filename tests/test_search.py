@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from readerly.functions import search
 from readerly.functions.search import probe_grams, top_matches
 
 
@@ -16,3 +17,22 @@ def test_terms_with_common_and_rare_pieces(spark):
     terms = spark.createDataFrame([("a_xyl",), ("common%name",), ("common%absent",), ("%",)], "term string")
     found = {(r.term, r.rank, r.id) for r in top_matches(terms, docs, "id", ["name"], 2).collect()}
     assert found == {("a_xyl", 1, 50), *[(t, i + 1, i) for t in ("common%name", "%") for i in (0, 1)]}
+
+
+def test_common_terms_stop_early_and_late_matches_are_found(spark, monkeypatch):
+    """Of 3000 names with the same pieces, a term takes few rows if the first ones match, and all if only the last do."""
+    taken = []
+
+    def counted(frame):
+        saved = cut_lineage(frame)
+        if saved.columns == ["term", "id"]:
+            taken.append(saved.count())
+        return saved
+
+    cut_lineage = search.cut_lineage
+    monkeypatch.setattr(search, "cut_lineage", counted)
+    docs = spark.createDataFrame([(i, "abcabd" if i < 2990 else "abdabc") for i in range(3000)], "id long, name string")
+    terms = spark.createDataFrame([("abc",), ("ABC",), ("abd%abc",), ("bda",)], "term string")
+    found = {(r.term, r.rank, r.id) for r in top_matches(terms, docs, "id", ["name"], 2).collect()}
+    assert found == {(t, i + 1, i + first) for t, first in (("abc", 0), ("ABC", 0), ("abd%abc", 2990), ("bda", 2990)) for i in (0, 1)}
+    assert sum(taken) < 200
