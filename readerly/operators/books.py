@@ -355,10 +355,16 @@ def review_details(
     review_unlikes: DataFrame,
 ) -> DataFrame:
     """Reviews by known users of cached books, with author, cached metadata and
-    like and dislike counts."""
+    like and dislike counts.
+
+    The joins run on the reviews' keys alone; the texts, which are most of the
+    table, join the result once."""
+    keys = ["id", "user_id", "book_id"]
     counts = reaction_totals(review_likes, review_unlikes).withColumnRenamed("review_id", "id")
-    return (
-        reviews.join(users.select(F.col("id").alias("user_id"), "username", "profile_img"), "user_id", "inner")
+    details = (
+        reviews.select(*keys).distinct()
+        .join(counts, "id", "left")
+        .join(users.select(F.col("id").alias("user_id"), "username", "profile_img"), "user_id", "inner")
         .join(
             reviewed_books.select(
                 F.col("book_key").alias("book_id"), F.col("title"), F.col("author"), F.col("cover_img"), F.col("genre")
@@ -366,7 +372,11 @@ def review_details(
             "book_id",
             "inner",
         )
-        .join(counts, "id", "left")
+        .withColumnsRenamed({k: f"d_{k}" for k in keys})
+    )
+    same = F.col("id").eqNullSafe(F.col("d_id")) & (F.col("user_id") == F.col("d_user_id")) & (F.col("book_id") == F.col("d_book_id"))
+    return (
+        reviews.join(details, same)
         .select(
             F.col("id").alias("review_id"), "user_id", "book_id", "book_source", "rating", "review_text",
             "created_at", "updated_at", "username", "profile_img", "title", "author", "cover_img",
