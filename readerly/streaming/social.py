@@ -28,6 +28,7 @@ from readerly.operators.notifications import notification_rows
 from readerly.operators.presence import deliveries, presence_changes
 from readerly.operators.reactions import reaction_steps
 from readerly.sources.events import COMMENT_LIKE_ACTIONS, FOLLOW_ACTIONS, PRESENCE_ACTIONS, REACTION_ACTIONS
+from readerly.sources.sinks import cut_lineage
 from readerly.sources.tables import Snapshot
 from readerly.streaming import versions
 from readerly.streaming.source import event_stream, stream_root
@@ -55,7 +56,7 @@ def _overlay(snapshot_pairs: DataFrame, carried: DataFrame, keys: list[str], fla
 
 
 def _latest_per_key(steps: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    last = steps.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*ORDER)).alias("s"))
+    last = steps.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("arrival")).alias("s"))
     return last.select(*keys, *[F.col(f"s.{c}").alias(c) for c in cols])
 
 
@@ -99,31 +100,32 @@ class SocialBatch:
         dislikes = _overlay(s.review_unlikes, state["reactions"], ["user_id", "review_id"], "disliked")
         liked = _overlay(s.comment_likes, state["comment_likes"], ["user_id", "comment_id"], "liked")
 
-        f = follow_steps(ev, followers, s.users, order="arrival")
-        r = reaction_steps(ev, likes, dislikes, s.reviews, s.users, order="arrival")
-        c = comment_like_steps(ev, liked, s.comments, s.users, order="arrival")
+        # Most of the tables below follow from the steps: each kind meets the snapshot once,
+        # and its rows carry their arrival along.
+        f = cut_lineage(follow_steps(ev, followers, s.users, order="arrival"))
+        r = cut_lineage(reaction_steps(ev, likes, dislikes, s.reviews, s.users, order="arrival"))
+        c = cut_lineage(comment_like_steps(ev, liked, s.comments, s.users, order="arrival"))
 
-        notes = notification_rows(f, r, c, s.users).withColumn(
+        notes = cut_lineage(notification_rows(f, r, c, s.users).withColumn(
             "id", (F.lit(self.base_id) + F.col("seq") * 2 + F.col("ordinal")).cast("bigint")
-        ).select(*[x.split(" ")[0] for x in NOTIFICATION_SCHEMA.split(", ")])
+        ).select(*[x.split(" ")[0] for x in NOTIFICATION_SCHEMA.split(", ")]))
 
-        arrival = ev.select("seq", "received_at")
+        arrival = f.select("seq", "arrival.received_at")
         follow_notes = notes.where(F.col("type").isin("follow", "unfollow")).join(arrival, "seq")
-        changes = presence_changes(ev, ORDER, ties=state["ties"])
+        changes = cut_lineage(presence_changes(ev, ORDER, ties=state["ties"]))
         delivered = deliveries(changes, follow_notes, ORDER, current=state["current"])
 
         new_edges = _latest_per_key(
-            f.where(F.col("edge").isNotNull()).join(arrival, "seq"), ["follower_id", "following_id"], ["edge"]
+            f.where(F.col("edge").isNotNull()), ["follower_id", "following_id"], ["edge"]
         )
         new_reactions = _latest_per_key(
-            r.where(F.col("user_id").isNotNull()).join(arrival, "seq"), ["user_id", "review_id"], ["liked", "disliked"]
+            r.where(F.col("user_id").isNotNull()), ["user_id", "review_id"], ["liked", "disliked"]
         )
         new_likes = _latest_per_key(
-            c.where(F.col("user_id").isNotNull()).join(arrival, "seq"), ["user_id", "comment_id"], ["liked"]
-        )
-        new_ties = _latest_per_key(
-            changes.where(F.col("kind") == "register"), ["socket_id"], ["user_id"]
+            c.where(F.col("user_id").isNotNull()), ["user_id", "comment_id"], ["liked"]
         )
+        registered = changes.where(F.col("kind") == "register").withColumn("arrival", F.struct(*ORDER))
+        new_ties = _latest_per_key(registered, ["socket_id"], ["user_id"])
         # Each user's socket after the batch: ask at the end of the batch.
         users_seen = changes.select("user_id").union(state["current"].select("user_id")).distinct()
         end = users_seen.select(

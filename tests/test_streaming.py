@@ -155,3 +155,13 @@ def test_trending_books_survive_a_restart_and_files_weeks_late(spark, sf, scratc
     for land in landers[:2]:
         land()
     assert_same(trending.trending_books_stream(spark, scratch_dir, root, max_files_per_trigger=1), sf, trending.TRENDING_BOOKS_SQL)
+
+
+def test_social_batch_meets_the_snapshot_once(spark, odd, scratch_dir, monkeypatch):
+    """The tables that a batch writes come from its kept steps: none reads the snapshot again."""
+    written = {}
+    monkeypatch.setattr(social.versions, "commit", lambda spark, root, batch_id, tables: written.update(tables))
+    events = spark.read.schema(schema_of("app_events")).parquet(f"{odd}/app_events.parquet")
+    social.SocialBatch(spark, odd, scratch_dir)(events.dropDuplicates(["seq"]), 0)
+    assert {name: table.inputFiles() for name, table in written.items()} == {name: [] for name in written}
+    assert written["notifications"].count() > 0
