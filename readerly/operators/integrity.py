@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readerly.functions.frames import spread
+
 # Primary key columns of each table (pairs for the two like tables).
 PRIMARY_KEYS = {
     "users": ("id",),
@@ -94,11 +96,11 @@ def _report(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
     )
 
 
-def _duplicates(df: DataFrame, table: str, cols: tuple[str, ...], rule: str) -> DataFrame:
+def _duplicates(df: DataFrame, rows: int, table: str, cols: tuple[str, ...], rule: str) -> DataFrame:
     present = F.lit(True)
     for c in cols:
         present = present & F.col(c).isNotNull()
-    keyed = df.where(present)
+    keyed = spread(df.where(present).select(*dict.fromkeys([*cols, *PRIMARY_KEYS[table]])), rows, *cols)
     dups = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).drop("n")
     return _report(keyed.join(dups, list(cols), "left_semi"), table, rule, ":".join(cols))
 
@@ -124,14 +126,17 @@ def _row_rule_breaches(df: DataFrame, table: str) -> DataFrame:
 def validate_snapshot(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, rule, column, row key) breach with the number of
     identical reports; a clean snapshot gives no rows."""
+    rows = {t: df.count() for t, df in tables.items()}
     parts: list[DataFrame] = [_row_rule_breaches(tables[t], t) for t in NOT_NULL]
     for table, cols in PRIMARY_KEYS.items():
-        parts.append(_duplicates(tables[table], table, cols, "unique"))
+        parts.append(_duplicates(tables[table], rows[table], table, cols, "unique"))
     for table, cols in UNIQUE:
-        parts.append(_duplicates(tables[table], table, cols, "unique"))
+        parts.append(_duplicates(tables[table], rows[table], table, cols, "unique"))
     for child, c, parent, pc in FOREIGN_KEYS:
         parents = tables[parent].select(F.col(pc).alias(c)).where(F.col(c).isNotNull())
-        orphans = tables[child].where(F.col(c).isNotNull()).join(parents, c, "left_anti")
+        children = tables[child].where(F.col(c).isNotNull()).select(*dict.fromkeys([c, *PRIMARY_KEYS[child]]))
+        most = max(rows[child], rows[parent])
+        orphans = spread(children, most, c).join(spread(parents, most, c), c, "left_anti")
         parts.append(_report(orphans, child, "foreign_key", c))
     report = parts[0]
     for p in parts[1:]:
