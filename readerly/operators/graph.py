@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from readerly.functions.frames import spread
 from readerly.functions.ranking import keyed_positions
 from readerly.sources.sinks import cut_lineage
 
@@ -30,17 +31,16 @@ def suggest_follows(users: DataFrame, followers: DataFrame, n: int = 10, heavy_p
     people = users.select(F.col("id").alias("user_id")).distinct()
     followed = edges.groupBy(F.col("following_id").alias("middle")).agg(F.count("*").alias("into"))
     follows = edges.groupBy(F.col("follower_id").alias("middle")).agg(F.count("*").alias("out"))
-    heavy = cut_lineage(
-        followed.join(follows, "middle").where(F.col("into").cast("double") * F.col("out") > heavy_paths).select("middle")
-    )
+    through = cut_lineage(followed.join(follows, "middle").withColumn("ways", F.col("into").cast("double") * F.col("out")))
+    heavy = through.where(F.col("ways") > heavy_paths).select("middle")
+    ways = int(through.where(F.col("ways") <= heavy_paths).agg(F.sum("ways")).first()[0] or 0)
     first = edges.select(F.col("follower_id").alias("user_id"), F.col("following_id").alias("middle")).join(people, "user_id", "left_semi")
     second = edges.select(F.col("follower_id").alias("middle"), F.col("following_id").alias("candidate_id")).join(
         people.withColumnRenamed("user_id", "candidate_id"), "candidate_id", "left_semi"
     )
-    light = (
-        first.join(heavy, "middle", "left_anti").join(second, "middle").where("user_id != candidate_id")
-        .groupBy("user_id", "candidate_id").agg(F.count("*").alias("light"))
-    )
+    pair = ["user_id", "candidate_id"]
+    found = first.join(heavy, "middle", "left_anti").join(second, "middle").where("user_id != candidate_id").select(*pair)
+    light = spread(found, ways, *pair).groupBy(*pair).agg(F.count("*").alias("light"))
     # The heavy accounts that each user follows, and those that follow each candidate.
     of_user = cut_lineage(first.join(heavy, "middle", "left_semi").groupBy("user_id").agg(F.array_sort(F.collect_list("middle")).alias("heavy")))
     to_candidate = second.join(heavy, "middle", "left_semi")
@@ -59,10 +59,10 @@ def suggest_follows(users: DataFrame, followers: DataFrame, n: int = 10, heavy_p
     offered = reach.join(ranked, ["heavy", "place"]).where("user_id != candidate_id").select("user_id", "candidate_id", "mutuals")
 
     # A candidate found both ways is undercounted by the second, so the larger count is the true one.
-    every = counted.unionByName(offered).groupBy("user_id", "candidate_id").agg(F.max("mutuals").alias("mutuals"))
+    every = spread(counted.unionByName(offered), ways, *pair).groupBy(*pair).agg(F.max("mutuals").alias("mutuals"))
     known = edges.select(F.col("follower_id").alias("user_id"), F.col("following_id").alias("candidate_id"))
     best = Window.partitionBy("user_id").orderBy(F.desc("mutuals"), "candidate_id")
-    top = every.join(known, ["user_id", "candidate_id"], "left_anti").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    top = every.join(known, pair, "left_anti").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
     names = users.groupBy(F.col("id").alias("candidate_id")).agg(F.min("username").alias("username"))
     return top.join(names, "candidate_id").select("user_id", "rank", "candidate_id", "username", "mutuals")
 

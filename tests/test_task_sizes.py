@@ -7,6 +7,7 @@ import re
 import pytest
 
 from readerly.functions import frames
+from readerly.operators.graph import suggest_follows
 from readerly.operators.integrity import NOT_NULL, validate_snapshot
 from readerly.sources.schemas import schema_of
 
@@ -22,6 +23,21 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(frames, "ROWS_IN_TASK", 10)
 
 
+def test_suggest_follows_by_number_of_ways(spark, small_tasks):
+    users = spark.range(1, 41).selectExpr("id", "concat('u', id) username")
+    followers = spark.range(40).selectExpr("id % 20 + 1 follower_id", "(id * 7 + id div 20) % 40 + 1 following_id")
+    got = suggest_follows(users, followers)
+    assert _most_dealt(got) > 1
+    edges = {(r[0], r[1]) for r in followers.collect() if r[0] != r[1]}
+    ways = {(a, d): sum((a, m) in edges and (m, d) in edges for m in range(1, 41))
+            for a in range(1, 41) for d in range(1, 41) if a != d and (a, d) not in edges}
+    want = set()
+    for a in range(1, 41):
+        best = sorted((-n, d) for (x, d), n in ways.items() if x == a and n)[:10]
+        want |= {(a, k + 1, d, f"u{d}", -n) for k, (n, d) in enumerate(best)}
+    assert want and {tuple(r) for r in got.collect()} == want
+
+
 def test_validate_snapshot_by_number_of_rows(spark, small_tasks):
     tables = {t: spark.createDataFrame([], schema_of(t)) for t in NOT_NULL}
     tables["users"] = spark.range(100).selectExpr(
