@@ -1,14 +1,15 @@
 """Case-insensitive substring search of many terms against many rows.
 
 A LIKE condition between two tables plans as a nested loop (every term against
-every row). Instead, a row is indexed by the distinct 1-, 2- and 3-character
-substrings of its lower-cased text, and a term probes one of the *grams* of its
-literal runs: three characters, or a whole shorter run. Any row that matches a term
-contains all of them, so an equi-join on one yields a superset of the matches, which
-LIKE then verifies. Each term probes its rarest gram, and grams that no term has
-leave the index as soon as they are made. Only the ``k`` smallest ids are asked for, so
-a term takes its gram's rows in the order of their ids, a stretch at a time, and stops
-once it has ``k`` matches: a common term doesn't meet every row that contains it.
+every row). Instead, a row is indexed by the distinct substrings of its lower-cased
+text, and a term probes one of the *grams* of its literal runs: whole runs, or pieces of
+``LONGEST_GRAM`` characters of longer ones. Any row that matches a term contains all of
+them, so an equi-join on one yields a superset of the matches, which LIKE then verifies.
+For a usual term, without wildcards, the gram is the term, and its rows are the matches.
+Each term probes its rarest gram, and grams that no term has leave the index as soon as
+they are made. Only the ``k`` smallest ids are asked for, so a term takes its gram's rows
+in the order of their ids, a stretch at a time, and stops once it has ``k`` matches: a
+common term doesn't meet every row that contains it.
 
 A term with no literal character at all (only ``%``, ``_``) matches exactly the
 rows whose text has at least as many characters as the term has ``_``; those
@@ -24,12 +25,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readerly.functions.exprs import contains_ignoring_case, like_contains_pattern
+from readerly.functions.frames import spread
 from readerly.functions.ranking import keyed_positions
 from readerly.sources.sinks import cut_lineage
 
 # A term's first stretch of rows, as a multiple of k, and how much longer each next one is.
-FIRST_STRETCH = 16
-STRETCH_GROWTH = 8
+FIRST_STRETCH = 1
+STRETCH_GROWTH = 16
+LONGEST_GRAM = 12
+# About as many grams come from one text.
+GRAMS_OF_TEXT = 100
 
 _ESC_PCT = "\u0002"
 _ESC_UND = "\u0003"
@@ -52,11 +57,12 @@ def literal_runs(term: Column) -> Column:
     )
 
 
-def probe_grams(term: Column) -> Column:
-    """The distinct grams of a term: all its three-character pieces, and its shorter runs."""
+def probe_grams(term: Column, longest: int = 3) -> Column:
+    """The distinct grams of a term: all its pieces of ``longest`` characters, and its shorter runs."""
 
     def pieces(run: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(run) - 2, F.lit(1))), lambda i: F.substring(run, i, 3))
+        last = F.greatest(F.length(run) - longest + 1, F.lit(1))
+        return F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(run, i, longest))
 
     return F.array_distinct(F.flatten(F.transform(literal_runs(term), pieces)))
 
@@ -66,23 +72,20 @@ def wildcard_min_length(term: Column) -> Column:
     return F.length(term) - F.length(F.regexp_replace(term, "_", ""))
 
 
-def _grams(text: Column) -> Column:
-    """Distinct 1-, 2- and 3-character substrings of a lower-cased text."""
+def _grams(text: Column, sizes: Sequence[int]) -> Column:
+    """The substrings of a lower-cased text that have one of ``sizes``."""
     t = F.lower(text)
-    parts = []
-    for n in (1, 2, 3):
-        parts.append(
-            F.when(
-                F.length(t) >= n,
-                F.transform(F.sequence(F.lit(1), F.length(t) - n + 1), lambda i: F.substring(t, i, n)),
-            ).otherwise(F.array().cast("array<string>"))
-        )
-    return F.array_distinct(F.concat(*parts))
-
-
-def gram_index(docs: DataFrame, doc_id: str, text_cols: Sequence[str]) -> DataFrame:
-    """(gram, doc_id) for every distinct gram of the searchable columns."""
-    all_grams = F.array_distinct(F.flatten(F.array(*[F.coalesce(_grams(F.col(c)), F.array().cast("array<string>")) for c in text_cols])))
+
+    def of_size(n: Column) -> Column:
+        starts = F.when(F.length(t) >= n, F.sequence(F.lit(1), F.length(t) - n + 1))
+        return F.coalesce(F.transform(starts, lambda i: t.substr(i, n)), F.array().cast("array<string>"))
+
+    return F.flatten(F.transform(F.array(*[F.lit(n) for n in sizes]).cast("array<int>"), of_size))
+
+
+def gram_index(docs: DataFrame, doc_id: str, text_cols: Sequence[str], sizes: Sequence[int]) -> DataFrame:
+    """(gram, doc_id) for every distinct gram of the searchable columns that has one of ``sizes``."""
+    all_grams = F.array_distinct(F.concat(*[_grams(F.col(c), sizes) for c in text_cols]))
     return docs.select(doc_id, F.explode(all_grams).alias("gram"))
 
 
@@ -97,7 +100,7 @@ def top_matches(
     """For each distinct ``term``, the docs whose lower-cased text in any of
     ``text_cols`` contains it (LIKE semantics), the ``k`` smallest ``doc_id``s
     ranked 1..k. Returns (term, rank, doc_id)."""
-    terms = terms.select("term").distinct().withColumn("grams", probe_grams(F.col("term")))
+    terms = cut_lineage(terms.select("term").distinct().withColumn("grams", probe_grams(F.col("term"), LONGEST_GRAM)))
     pattern = like_contains_pattern(F.col("term"))
 
     cond = F.lit(False)
@@ -106,15 +109,18 @@ def top_matches(
 
     # Terms with a literal character: gram join, then verify.
     asked = terms.select("term", F.explode("grams").alias("gram"))
-    index = gram_index(docs, doc_id, text_cols)
-    frequency = index.join(asked.select("gram").distinct(), "gram", "left_semi").groupBy("gram").count()
+    sizes = [r[0] for r in asked.select(F.length("gram")).distinct().collect()]
+    texts = docs.select(doc_id, *text_cols)
+    index = gram_index(spread(texts, texts.count() * GRAMS_OF_TEXT, doc_id), doc_id, text_cols, sizes)
+    postings = cut_lineage(index.join(asked.select("gram").distinct(), "gram", "left_semi"))
+    # Texts take a few times the room of ids when they are sorted.
+    postings = spread(postings, 4 * postings.count(), "gram").distinct()
+    frequency = postings.groupBy("gram").count()
     # A gram that no row has comes first: its term matches nothing.
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("rows"), "gram")
     best = asked.join(frequency, "gram", "left").groupBy("term").agg(F.min(rarity).alias("r"))
     probes = cut_lineage(best.select("term", "r.gram", "r.rows").where(F.col("rows") > 0))
-    postings = cut_lineage(index.join(probes.select("gram").distinct(), "gram", "left_semi").distinct())
     postings = cut_lineage(keyed_positions(postings, ["gram"], [doc_id], "place"))
-    texts = docs.select(doc_id, *text_cols)
     verified, start, stretch = None, 0, FIRST_STRETCH * k
     while verified is None or not probes.isEmpty():
         near = postings.where((F.col("place") > start) & (F.col("place") <= start + stretch))

@@ -36,3 +36,23 @@ def test_common_terms_stop_early_and_late_matches_are_found(spark, monkeypatch):
     found = {(r.term, r.rank, r.id) for r in top_matches(terms, docs, "id", ["name"], 2).collect()}
     assert found == {(t, i + 1, i + first) for t, first in (("abc", 0), ("ABC", 0), ("abd%abc", 2990), ("bda", 2990)) for i in (0, 1)}
     assert sum(taken) < 200
+
+
+def test_a_term_meets_only_rows_that_contain_all_of_it(spark, monkeypatch):
+    """All pieces of three characters of the terms are common, the terms themselves are not."""
+    places = []
+
+    def counted(frame):
+        saved = cut_lineage(frame)
+        if "place" in saved.columns:
+            places.append(saved.count())
+        return saved
+
+    cut_lineage = search.cut_lineage
+    monkeypatch.setattr(search, "cut_lineage", counted)
+    rows = [(i, ("abcd bcde", "cdef")[i % 2]) for i in range(400)] + [(400, "xabcdefx"), (401, "a long name: abcdef, abcdefg")]
+    docs = spark.createDataFrame(rows, "id long, name string")
+    terms = spark.createDataFrame([("abcdef",), ("Long name: abcdef, a",), ("long name: abcdef, b",)], "term string")
+    found = {(r.term, r.rank, r.id) for r in top_matches(terms, docs, "id", ["name"], 2).collect()}
+    assert found == {("abcdef", 1, 400), ("abcdef", 2, 401), ("Long name: abcdef, a", 1, 401)}
+    assert sum(places) < 20
