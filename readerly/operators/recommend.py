@@ -261,31 +261,28 @@ def recommend_books(
 
     Each later tier is drawn only for users still short, for just the number they
     lack, and leaves out their earlier picks. What a tier gives is saved before the
-    next one reads it."""
+    next one reads it. Until the last join a pick has only the hash of its description,
+    so that long texts aren't saved and shuffled once for each user who gets the book."""
+    text_id = F.xxhash64("description")
     stats = catalog_rating_stats(reviewed_books, custom_books, reviews)
     people = users.select(
         F.col("id").alias("user_id"), F.lit(n).alias("short"), F.coalesce(F.size("favorite_genres") > 0, F.lit(False)).alias("has_fav")
     )
-    pools = candidate_pools(users, reviewed_books, custom_books, reviews, excluded)
+    pools = candidate_pools(users, reviewed_books, custom_books, reviews, excluded).withColumn("description", text_id)
     t1 = cut_lineage(genre_picks(pools, seed, n).select(
-        "user_id", "book_key", "source", "description", F.lit(1).alias("tier"), F.lit(0).alias("sub"),
+        "user_id", "book_key", "source", F.col("description").alias("text_id"), F.lit(1).alias("tier"), F.lit(0).alias("sub"),
         F.col("slot").cast("bigint").alias("rank"),
     ))
     short = _still_short(people.select("user_id", "short"), t1)
     t2 = _subject_ranked(_favourites(users).join(short, "user_id"), subject_works, _also_excluding(excluded, t1), seed)
     t2 = t2.select(
-        "user_id", "book_key", F.lit("api").alias("source"), F.lit(NO_DESCRIPTION).alias("description"),
+        "user_id", "book_key", F.lit("api").alias("source"), F.lit(None).cast("bigint").alias("text_id"),
         F.lit(2).alias("tier"), F.lit(0).alias("sub"), F.col("rank").cast("bigint"),
     )
     filled = cut_lineage(t1.unionByName(t2))
     short = cut_lineage(_still_short(people.select("user_id", "short"), filled))
     t3 = _fallbacks(short, reviewed_books, custom_books, subject_works, _also_excluding(excluded, filled), seed)
-    local_desc = stats.groupBy("book_key").agg(F.min_by("description", F.col("origin")).alias("local_desc"))
-    t3 = t3.join(local_desc, "book_key", "left").select(
-        "user_id", "book_key", "source",
-        F.when(F.col("source") == "api", F.lit(NO_DESCRIPTION)).otherwise(F.col("local_desc")).alias("description"),
-        F.lit(3).alias("tier"), "sub", "rank",
-    )
+    t3 = t3.select("user_id", "book_key", "source", F.lit(None).cast("bigint").alias("text_id"), F.lit(3).alias("tier"), "sub", "rank")
     rows = filled.unionByName(t3).withColumn("slot", _slot("tier", "sub", "rank"))
     from_pools = t1.groupBy("user_id").agg(F.count(F.lit(1)).alias("c1"))
     few = F.col("has_fav") & (F.coalesce("c1", F.lit(0)) < 4)
@@ -293,13 +290,20 @@ def recommend_books(
         short.select("user_id", F.lit(True).alias("entered")), "user_id", "left"
     ).select("user_id", (few | F.coalesce("entered", F.lit(False))).alias("used_fallback"))
     featured = works.select("book_key", F.col("description").alias("work_desc"))
-    description = F.when(
-        (F.col("slot") == 1) & (F.col("source") == "api"),
-        F.coalesce(F.nullif("work_desc", F.lit("")), F.lit(NO_DESCRIPTION)),
-    ).otherwise(F.col("description"))
-    return rows.join(flags, "user_id", "left").join(featured, "book_key", "left").select(
+    texts = stats.where(F.col("book_key").isNotNull()).groupBy("book_key").agg(
+        F.min_by("description", "origin").alias("local_desc"),
+        F.map_from_entries(F.collect_set(F.struct(text_id.alias("text_id"), "description"))).alias("texts"),
+    )
+    listed = (F.col("tier") >= 2) & (F.col("source") == "api")
+    description = (
+        F.when((F.col("slot") == 1) & (F.col("source") == "api"), F.coalesce(F.nullif("work_desc", F.lit("")), F.lit(NO_DESCRIPTION)))
+        .when(listed, F.lit(NO_DESCRIPTION))
+        .when(F.col("tier") == 1, F.try_element_at("texts", F.col("text_id")))
+        .otherwise(F.col("local_desc"))
+    )
+    return rows.join(flags, "user_id", "left").join(texts, "book_key", "left").join(featured, "book_key", "left").select(
         "user_id", F.col("slot").alias("position"), "book_key", "source", F.col("tier").cast("int").alias("tier"),
-        ((F.col("tier") >= 2) & (F.col("source") == "api")).alias("is_new"), description.alias("description"),
+        listed.alias("is_new"), description.alias("description"),
         F.coalesce("used_fallback", F.lit(False)).alias("used_fallback"),
     )
 

@@ -9,8 +9,10 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from readerly.operators import recommend
 from readerly.plans import recommendations as rec
 from readerly.sources import catalog
+from readerly.sources.schemas import schema_of
 from readerly.sources.tables import Snapshot
 
 
@@ -147,3 +149,36 @@ def test_dashboard_rows(spark, sample):
 def test_more_than_five_fallbacks(spark, sample):
     picks = rec.random_picks(spark, sample, needed=12)
     assert picks.groupBy("user_id").agg(F.count("*").alias("n"), F.countDistinct("book_key").alias("d")).where("n != 12 OR d != 12").count() == 0
+
+
+def test_descriptions_join_the_picks_last(spark, monkeypatch):
+    """A book's text is not saved again for each user who gets it, and every pick has the text of its own row."""
+    saved = []
+
+    def noted(frame):
+        saved.append(cut_lineage(frame))
+        return saved[-1]
+
+    cut_lineage = recommend.cut_lineage
+    monkeypatch.setattr(recommend, "cut_lineage", noted)
+    tables = {name: spark.createDataFrame([], schema_of(name)) for name in ("users", "reviewed_books", "custom_books", "reviews")}
+
+    def rows(name, n, **columns):
+        frame = spark.range(n).withColumn("i", F.col("id"))
+        given = {c: F.expr(columns[c]) if c in columns else F.lit(None) for c in tables[name].columns}
+        tables[name] = frame.select(*[given[f.name].cast(f.dataType).alias(f.name) for f in tables[name].schema])
+
+    rows("users", 6, id="i", username="'u'", email="'e'", favorite_genres="if(i < 4, array('Art'), null)")
+    rows("reviewed_books", 4, book_key="concat('B', i)", title="'t'", source="'api'", genre="array('Art')", description="if(i = 0, '', concat('cached text ', i))")
+    rows("custom_books", 3, id="i", book_key="concat('C', i)", title="'t'", author="'a'", genre="array('Art')", description="concat('custom text ', i)")
+    listings = spark.createDataFrame([], "slug string, book_key string, title string, author string, cover_img string, listing_rank int")
+    works = spark.createDataFrame([("B1", "work text 1")], "book_key string, description string")
+    excluded = spark.createDataFrame([], "user_id long, excluded array<string>")
+    got = recommend.recommend_books(*tables.values(), listings, works, excluded).collect()
+    assert len(got) == 30 and {r.tier for r in got} == {1, 3}
+    for r in got:
+        kind, i = ("cached", "custom")[r.book_key[0] == "C"], r.book_key[1]
+        own = recommend.NO_DESCRIPTION if r.book_key == "B0" else f"{kind} text {i}"
+        featured = "work text 1" if i == "1" else recommend.NO_DESCRIPTION
+        assert r.description == (featured if r.position == 1 and r.source == "api" else own)
+    assert saved and not any(" text " in str(row) for frame in saved for row in frame.collect())
