@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readerly.functions.exprs import genre_slug, seeded_rank_key
+from readerly.functions.frames import spread
 from readerly.operators.history import EXCLUDE, excluded_keys
 from readerly.operators.ratings import catalog_rating_stats, user_rating_metrics
 from readerly.sources.sinks import cut_lineage
@@ -55,10 +56,19 @@ def _drawn(people: DataFrame, numbered: DataFrame, group: list[str], take: int,
     """(user_id, ``group``, book_key): ``take`` successive books of each group from a random start, or all if fewer."""
     start = F.pmod(seeded_rank_key(seed, F.lit("start"), F.col("user_id"), *group), F.col("total"))
     steps = F.sequence(F.lit(0).cast("bigint"), F.least(F.lit(take).cast("bigint"), F.col("total")) - 1)
+    # Successive books are kept in blocks, so that a user meets a few blocks and not each book on its own.
+    block = lambda position: F.floor(position / take)
+    blocks = numbered.groupBy(*group, block(F.col("position")).alias("block")).agg(
+        F.collect_list(F.struct("position", "book_key")).alias("books")
+    )
     places = people.join(numbered.select(*group, "total").distinct(), group).withColumn("start", start)
-    places = places.select("user_id", *group, "total", "start", F.explode(steps).alias("step"))
-    places = places.withColumn("position", (F.col("start") + F.col("step")) % F.col("total"))
-    return places.select("user_id", *group, "position").join(numbered.drop("total"), [*group, "position"]).drop("position")
+    met = F.array_distinct(F.transform(steps, lambda step: block((F.col("start") + step) % F.col("total"))))
+    places = places.select("user_id", *group, "total", "start", F.explode(met).alias("block")).join(blocks, [*group, "block"])
+    own = F.filter("books", lambda b: F.pmod(b["position"] - F.col("start"), F.col("total")) < take)
+    drawn = places.select("user_id", *group, F.transform(own, lambda b: b["book_key"]).alias("books"))
+    # Dealt by user while the books are still together: what follows compares the books of one user.
+    drawn = spread(drawn, people.count() * take, "user_id")
+    return drawn.select("user_id", *group, F.explode("books").alias("book_key"))
 
 
 def _favourites(users: DataFrame) -> DataFrame:

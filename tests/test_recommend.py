@@ -182,3 +182,23 @@ def test_descriptions_join_the_picks_last(spark, monkeypatch):
         featured = "work text 1" if i == "1" else recommend.NO_DESCRIPTION
         assert r.description == (featured if r.position == 1 and r.source == "api" else own)
     assert saved and not any(" text " in str(row) for frame in saved for row in frame.collect())
+
+
+def test_successive_books_are_met_in_blocks(spark):
+    """Each user gets ``take`` successive books of the circle, but is not joined with each of them on its own."""
+    books = spark.range(50).selectExpr("if(id < 47, 'long', 'short') genre", "concat('B', id) book_key")
+    numbered = recommend._numbered(books, ["genre"], 3).localCheckpoint()
+    people = spark.range(200).selectExpr("id user_id", "explode(array('long', 'short', 'none')) genre")
+    drawn = recommend._drawn(people, numbered, ["genre"], 10, 3)
+    place = {r.book_key: r.position for r in numbered.collect()}
+    got = {}
+    for r in drawn.collect():
+        got.setdefault((r.user_id, r.genre), []).append(place[r.book_key])
+    assert len(got) == 400
+    for (_, genre), places in got.items():
+        total, size = (47, 10) if genre == "long" else (3, 3)
+        assert any(sorted(places) == sorted((start + i) % total for i in range(size)) for start in range(total))
+    assert len({tuple(sorted(places)) for (_, genre), places in got.items() if genre == "long"}) > 30
+    joins = [line for line in drawn._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [" in line]
+    keys = [line.split("Join [")[1].split("]")[0] for line in joins]
+    assert any("block" in k for k in keys) and not any("position" in k for k in keys)
