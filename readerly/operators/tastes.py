@@ -24,6 +24,8 @@ TASTE_GROUPS = 256
 SEED = 7
 # Readers and books with few ratings keep close to the mean, as if they had this many average ones.
 AVERAGE_RATINGS = 3
+# Well-liked books that are ranked first, for each place of a group's list.
+LIKED_FIRST = 4
 
 PICKS = "user_id long, position int, book_key string, rating decimal(2,1), predicted double"
 
@@ -55,6 +57,12 @@ def _dot(one: str, other: str, size: int) -> Column:
     return total
 
 
+def _first_books(valued: DataFrame, length: int) -> DataFrame:
+    """The ``length`` books of each group with the highest ``value``, and their ``place``."""
+    order = Window.partitionBy("group").orderBy(F.desc("value"), "book_key")
+    return valued.select("group", "book_key", "value", F.row_number().over(order).alias("place")).where(F.col("place") <= length)
+
+
 class Tastes:
     """What is learnt from ``user_id, book_key, rating``.
 
@@ -92,16 +100,29 @@ class Tastes:
         own = F.lit(self.mean) + F.col("reader_leaning") + F.coalesce("book_leaning", F.lit(0.0))
         return known.withColumn("predicted", own + _dot("taste", "book_taste", self.factors)).select(*pairs.columns, "predicted")
 
+    def _contenders(self, length: int) -> DataFrame:
+        """The books that can be among the first ``length`` of a group, with their ``value`` to it.
+
+        Some well-liked books are ranked first. The last of them that a group still needs
+        sets what a book must be worth to it, so few of the others have to be sorted."""
+        groups = F.explode(F.sequence(F.lit(0), F.lit(self.groups.count() - 1)))
+        value = F.col("book_leaning") + _dot("taste", "book_taste", self.factors)
+
+        def valued(books: DataFrame, tastes: DataFrame) -> DataFrame:
+            return books.withColumn("group", groups).join(F.broadcast(tastes), "group").withColumn("value", value)
+
+        liked = self.books.orderBy(F.desc("book_leaning"), "book_key").limit(LIKED_FIRST * length)
+        last = _first_books(valued(liked, self.groups), length).where(F.col("place") == length)
+        asking = self.groups.join(last.select("group", F.col("value").alias("least")), "group", "left")
+        enough = F.col("least").isNull() | (F.col("value") >= F.col("least"))
+        return valued(self.books, asking).where(enough).select("group", "book_key", "value")
+
     def best_books(self, shelf: DataFrame, n: int) -> DataFrame:
         """The ``n`` books with the highest estimates that are not on the reader's shelf."""
         sizes = self.readers.join(shelf.groupBy("user_id").agg(F.count("*").alias("owned")), "user_id")
         # Nobody looks further down a group's list than the largest shelf makes necessary.
         furthest = n + (sizes.agg(F.max("owned")).first()[0] or 0)
-        listed = self.books.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(self.groups.count() - 1))))
-        value = F.col("book_leaning") + _dot("taste", "book_taste", self.factors)
-        order = Window.partitionBy("group").orderBy(F.desc("value"), "book_key")
-        listed = listed.join(F.broadcast(self.groups), "group").select("group", "book_key", value.alias("value"))
-        listed = cut_lineage(listed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= furthest))
+        listed = cut_lineage(_first_books(self._contenders(furthest), furthest))
         reach = sizes.withColumn("place", F.explode(F.sequence(F.lit(1), (F.col("owned") + n).cast("int"))))
         found = reach.join(listed, ["group", "place"]).join(shelf.select("user_id", "book_key"), ["user_id", "book_key"], "left_anti")
         first = Window.partitionBy("user_id").orderBy("place")

@@ -162,3 +162,21 @@ def test_picks_are_the_highest_estimates(spark, sf):
 def test_no_ratings_no_picks(spark):
     empty = spark.createDataFrame([(1, 2, "b", None, None)], "id long, user_id long, book_key string, rating decimal(2,1), rated_at timestamp_ntz")
     assert tastes.taste_recommendations(empty).count() == 0
+
+
+def test_groups_sort_only_books_that_can_be_listed(spark):
+    learnt = object.__new__(tastes.Tastes)
+    learnt.factors = 2
+    # Made-up leanings and tastes; every value comes twice, so lists end within ties.
+    books = [(f"b{i:03d}", (i // 2 % 50) / 10, [(i // 2 % 7) / 10, (i // 2 % 3) / 10]) for i in range(400)]
+    groups = [(g, [g / 4, 1 - g / 4]) for g in range(5)]
+    learnt.books = spark.createDataFrame(books, "book_key string, book_leaning double, book_taste array<double>")
+    learnt.groups = spark.createDataFrame(groups, "group int, taste array<double>")
+    for length in (5, 400, 500):
+        found = {}
+        for group, key, value in learnt._contenders(length).collect():
+            found.setdefault(group, []).append((-value, key))
+        assert length > 5 or sum(map(len, found.values())) < len(books) * len(groups) / 4
+        for group, taste in groups:
+            every = sorted((-(leaning + (0.0 + taste[0] * own[0] + taste[1] * own[1])), key) for key, leaning, own in books)
+            assert [key for _, key in sorted(found[group])[:length]] == [key for _, key in every[:length]]
