@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from readerly.functions import frames
 from readerly.operators.graph import suggest_follows
 from readerly.operators.integrity import NOT_NULL, validate_snapshot
+from readerly.sources.events import aimed_at_standing_rows
 from readerly.sources.schemas import schema_of
 
 
@@ -49,3 +51,20 @@ def test_validate_snapshot_by_number_of_rows(spark, small_tasks):
     rows = {tuple(r) for r in got.collect()}
     assert {r for r in rows if r[0] == "users"} == {("users", "unique", "username", k, 1) for k in ("0", "99")}
     assert {r[3] for r in rows if r[2] == "user_id"} == {f"{i}:{i}" for i in range(100, 110)}
+
+
+def test_events_without_an_id_are_spread(spark):
+    events = spark.range(1, 1001).selectExpr("id seq", "'dashboard_view' action", "bigint(null) target_id")
+    lives = spark.range(1, 100).selectExpr("id", "bigint(5) born_seq", "bigint(null) died_seq")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = aimed_at_standing_rows(events, lives, "target_id", ["follow"])
+        tasks = found.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in tasks) == 1000
+    assert max(r["count"] for r in tasks) < 300
