@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readerly.functions.frames import joined_by_number
 from readerly.sources.events import commands
 from readerly.sources.sinks import max_id, serial_ids
 
@@ -87,7 +88,7 @@ def _deletes(events: DataFrame, comments: DataFrame) -> DataFrame:
     owners = comments.select(F.col("id").alias("comment_id"), F.col("user_id").alias("owner")).dropDuplicates(
         ["comment_id"]
     )
-    d = dels.join(owners, "comment_id", "left")
+    d = joined_by_number(dels, owners, comments.count(), "comment_id")
     by_owner = d.where(F.col("actor_id").isNotNull() & (F.col("actor_id") == F.col("owner")))
     first = by_owner.groupBy("comment_id").agg(F.min("seq").alias("first_seq"))
     d = d.join(first, "comment_id", "left")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readerly.functions.frames import joined_by_number
 from readerly.functions.ranking import keyed_running_sum
 from readerly.functions.toggles import switch_states
 from readerly.sources.events import COMMENT_LIKE_ACTIONS, commands
@@ -37,7 +38,7 @@ def comment_like_steps(
     )
     a = F.col("action")
     s = (
-        cmds.join(authors, "comment_id", "left")
+        joined_by_number(cmds, authors, comments.count(), "comment_id")
         .join(known, "user_id", "left")
         .join(present, ["user_id", "comment_id"], "left")
         .withColumn("init", F.coalesce("init", F.lit(False)))

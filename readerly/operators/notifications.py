@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerly.functions.exprs import or_default
+from readerly.functions.frames import joined_by_number
 from readerly.operators.comment_likes import comment_like_steps
 from readerly.operators.follows import follow_steps
 from readerly.operators.reactions import reaction_steps
@@ -159,7 +160,7 @@ def mark_notifications_read(events: DataFrame, notifications: DataFrame) -> Data
     owned = notifications.select(
         F.col("id").alias("notification_id"), F.col("receiver_id").alias("actor_id")
     ).distinct().withColumn("hit", F.lit(True))
-    return marks.join(owned, ["notification_id", "actor_id"], "left").select(
+    return joined_by_number(marks, owned, notifications.count(), "notification_id", "actor_id").select(
         "seq", "notification_id",
         F.when(F.col("actor_id").isNull(), "missing_actor").otherwise("ok").alias("outcome"),
         F.coalesce("hit", F.lit(False)).alias("marked"),

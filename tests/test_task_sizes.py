@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from readerly.functions import frames
+from readerly.operators import comment_commands, comment_likes, notifications, review_commands
 from readerly.operators.graph import suggest_follows
 from readerly.operators.integrity import NOT_NULL, validate_snapshot
 from readerly.sources.events import aimed_at_standing_rows
@@ -53,6 +54,46 @@ def test_validate_snapshot_by_number_of_rows(spark, small_tasks):
     assert {r[3] for r in rows if r[2] == "user_id"} == {f"{i}:{i}" for i in range(100, 110)}
 
 
+def test_outcomes_by_number_of_stored_rows(spark, small_tasks):
+    # Made-up commands: accounts 1 to 4 edit, delete, like and mark what ids 1 to 60 name.
+    actions = ["update_review", "delete_review", "delete_comment", "like_comment", "mark_read"]
+    rows = [(i, i % 4 + 1, a, i % 60 + 1) for i, a in enumerate(actions * 20, 1)]
+    events = spark.createDataFrame(rows, "seq long, actor_id long, action string, target_id long").selectExpr(
+        "*", "timestamp'2024-01-01' ts", "2.0BD rating", "'' text")
+    mine = spark.range(1, 51).selectExpr(
+        "id", "id % 4 + 1 user_id", "id % 4 + 1 receiver_id", "id comment_id", "string(id) book_id", "'custom' book_source", "string(id) book_key", "'custom' source")
+    users = mine.select("id")
+
+    def wanted(action, judge):
+        return {(s, judge(actor, target)) for s, actor, a, target in rows if a == action}
+
+    def own(actor, target):
+        return target <= 50 and target % 4 + 1 == actor
+
+    seen = set()
+    edits = review_commands.update_reviews(events, mine)
+    assert _outcomes(edits) == wanted("update_review", lambda a, t: "not_found" if t > 50 else "ok" if own(a, t) else "forbidden")
+    marks = notifications.mark_notifications_read(events, mine)
+    assert {(r.seq, r.marked) for r in marks.collect()} == wanted("mark_read", own)
+    likes = comment_likes.apply_comment_likes(events, mine.select("user_id", "comment_id").limit(0), mine, users)
+    assert _outcomes(likes) == wanted("like_comment", lambda a, t: "ok" if t <= 50 else "not_found")
+    deleted = review_commands.delete_reviews(events, mine, mine), comment_commands.delete_comments(events, mine)
+    for found, action in zip(deleted, ("delete_review", "delete_comment")):
+        want = set()
+        for seq, actor, a, target in rows:
+            if a == action:
+                first = own(actor, target) and target not in seen
+                want.add((seq, first))
+                seen |= {target} if first else set()
+        assert {(s, outcome == "ok") for s, outcome in _outcomes(found)} == want
+        seen.clear()
+    assert all(_most_dealt(df) > 1 for df in (edits, marks, likes, *deleted))
+
+
+def _outcomes(df) -> set:
+    return {(r.seq, r.outcome) for r in df.collect()}
+
+
 def test_events_without_an_id_are_spread(spark):
     events = spark.range(1, 1001).selectExpr("id seq", "'dashboard_view' action", "bigint(null) target_id")
     lives = spark.range(1, 100).selectExpr("id", "bigint(5) born_seq", "bigint(null) died_seq")
